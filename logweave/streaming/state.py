@@ -1,0 +1,150 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Spark calls each function once per key and micro-batch with that key's new rows
+(in chunks) and its stored state.  The functions sort the key's rows by log
+position, fold them into the state and emit their output rows.  Each batch's
+rows for one key are held in memory, so their size is bounded by the source's
+per-trigger limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# Current value of a key in a change log: the position of the record that set
+# it (deletes included) and the value, null when deleted.
+LATEST_STATE = "offset LONG, partition INT, value STRING"
+# Rows emitted per key change: +1 / -1 for the values gained and lost, 0 for a
+# value that was seen but did not change any count (so it still gets a row).
+DELTA_OUTPUT = "value STRING, delta LONG"
+
+
+def _gather(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(chunks)
+    return pd.concat(frames, ignore_index=True) if len(frames) != 1 else frames[0]
+
+
+def latest_value_deltas(key, chunks, state):
+    """Fold upserts and deletes of one key; emit the net change of counts.
+
+    Records older than the one already applied change nothing, so the result
+    does not depend on the order in which micro-batches arrive.
+    """
+    rows = _gather(chunks).sort_values(["offset", "partition"], kind="stable")
+    if state.exists:
+        offset, partition, value = state.get
+    else:
+        offset, partition, value = None, None, None
+    seen = rows["value"].dropna().unique().tolist()
+    if offset is not None:
+        newer = (rows["offset"] > offset) | ((rows["offset"] == offset) & (rows["partition"] > partition))
+        rows = rows[newer]
+    out_values, out_deltas = [], []
+    if len(rows):
+        last = rows.iloc[-1]
+        new_value = None if pd.isna(last["value"]) else last["value"]
+        if value != new_value:
+            if value is not None:
+                out_values.append(value)
+                out_deltas.append(-1)
+            if new_value is not None:
+                out_values.append(new_value)
+                out_deltas.append(1)
+        state.update((int(last["offset"]), int(last["partition"]), new_value))
+    for v in seen:
+        out_values.append(v)
+        out_deltas.append(0)
+    yield pd.DataFrame({"value": pd.Series(out_values, dtype=object), "delta": pd.Series(out_deltas, dtype="int64")})
+
+
+# Previous accepted choice of a user and the position of that vote.
+CHOICE_STATE = "choice STRING, offset LONG, partition INT"
+CHOICE_STEP_OUTPUT = "partition INT, offset LONG, step INT, choice STRING, delta LONG"
+
+
+def choice_steps(key, chunks, state):
+    """Per accepted vote of one user, in log order: a retraction (step 0) of the
+    previous choice, if any, and an addition (step 1) of the new one.  A vote at
+    or before the last processed position is a redelivery and is skipped
+    (batches arrive in log order)."""
+    rows = _gather(chunks).drop_duplicates(["partition", "offset"])
+    rows = rows.sort_values(["offset", "partition"], kind="stable")
+    previous, last_offset, last_partition = state.get if state.exists else (None, None, None)
+    if last_offset is not None:
+        newer = (rows["offset"] > last_offset) | (
+            (rows["offset"] == last_offset) & (rows["partition"] > last_partition)
+        )
+        rows = rows[newer]
+    choices = rows["choice"].tolist()
+    prev = [previous] + choices[:-1]
+    retract = pd.DataFrame(
+        {"partition": rows["partition"].values, "offset": rows["offset"].values, "step": 0, "choice": prev, "delta": -1}
+    )
+    retract = retract[retract["choice"].notna()]
+    add = pd.DataFrame(
+        {"partition": rows["partition"].values, "offset": rows["offset"].values, "step": 1, "choice": choices, "delta": 1}
+    )
+    if choices:
+        state.update((choices[-1], int(rows["offset"].iloc[-1]), int(rows["partition"].iloc[-1])))
+    out = pd.concat([retract, add], ignore_index=True)
+    yield out.astype({"partition": "int32", "offset": "int64", "step": "int32", "delta": "int64"})
+
+
+# Running balance of an account and the last processed offset per
+# (topic, partition), kept as JSON, to drop redelivered records.
+BALANCE_STATE = "count LONG, balance LONG, time_us LONG, seen STRING"
+RUNNING_OUTPUT = (
+    "key STRING, topic STRING, partition INT, offset LONG, count LONG, balance LONG, time TIMESTAMP"
+)
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    values = pd.to_datetime(ts)
+    if getattr(values.dt, "tz", None) is not None:
+        values = values.dt.tz_convert("UTC").dt.tz_localize(None)
+    return values.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def running_balance_rows(key, chunks, state):
+    """One output row per new transaction of one account, in (offset,
+    partition) order, with count, balance and latest time after it.  Records at
+    or below the last processed offset of their partition are redeliveries and
+    are skipped (batches arrive in offset order per partition)."""
+    rows = _gather(chunks)
+    if state.exists:
+        count, balance, time_us, seen_json = state.get
+        seen = json.loads(seen_json)
+    else:
+        count, balance, time_us, seen = 0, 0, None, {}
+    rows = rows.drop_duplicates(["topic", "partition", "offset"])
+    last_seen = np.array(
+        [seen.get(f"{t}\u0000{p}", -1) for t, p in zip(rows["topic"], rows["partition"])], dtype="int64"
+    )
+    rows = rows[rows["offset"].to_numpy() > last_seen].sort_values(["offset", "partition"], kind="stable")
+    if not len(rows):
+        yield pd.DataFrame(columns=["key", "topic", "partition", "offset", "count", "balance", "time"])
+        return
+    counts = count + np.arange(1, len(rows) + 1, dtype="int64")
+    balances = balance + np.cumsum(rows["amount"].to_numpy(dtype="int64"))
+    times = np.maximum.accumulate(_micros(rows["time"]))
+    if time_us is not None:
+        times = np.maximum(times, time_us)
+    shown = np.maximum(times, 0)
+    for (t, p), o in rows.groupby(["topic", "partition"])["offset"].max().items():
+        seen[f"{t}\u0000{p}"] = int(max(o, seen.get(f"{t}\u0000{p}", -1)))
+    state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), json.dumps(seen)))
+    yield pd.DataFrame(
+        {
+            "key": rows["key"].values,
+            "topic": rows["topic"].values,
+            "partition": rows["partition"].values.astype("int32"),
+            "offset": rows["offset"].values.astype("int64"),
+            "count": counts,
+            "balance": balances,
+            "time": pd.to_datetime(shown, unit="us"),
+        }
+    )
