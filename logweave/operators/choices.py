@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from logweave.functions.text import decode_utf8, upper_text
 from logweave.operators.tables import value_changelog
 from logweave.operators.running import position_bucket, previous_value
-from logweave.sources.logs import IDENTITY
 
 # The choices that count, upper-case.
 ALLOWED_CHOICES = ("GREEN", "BLUE", "RED")
@@ -51,8 +50,9 @@ def parse_votes_columns(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICE
 
 
 def parse_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> DataFrame:
-    """``parse_votes_columns`` with one row per record identity."""
-    return parse_votes_columns(logs, allowed).dropDuplicates(IDENTITY)
+    """``parse_votes_columns`` with one row per record identity.  Copies parse to
+    equal rows, so ``distinct`` de-duplicates them as a hash aggregate."""
+    return parse_votes_columns(logs, allowed).distinct()
 
 
 def accepted_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> DataFrame:

@@ -122,7 +122,7 @@ def hot_keys(logs: DataFrame, k: int = 10) -> DataFrame:
 def keys_split_across_partitions(logs: DataFrame) -> DataFrame:
     """Keys found in two or more partitions of a topic, with those partitions
     (ascending) and the key's number of distinct records."""
-    records = logs.where(F.col("key").isNotNull()).groupBy(*IDENTITY).agg(F.first("key").alias("key"))
+    records = logs.where(F.col("key").isNotNull()).select(*IDENTITY, "key").distinct()
     per_part = records.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n"))
     per_key = per_part.groupBy("topic", "key").agg(
         F.sort_array(F.collect_list("partition")).alias("partitions"),

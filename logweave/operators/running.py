@@ -22,13 +22,46 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Positions per bucket: a slice holds at most this many offsets of each source
-# partition, whatever the skew of the group.
+from logweave.operators.joins import broadcast_if_small
+from logweave.session import checkpoint_root
+
+# Positions per bucket: a slice of a hot group holds at most this many offsets
+# of each source partition, whatever the skew.
 BUCKET_WIDTH = 1 << 16
+# Groups with more rows than this are cut into buckets; smaller groups stay one
+# slice, so the carry table has about one row per group, not one per bucket.
+HOT_GROUP_ROWS = 1_000_000
 
 _B = "__bucket"
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    The two-level plans read their input twice (rows and slice totals); without
+    this the whole upstream plan (scan, decoding, de-duplication shuffle) would
+    run twice.  A reliable checkpoint also survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _sliced(df: DataFrame, by: Sequence[str], bucket: Column, hot_rows: int | None) -> DataFrame:
+    """Add the slice column: ``bucket`` for hot groups, one slice (-1) for the
+    rest.  The hot-group list has at most rows/hot_rows entries and is broadcast
+    only after its size is checked."""
+    if hot_rows is None:
+        return df.withColumn(_B, bucket)
+    hot = (
+        df.groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > hot_rows)
+        .select(*by, F.lit(True).alias("__hot"))
+    )
+    flagged = df.join(broadcast_if_small(hot), list(by), "left")
+    return flagged.withColumn(_B, F.when(F.col("__hot"), bucket).otherwise(F.lit(-1).cast("bigint"))).drop("__hot")
+
+
 def position_bucket(offset: Column | str = "offset", width: int = BUCKET_WIDTH) -> Column:
     """The bucket of a log position: consecutive ranges of ``width`` offsets."""
     c = F.col(offset) if isinstance(offset, str) else offset
@@ -43,19 +76,25 @@ def running_totals(
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     prior_maxes: Mapping[str, Column] | None = None,
+    hot_rows: int | None = HOT_GROUP_ROWS,
+    reuse: bool = True,
 ) -> DataFrame:
     """Add running aggregates per group in ``order``.
 
     ``sums`` and ``maxes`` cover every row of the group up to and including the
     current one; ``prior_maxes`` covers strictly earlier rows (null for the
     first).  ``bucket`` must not decrease along ``order`` within a group.
+    Only groups above ``hot_rows`` rows are cut into buckets (all groups when
+    ``hot_rows`` is None).  ``reuse`` checkpoints the input so it is computed once.
     """
     sums, maxes, prior_maxes = dict(sums or {}), dict(maxes or {}), dict(prior_maxes or {})
     specs = [("s", n, e) for n, e in sums.items()]
     specs += [("m", n, e) for n, e in maxes.items()]
     specs += [("p", n, e) for n, e in prior_maxes.items()]
     inputs = {f"__in_{i}": e for i, (_, _, e) in enumerate(specs)}
-    base = df.withColumns({_B: bucket, **inputs})
+    staged = df.withColumns({"__bucket_of": bucket, **inputs})
+    staged = reusable(staged) if reuse else staged
+    base = _sliced(staged, by, F.col("__bucket_of"), hot_rows).drop("__bucket_of")
 
     slice_cols = [*by, _B]
     upto = Window.partitionBy(*slice_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -104,10 +143,14 @@ def previous_value(
     value: str,
     out: str = "previous",
     out_exists: str = "has_previous",
+    hot_rows: int | None = HOT_GROUP_ROWS,
+    reuse: bool = True,
 ) -> DataFrame:
     """Add the ``value`` of the previous row of the group in ``order`` (a skew-safe
     ``lag``).  ``out_exists`` tells a missing previous row from a previous null."""
-    base = df.withColumn(_B, bucket)
+    staged = df.withColumn("__bucket_of", bucket)
+    staged = reusable(staged) if reuse else staged
+    base = _sliced(staged, by, F.col("__bucket_of"), hot_rows).drop("__bucket_of")
     slice_cols = [*by, _B]
     in_slice = Window.partitionBy(*slice_cols).orderBy(*order)
     holder = F.struct(F.col(value).alias("v"))
@@ -128,9 +171,14 @@ def previous_value(
 
 
 def number_within(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column, out: str = "position"
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    out: str = "position",
+    hot_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Number rows 0, 1, 2, ... within each group in ``order`` (a skew-safe
     ``row_number() - 1``), e.g. to assign offsets within a target partition."""
-    numbered = running_totals(df, by, order, bucket, sums={out: F.lit(1).cast("bigint")})
+    numbered = running_totals(df, by, order, bucket, sums={out: F.lit(1).cast("bigint")}, hot_rows=hot_rows)
     return numbered.withColumn(out, F.col(out) - 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
 from logweave.operators.running import position_bucket, previous_value, running_totals
-from logweave.sources.logs import ENVELOPE_COLUMNS, IDENTITY
+from logweave.sources.logs import ENVELOPE_COLUMNS
 
 LOG_ORDER = ["offset", "partition"]
 
@@ -110,7 +110,7 @@ def table_group_changelog(changes: DataFrame) -> DataFrame:
     records = (
         changes.where(F.col("key").isNotNull())
         .select("key", decode_utf8("value").alias("value"), "topic", "partition", "offset")
-        .dropDuplicates(IDENTITY)
+        .distinct()
     )
     return value_changelog(records, key="key", value="value")
 

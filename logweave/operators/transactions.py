@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
-from logweave.sources.logs import IDENTITY
 
 # Typed value schema.  A quoted, fractional or out-of-range amount cannot become
 # a BIGINT and marks the record corrupt; the time stays text until validated.
@@ -96,13 +95,14 @@ def decode_transactions(logs: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
     )
-    return accepted.dropDuplicates(IDENTITY)
+    # Copies of one identity decode to equal rows, so ``distinct`` over the
+    # decoded columns is the identity de-duplication, planned as a hash
+    # aggregate (``dropDuplicates`` keeps a string ``first`` and sorts).
+    return accepted.distinct()
 
 
 def transaction_rejects(logs: DataFrame) -> DataFrame:
     """Records that cannot become transactions, one per identity, with the raw
     key and value bytes and the first reason that applies."""
     rejected = classify_transactions(logs).where(F.col("reason").isNotNull())
-    return rejected.select("topic", "partition", "offset", "key", "value", "reason").dropDuplicates(
-        IDENTITY
-    )
+    return rejected.select("topic", "partition", "offset", "key", "value", "reason").distinct()

@@ -16,7 +16,8 @@ from logweave.functions.text import decode_utf8, lower_text, space_tokens
 
 def line_words(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row (``word``) per token of every line; null lines give nothing."""
-    return lines.select(F.explode(space_tokens(lower_text(decode_utf8(value)))).alias("word"))
+    tokens = lines.select(space_tokens(lower_text(decode_utf8(value))).alias("tokens"))
+    return tokens.select(F.explode("tokens").alias("word"))
 
 
 def word_count(lines: DataFrame) -> DataFrame:

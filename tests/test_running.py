@@ -20,13 +20,16 @@ def naive(rows):
     return out
 
 
-def check(spark, rows, width):
+def check(spark, rows, width, hot_rows=None):
     df = spark.createDataFrame(rows, "g string, offset bigint, partition int, x bigint")
     order = ["offset", "partition"]
     bucket = position_bucket("offset", width)
-    totals = running_totals(df, ["g"], order, bucket, sums={"s": F.col("x")}, maxes={"m": F.col("x")}, prior_maxes={"p": F.col("x")})
-    prev = previous_value(df, ["g"], order, bucket, "x")
-    numbered = number_within(df, ["g"], order, bucket)
+    totals = running_totals(
+        df, ["g"], order, bucket, sums={"s": F.col("x")}, maxes={"m": F.col("x")}, prior_maxes={"p": F.col("x")},
+        hot_rows=hot_rows,
+    )
+    prev = previous_value(df, ["g"], order, bucket, "x", hot_rows=hot_rows)
+    numbered = number_within(df, ["g"], order, bucket, hot_rows=hot_rows)
     expected = naive(rows)
     for r in totals.collect():
         s, m, prior, _, _, _ = expected[(r.g, r.offset, r.partition)]
@@ -47,7 +50,9 @@ def test_hot_group_spans_many_buckets(spark):
         for part in range(rng.choice([1, 2])):
             rows.append((g, off * rng.choice([1, 1, 5]), part, rng.randint(-50, 50)))
     rows = list({(r[0], r[1], r[2]): r for r in rows}.values())
-    check(spark, rows, width=7)
+    # Only the hot group is cut into buckets; the others stay whole.
+    check(spark, rows, width=7, hot_rows=100)
+    check(spark, rows, width=7, hot_rows=None)
 
 
 @settings(max_examples=8, deadline=None)
