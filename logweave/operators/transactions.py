@@ -16,8 +16,6 @@ from logweave.functions.text import decode_utf8
 # Typed value schema.  A quoted, fractional or out-of-range amount cannot become
 # a BIGINT and marks the record corrupt; the time stays text until validated.
 VALUE_SCHEMA = "name STRING, amount BIGINT, time STRING, _corrupt_record STRING"
-# The same fields as text, to tell malformed JSON from a bad amount.
-TEXT_SCHEMA = "name STRING, amount STRING, time STRING, _corrupt_record STRING"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # ISO-8601 date-time with seconds, an optional fraction of up to 9 digits and
@@ -38,10 +36,14 @@ def parse_time(text: Column) -> Column:
 
 def classify_transactions(logs: DataFrame) -> DataFrame:
     """Every log row with its decoded fields and ``reason`` (null when accepted).
-    A narrow projection: it runs where the rows are read, before any shuffle."""
+
+    Each payload is parsed once.  The parse sits in a one-row ``inline``, a plan
+    node filters cannot be pushed below, so filtering on the outcome does not
+    re-run the parser.  Only corrupt payloads (a few) are parsed a second time,
+    to tell malformed JSON from a bad amount.  A narrow projection: it runs
+    where the rows are read, before any shuffle.
+    """
     text = F.col("value").cast("string")
-    typed = F.from_json(text, VALUE_SCHEMA, JSON_OPTIONS)
-    loose = F.from_json(text, TEXT_SCHEMA, JSON_OPTIONS)
     parsed = logs.select(
         "key",
         "value",
@@ -49,19 +51,23 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
-        F.is_valid_utf8(text).alias("_utf8"),
-        typed.alias("_typed"),
-        loose.alias("_loose"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.is_valid_utf8(text).alias("_utf8"),
+                    F.from_json(text, VALUE_SCHEMA, JSON_OPTIONS).alias("_typed"),
+                )
+            )
+        ),
     )
     time = parse_time(F.col("_typed.time"))
+    corrupt = F.col("_typed").isNull() | F.col("_typed._corrupt_record").isNotNull()
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
         .when(F.col("value").isNull(), F.lit("null_value"))
-        .when(
-            ~F.col("_utf8") | F.col("_loose").isNull() | F.col("_loose._corrupt_record").isNotNull(),
-            F.lit("bad_json"),
-        )
-        .when(F.col("_typed._corrupt_record").isNotNull(), F.lit("bad_amount"))
+        .when(~F.col("_utf8"), F.lit("bad_json"))
+        .when(corrupt & F.json_object_keys(F.col("value").cast("string")).isNull(), F.lit("bad_json"))
+        .when(corrupt, F.lit("bad_amount"))
         .when(time.isNull(), F.lit("bad_time"))
     )
     return parsed.select(

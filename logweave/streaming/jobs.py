@@ -21,7 +21,15 @@ from logweave.plans.common import log
 from logweave.session import prepare, scratch_path
 from logweave.sources.logs import IDENTITY
 from logweave.streaming import state as st
-from logweave.streaming.runner import batch_folder_writer, latest_per_key, read_batches, run_available, stream_table
+from logweave.streaming.runner import (
+    await_all,
+    batch_folder_writer,
+    latest_per_key,
+    read_batches,
+    run_available,
+    start_available,
+    stream_table,
+)
 
 # ---------------------------------------------------------------- word counts
 
@@ -57,7 +65,7 @@ def start_account_balances(ledger_stream: DataFrame, checkpoint: str, sink: str,
     """The streaming balance job: rejects go to a quarantine table, balance
     updates to a keyed JSON output log; both exactly once per batch."""
     rejected = transactions.classify_transactions(ledger_stream).where(F.col("reason").isNotNull())
-    run_available(
+    quarantine = start_available(
         rejected.select("topic", "partition", "offset", "key", "value", "reason").dropDuplicates(IDENTITY),
         f"{checkpoint}/rejects",
         batch_folder_writer(rejects),
@@ -70,7 +78,10 @@ def start_account_balances(ledger_stream: DataFrame, checkpoint: str, sink: str,
             json_bytes(count=F.col("count"), balance=F.col("balance"), time=format_instant("time")).alias("value"),
         )
 
-    run_available(balance_updates(ledger_stream), f"{checkpoint}/balances", batch_folder_writer(sink, to_records))
+    updates = start_available(
+        balance_updates(ledger_stream), f"{checkpoint}/balances", batch_folder_writer(sink, to_records)
+    )
+    await_all([quarantine, updates])
 
 
 BALANCE_JSON = "count BIGINT, balance BIGINT, time STRING"

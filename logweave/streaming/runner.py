@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from logweave.sources.logs import ENVELOPE
@@ -21,16 +22,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(f"{folder}/{name}*")
 
 
-def run_available(
+def start_available(
     df: DataFrame,
     checkpoint: str,
     write_batch: Callable[[DataFrame, int], None],
     output_mode: str = "update",
     name: str | None = None,
-) -> None:
-    """Process everything available now, in as many micro-batches as the
-    source's limits give, then stop.  Progress and state are kept in
-    ``checkpoint``, so a later run resumes where this one stopped."""
+) -> StreamingQuery:
+    """Start a query that processes everything available now, in as many
+    micro-batches as the source's limits give, then stops.  Progress and state
+    are kept in ``checkpoint``, so a later run resumes where this one stopped."""
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -39,10 +40,27 @@ def run_available(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return writer.start()
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started together; raise the first failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def run_available(
+    df: DataFrame,
+    checkpoint: str,
+    write_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "update",
+    name: str | None = None,
+) -> None:
+    """``start_available`` and wait for the query to stop."""
+    await_all([start_available(df, checkpoint, write_batch, output_mode, name)])
 
 
 def batch_folder_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -71,6 +89,3 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     )
     return latest.select(*keys, "r.*")
 
-
-def ordered_within_batches(updates: DataFrame, order: list[str]) -> Window:
-    return Window.orderBy("batch_id", *order)
