@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.running import position_bucket
+from logweave.operators.running import position_bucket, reusable
 from logweave.sources.logs import IDENTITY
 
 
@@ -70,7 +70,8 @@ def offset_gaps(logs: DataFrame) -> DataFrame:
     billions of offsets is not sorted by one task.
     """
     part = ["topic", "partition"]
-    offsets = logs.select(*part, "offset").distinct().withColumn("__b", position_bucket("offset"))
+    # Read twice below (rows and bucket heads), so written once.
+    offsets = reusable(logs.select(*part, "offset").distinct().withColumn("__b", position_bucket("offset")))
     in_bucket = Window.partitionBy(*part, "__b").orderBy("offset")
     local = offsets.withColumn("__next", F.lead("offset").over(in_bucket))
     firsts = offsets.groupBy(*part, "__b").agg(F.min("offset").alias("__first"))

@@ -82,16 +82,22 @@ def run_choice_job(spark: SparkSession, folder: str, out: str) -> None:
     )
 
 
-FAVOURITE_CHOICE_COUNTS_SQL = """
-WITH records AS (SELECT DISTINCT topic, "partition", "offset", value FROM vote_records),
+# DuckDB statement of the vote rules.  DuckDB upper-cases 'ß' to 'ẞ' where
+# Spark (full Unicode mapping) gives 'SS', hence the replacement.
+ACCEPTED_VOTES_CTE = """
+records AS (SELECT DISTINCT topic, "partition", "offset", value FROM vote_records),
 parsed AS (
     SELECT "partition", "offset",
            upper(replace(split_part(decode(value), ',', 1), 'ß', 'ss')) AS "user",
-           upper(split_part(decode(value), ',', 2)) AS choice
+           upper(replace(split_part(decode(value), ',', 2), 'ß', 'ss')) AS choice
     FROM records
     WHERE value IS NOT NULL AND contains(decode(value), ',') AND split_part(decode(value), ',', 2) <> ''
 ),
-accepted AS (SELECT * FROM parsed WHERE choice IN ('GREEN', 'BLUE', 'RED')),
+accepted AS (SELECT * FROM parsed WHERE choice IN ('GREEN', 'BLUE', 'RED'))
+"""
+
+FAVOURITE_CHOICE_COUNTS_SQL = f"""
+WITH {ACCEPTED_VOTES_CTE},
 latest AS (
     SELECT "user", arg_max(choice, ("offset", "partition")) AS choice FROM accepted GROUP BY "user"
 )
@@ -99,3 +105,41 @@ SELECT h.choice, CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM (SELECT DISTINCT choice FROM accepted) h
 LEFT JOIN (SELECT choice, count(*) AS n FROM latest GROUP BY choice) c USING (choice)
 """
+
+CURRENT_USER_CHOICES_SQL = f"""
+WITH {ACCEPTED_VOTES_CTE}
+SELECT "user", arg_max(choice, ("offset", "partition")) AS choice,
+       arg_max("partition", ("offset", "partition")) AS "partition", max("offset") AS "offset"
+FROM accepted GROUP BY "user"
+"""
+
+STAGE_USER_CHOICES_SQL = f"""
+WITH {ACCEPTED_VOTES_CTE}
+SELECT "user", choice, "partition" AS source_partition, "offset" AS source_offset FROM accepted
+"""
+
+CHOICE_TRANSITIONS_SQL = f"""
+WITH {ACCEPTED_VOTES_CTE},
+pairs AS (
+    SELECT lag(choice) OVER (PARTITION BY "user" ORDER BY "offset", "partition") AS from_choice,
+           choice AS to_choice
+    FROM accepted
+)
+SELECT from_choice, to_choice, count(*) AS count FROM pairs GROUP BY from_choice, to_choice
+"""
+
+FAVOURITE_CHOICE_CHANGELOG_SQL = f"""
+WITH {ACCEPTED_VOTES_CTE},
+prev AS (
+    SELECT *, lag(choice) OVER (PARTITION BY "user" ORDER BY "offset", "partition") AS previous FROM accepted
+),
+steps AS (
+    SELECT "partition", "offset", 0 AS step, previous AS choice, -1 AS d FROM prev WHERE previous IS NOT NULL
+    UNION ALL
+    SELECT "partition", "offset", 1 AS step, choice, 1 AS d FROM prev
+)
+SELECT "partition", "offset", step, choice,
+       CAST(sum(d) OVER (PARTITION BY choice ORDER BY "offset", "partition", step
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
+FROM steps
+"""

@@ -150,38 +150,121 @@ def run_balance_job(spark: SparkSession, folder: str, out: str) -> None:
     write_log(records, f"{out}/balance_log")
 
 
-ACCOUNT_BALANCES_SQL = """
-WITH records AS (
+# DuckDB statement of the decoding rules: one row per record identity with its
+# reject reason (null when accepted) and decoded fields.
+CLASSIFIED_TRANSACTIONS_CTE = """
+records AS (
     SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM ledger_records
 ),
 texts AS (
-    SELECT *, try(decode(value)) AS s FROM records WHERE key IS NOT NULL AND value IS NOT NULL
+    SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM records
 ),
 parsed AS (
-    SELECT key, s,
-           CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS j
+    SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS j
     FROM texts
 ),
 fields AS (
-    SELECT decode(key) AS key,
+    SELECT *,
            json_type(j, '$.amount') AS amount_type,
-           json_extract(j, '$.amount') AS amount_json,
+           json_extract(j, '$.amount')::VARCHAR AS amount_text,
            json_type(j, '$.time') AS time_type,
-           json_extract_string(j, '$.time') AS time_text
-    FROM parsed WHERE j IS NOT NULL
+           json_extract_string(j, '$.time') AS time_text,
+           json_extract_string(j, '$.name') AS name
+    FROM parsed
 ),
-accepted AS (
-    SELECT key,
+typed AS (
+    SELECT *,
            CASE WHEN amount_type IS NULL OR amount_type = 'NULL' THEN 0
-                ELSE CAST(amount_json AS BIGINT) END AS amount,
-           try_cast(regexp_replace(time_text, '(\\.[0-9]{6})[0-9]+', '\\1') AS TIMESTAMPTZ) AS time
+                WHEN amount_type IN ('BIGINT', 'UBIGINT') THEN try_cast(amount_text AS BIGINT) END AS amount,
+           CASE WHEN time_type = 'VARCHAR' AND regexp_full_match(time_text,
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+                THEN try_cast(regexp_replace(time_text, '([.][0-9]{6})[0-9]+', '\\1') AS TIMESTAMPTZ) END AS time
     FROM fields
-    WHERE (amount_type IS NULL OR amount_type IN ('NULL', 'BIGINT', 'UBIGINT'))
-      AND time_type = 'VARCHAR'
-      AND regexp_full_match(time_text,
-            '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+),
+classified AS (
+    SELECT *,
+           CASE WHEN key IS NULL THEN 'null_key'
+                WHEN value IS NULL THEN 'null_value'
+                WHEN j IS NULL THEN 'bad_json'
+                WHEN amount IS NULL THEN 'bad_amount'
+                WHEN time IS NULL THEN 'bad_time' END AS reason
+    FROM typed
+),
+accepted AS (
+    SELECT decode(key) AS key, name, amount, time, topic, "partition", "offset", "timestamp"
+    FROM classified WHERE reason IS NULL
 )
+"""
+
+DECODE_TRANSACTIONS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
+SELECT key, name, amount, time, topic, "partition", "offset", "timestamp" FROM accepted
+"""
+
+TRANSACTION_REJECTS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
+SELECT topic, "partition", "offset", key, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+ACCOUNT_BALANCES_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
+       greatest(max(time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
+FROM accepted GROUP BY key
+"""
+
+ACCOUNT_BALANCES_AS_OF_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
 SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
        greatest(max(time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
-FROM accepted WHERE time IS NOT NULL GROUP BY key
+FROM accepted WHERE "timestamp" < TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY key
+"""
+
+ACCOUNT_BALANCES_LEGACY_TIME_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
+       make_timestamp(CAST(greatest(max(floor(epoch(time))), 0) AS BIGINT) * 1000) AS time
+FROM accepted GROUP BY key
+"""
+
+RUNNING_BALANCES_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
+SELECT key, topic, "partition", "offset",
+       count(*) OVER w AS count,
+       CAST(sum(amount) OVER w AS BIGINT) AS balance,
+       greatest(max(time) OVER w, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
+FROM accepted
+WINDOW w AS (PARTITION BY key ORDER BY "offset", "partition" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+OVERDRAWN_ACCOUNTS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE},
+running AS (
+    SELECT key, "partition", "offset",
+           sum(amount) OVER (PARTITION BY key ORDER BY "offset", "partition"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+    FROM accepted
+)
+SELECT key,
+       arg_min("partition", ("offset", "partition")) FILTER (WHERE balance < 0) AS first_partition,
+       min("offset") FILTER (WHERE balance < 0) AS first_offset,
+       CAST(min(balance) AS BIGINT) AS min_balance,
+       CAST(arg_max(balance, ("offset", "partition")) AS BIGINT) AS final_balance
+FROM running GROUP BY key HAVING min(balance) < 0
+"""
+
+LATE_TRANSACTIONS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE},
+seen AS (
+    SELECT key, topic, "partition", "offset", time,
+           max(time) OVER (PARTITION BY key ORDER BY "offset", "partition"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_time
+    FROM accepted
+)
+SELECT key, topic, "partition", "offset", time, prior_max_time FROM seen WHERE time < prior_max_time
+"""
+
+ACCOUNT_NAME_MISMATCHES_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE}
+SELECT topic, "partition", "offset", key, name FROM accepted WHERE name IS NULL OR name <> key
 """
