@@ -88,7 +88,7 @@ def keyed_append(
         F.lit(topic).alias("topic"),
         "partition",
         F.col("__pos").alias("offset"),
-        *[c for c in order if c not in ("partition",)],
+        *[c for c in order if c not in ("partition", "topic", "offset", "key", "value", key, value)],
     )
 
 

@@ -267,3 +267,49 @@ def custom_fold_by_key(spark: SparkSession, folder: str) -> DataFrame:
     ledger = log(spark, folder, "ledger_records")
     txns = transactions.decode_transactions(ledger)
     return fold_by_key(txns, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE)
+
+
+# ------------------------------------------------------- record-level streams
+
+
+def start_dedupe(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
+    """Copy a log to a new location with redelivered identities removed; the
+    seen identities live in the state store, so copies are dropped across
+    micro-batches and restarts."""
+    unique = log_stream.dropDuplicates(IDENTITY)
+    run_available(unique, checkpoint, batch_folder_writer(sink), "append")
+
+
+def start_uppercase(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
+    """Upper-cased records with their metadata; the checkpoint keeps the read
+    position, so a restart continues after the last processed file or offset."""
+    from logweave.operators.records import uppercase_records
+
+    run_available(uppercase_records(log_stream), checkpoint, batch_folder_writer(sink), "append")
+
+
+def start_staged_choices(vote_stream: DataFrame, checkpoint: str, staged_log: str) -> None:
+    """First stage of the choice job: accepted votes appended to a keyed log
+    (user to choice), partitioned by a hash of the user, in source order."""
+    from logweave.plans.choices import staged_choice_log
+    from logweave.sinks.files import write_log
+
+    staged = choices.stage_user_choices(choices.parse_votes_columns(vote_stream).where(F.col("reason").isNull()))
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        write_log(staged_choice_log(batch), staged_log)
+
+    run_available(staged, checkpoint, append, "append")
+
+
+def start_counts_from_staged(spark: SparkSession, staged_log: str, checkpoint: str, sink: str) -> None:
+    """Second stage: read the staged keyed log as a table with its own
+    checkpoint and maintain users per choice, retracting old choices."""
+    from logweave.sources.logs import ENVELOPE
+
+    # topic and partition come from the folder names of the keyed log.
+    staged = spark.readStream.schema(ENVELOPE).parquet(staged_log)
+    keyed = staged.select(
+        decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "partition", "offset"
+    )
+    run_available(retracting_counts(keyed, "key"), checkpoint, batch_folder_writer(sink))
