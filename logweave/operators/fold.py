@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 Step = Callable[[tuple, dict[str, Any]], tuple]
+Combine = Callable[[tuple, tuple], tuple]
 
 
 def _schema(fields: Sequence[tuple[str, T.DataType]]) -> T.StructType:
@@ -32,9 +33,16 @@ def fold_by_key(
     seed: tuple,
     step: Step,
     state_fields: Sequence[tuple[str, T.DataType]],
+    combine: Combine | None = None,
 ) -> DataFrame:
     """Fold every key's rows in ``order`` from ``seed`` with ``step(acc, row)``;
-    one output row per key: the key and the final accumulator fields."""
+    one output row per key: the key and the final accumulator fields.
+
+    With ``combine(earlier, later)`` (associative, ``seed`` its identity) a batch
+    fold is split: every slice of log positions of a hot key is folded in its
+    own task and the slice results are combined in order, so no key's rows
+    are folded in one task.
+    """
     names = [n for n, _ in state_fields]
     out_schema = _schema([(key, df.schema[key].dataType), *state_fields])
 
@@ -52,6 +60,9 @@ def fold_by_key(
             per_key, out_schema, _schema(state_fields), "update", GroupStateTimeout.NoTimeout
         )
 
+    if combine is not None:
+        return _split_fold(df, key, order, seed, step, state_fields, combine, out_schema)
+
     def per_task(batches):
         current, acc = None, None
         for pdf in batches:
@@ -72,6 +83,45 @@ def fold_by_key(
     return ordered.mapInPandas(per_task, out_schema)
 
 
+def _split_fold(df, key, order, seed, step, state_fields, combine, out_schema):
+    from logweave.operators.running import HOT_GROUP_ROWS, _sliced, position_bucket
+
+    names = [n for n, _ in state_fields]
+    sliced = _sliced(df, [key], position_bucket(order[0]), HOT_GROUP_ROWS)
+    slice_schema = _schema([(key, df.schema[key].dataType), ("__bucket", T.LongType()), *state_fields])
+
+    def per_slice(batches):
+        current, acc = None, None
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                ident = (row[key], row["__bucket"])
+                if ident != current:
+                    if current is not None:
+                        out.append([*current, *acc])
+                    current, acc = ident, tuple(seed)
+                acc = step(acc, row)
+            if out:
+                yield pd.DataFrame(out, columns=[key, "__bucket", *names])
+        if current is not None:
+            yield pd.DataFrame([[*current, *acc]], columns=[key, "__bucket", *names])
+
+    partials = (
+        sliced.repartition(F.col(key), F.col("__bucket"))
+        .sortWithinPartitions(key, "__bucket", *order)
+        .mapInPandas(per_slice, slice_schema)
+    )
+
+    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One row per slice of one key: at most (positions / bucket width) rows.
+        acc = tuple(seed)
+        for row in pdf.sort_values("__bucket").itertuples(index=False):
+            acc = combine(acc, tuple(getattr(row, n) for n in names))
+        return pd.DataFrame([[pdf[key].iloc[0], *acc]], columns=[key, *names])
+
+    return partials.groupBy(key).applyInPandas(per_key, out_schema)
+
+
 # Example fold over decoded transactions: count, balance and the highest
 # running balance an account ever reached.
 PEAK_STATE = [("count", T.LongType()), ("balance", T.LongType()), ("peak_balance", T.LongType())]
@@ -82,3 +132,11 @@ def peak_step(acc: tuple, row: dict[str, Any]) -> tuple:
     count, balance, peak = acc
     balance = balance + int(row["amount"])
     return count + 1, balance, max(peak, balance)
+
+
+def peak_combine(earlier: tuple, later: tuple) -> tuple:
+    """Join the folds of two consecutive runs of transactions: the later run's
+    peak is reached on top of the earlier run's balance."""
+    c1, b1, p1 = earlier
+    c2, b2, p2 = later
+    return c1 + c2, b1 + b2, max(p1, b1 + p2)

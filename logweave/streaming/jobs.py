@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logweave.functions.codecs import bytes_to_count, count_to_bytes, format_instant, json_bytes
 from logweave.functions.text import decode_utf8
 from logweave.operators import balances, choices, transactions, words
-from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_step
+from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
 from logweave.plans.common import log
 from logweave.session import prepare, scratch_path
 from logweave.sources.logs import IDENTITY
@@ -266,7 +266,7 @@ def custom_fold_by_key(spark: SparkSession, folder: str) -> DataFrame:
     the balance and the highest running balance it ever reached."""
     ledger = log(spark, folder, "ledger_records")
     txns = transactions.decode_transactions(ledger)
-    return fold_by_key(txns, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE)
+    return fold_by_key(txns, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE, combine=peak_combine)
 
 
 # ------------------------------------------------------- record-level streams

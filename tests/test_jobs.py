@@ -57,6 +57,19 @@ def test_commit_after_processing(spark, workdir):
     assert seen == [3]
 
 
+def test_split_fold_cuts_hot_keys(spark, monkeypatch):
+    from logweave.operators import running
+    from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
+
+    # A made-up hot account spread over many position buckets.
+    rows = [("hot", (i * 37) % 101 - 50, i * 5000, 0) for i in range(300)] + [("cold", 7, 3, 0)]
+    df = spark.createDataFrame(rows, "key string, amount bigint, offset bigint, partition int")
+    whole = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE)
+    monkeypatch.setattr(running, "HOT_GROUP_ROWS", 10)
+    split = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE, combine=peak_combine)
+    assert sorted(split.collect()) == sorted(whole.collect())
+
+
 def test_stream_dedupe_and_uppercase(spark, workdir):
     rows = [("k", "straße", "t", 0, 0), ("k", "straße", "t", 0, 0), (None, None, "t", 0, 1)]
     for i in range(2):
@@ -71,7 +84,7 @@ def test_stream_dedupe_and_uppercase(spark, workdir):
 
 
 def test_streaming_fold_equals_batch(spark, workdir):
-    from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_step
+    from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
     from logweave.streaming.runner import batch_folder_writer, run_available
 
     data = [("a", 5, 0), ("a", -10, 1), ("b", 3, 2), ("a", 20, 3), ("b", -1, 4)]
@@ -79,6 +92,8 @@ def test_streaming_fold_equals_batch(spark, workdir):
     batch = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE)
     expected = {r.key: (r["count"], r.balance, r.peak_balance) for r in batch.collect()}
     assert expected == {"a": (3, 15, 15), "b": (2, 2, 3)}
+    split = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE, combine=peak_combine)
+    assert {r.key: (r["count"], r.balance, r.peak_balance) for r in split.collect()} == expected
     for i, part in enumerate([data[:2], data[2:]]):
         spark.createDataFrame(part, "key string, amount bigint, offset bigint").withColumn(
             "partition", F.lit(0)
