@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from logweave.functions.text import decode_utf8
 
 # Typed value schema.  A quoted, fractional or out-of-range amount cannot become
-# a BIGINT and marks the record corrupt; the time stays text until validated.
-VALUE_SCHEMA = "name STRING, amount BIGINT, time STRING, _corrupt_record STRING"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# a BIGINT and reads as null; the time stays text until validated.
+VALUE_SCHEMA = "name STRING, amount BIGINT, time STRING"
 
 # ISO-8601 date-time with seconds, an optional fraction of up to 9 digits and
 # either Z or a +HH:MM / -HH:MM offset.
@@ -39,8 +38,9 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
 
     Each payload is parsed once.  The parse sits in a one-row ``inline``, a plan
     node filters cannot be pushed below, so filtering on the outcome does not
-    re-run the parser.  Only corrupt payloads (a few) are parsed a second time,
-    to tell malformed JSON from a bad amount.  A narrow projection: it runs
+    re-run the parser.  Only payloads with a null amount or time (a few) are
+    read again, to tell malformed JSON, an absent or null amount (meaning 0) and
+    an amount that is not a 64-bit integer apart.  A narrow projection: it runs
     where the rows are read, before any shuffle.
     """
     text = F.col("value").cast("string")
@@ -55,19 +55,21 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
             F.array(
                 F.struct(
                     F.is_valid_utf8(text).alias("_utf8"),
-                    F.from_json(text, VALUE_SCHEMA, JSON_OPTIONS).alias("_typed"),
+                    F.from_json(text, VALUE_SCHEMA).alias("_typed"),
                 )
             )
         ),
     )
     time = parse_time(F.col("_typed.time"))
-    corrupt = F.col("_typed").isNull() | F.col("_typed._corrupt_record").isNotNull()
+    amount = F.col("_typed.amount")
+    suspicious = F.col("_typed").isNull() | amount.isNull() | time.isNull()
+    raw = F.col("value").cast("string")
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
         .when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("bad_json"))
-        .when(corrupt & F.json_object_keys(F.col("value").cast("string")).isNull(), F.lit("bad_json"))
-        .when(corrupt, F.lit("bad_amount"))
+        .when(suspicious & F.json_object_keys(raw).isNull(), F.lit("bad_json"))
+        .when(amount.isNull() & F.get_json_object(raw, "$.amount").isNotNull(), F.lit("bad_amount"))
         .when(time.isNull(), F.lit("bad_time"))
     )
     return parsed.select(
