@@ -60,7 +60,10 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
             )
         ),
     )
-    time = parse_time(F.col("_typed.time"))
+    # The parsed time feeds the filter and the output; computing it in its own
+    # one-row inline keeps it to one regex match and one cast per row.
+    parsed = parsed.select("*", F.inline(F.array(F.struct(parse_time(F.col("_typed.time")).alias("_time")))))
+    time = F.col("_time")
     amount = F.col("_typed.amount")
     suspicious = F.col("_typed").isNull() | amount.isNull() | time.isNull()
     raw = F.col("value").cast("string")
