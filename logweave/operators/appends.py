@@ -26,6 +26,40 @@ def generate_messages(spark: SparkSession, n: int = 101, prefix: str = "Message
     )
 
 
+# Account names the transaction generator cycles through.
+GENERATED_ACCOUNTS = ("john", "smith", "peter")
+
+
+def generate_transactions(
+    spark: SparkSession, n: int, start_micros: int, seed: int = 0, step_millis: int = 100
+) -> DataFrame:
+    """``n`` generated ledger records: keys cycle through ``GENERATED_ACCOUNTS``,
+    the payload name equals the key, amounts are in [0, 100) from a hash of
+    the seed and the row number (so they do not depend on partitioning), and
+    times run ``step_millis`` apart from ``start_micros``.  Rows are generated
+    in parallel by ``range``; values are pretty-printed JSON like the producer's."""
+    ids = spark.range(n)
+    name = F.element_at(F.array(*[F.lit(a) for a in GENERATED_ACCOUNTS]), (F.col("id") % len(GENERATED_ACCOUNTS) + 1).cast("int"))
+    amount = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(100))
+    when = F.timestamp_micros(F.lit(start_micros) + F.col("id") * F.lit(step_millis * 1000))
+    body = F.to_json(
+        F.struct(
+            name.alias("name"),
+            amount.alias("amount"),
+            F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("time"),
+        ),
+        {"pretty": "true"},
+    )
+    return ids.select(
+        F.encode(name, "UTF-8").alias("key"),
+        F.encode(body, "UTF-8").alias("value"),
+        F.lit("bank-transactions").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        when.alias("timestamp"),
+    )
+
+
 def append_round_robin(
     rows: DataFrame, log: DataFrame, topic: str, partitions: int, write_time: Column | None = None
 ) -> DataFrame:

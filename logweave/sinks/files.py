@@ -99,8 +99,9 @@ class VersionedTable:
 
 
 def idempotent_batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``
-    with overwrite, so replaying a batch leaves the sink unchanged."""
+    """A ``foreachBatch`` function writing micro-batch ``N`` to ``path/batch_id=N``
+    with overwrite, so a batch replayed after a failure rewrites the same rows
+    instead of adding them again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
+from logweave.sinks.files import idempotent_batch_writer
 from logweave.sources.logs import ENVELOPE
 
 
@@ -63,16 +64,8 @@ def run_available(
     await_all([start_available(df, checkpoint, write_batch, output_mode, name)])
 
 
-def batch_folder_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """``foreachBatch`` function: micro-batch ``N`` overwrites ``path/batch_id=N``.
-    A batch replayed after a failure rewrites the same folder, so the sink holds
-    each batch's rows exactly once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+# Micro-batch N overwrites path/batch_id=N, so the sink holds each batch once.
+batch_folder_writer = idempotent_batch_writer
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
