@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.running import position_bucket, reusable
+from logweave.operators.running import position_bucket, reusable, running_totals
 from logweave.sources.logs import IDENTITY
 
 
@@ -134,6 +134,24 @@ def keys_split_across_partitions(logs: DataFrame) -> DataFrame:
     )
 
 
+def late_record_timestamps(logs: DataFrame) -> DataFrame:
+    """Records whose producer timestamp is older than a timestamp already seen
+    at an earlier offset of the same partition (late producers), with how far
+    behind they are.  A partition is one group here, so the prior maximum is
+    computed with the skew-safe two-level plan."""
+    records = logs.select(*IDENTITY, "timestamp").distinct()
+    seen = running_totals(
+        records,
+        by=["topic", "partition"],
+        order=["offset"],
+        bucket=position_bucket("offset"),
+        prior_maxes={"prior_max_timestamp": F.col("timestamp")},
+    )
+    late = seen.where(F.col("timestamp") < F.col("prior_max_timestamp"))
+    behind = (F.unix_micros("prior_max_timestamp") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return late.select(*IDENTITY, "timestamp", "prior_max_timestamp", behind.alias("seconds_behind"))
+
+
 def approx_distinct_keys(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null keys per topic; topics whose
     keys are all null give 0."""

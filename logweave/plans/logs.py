@@ -51,6 +51,11 @@ def records_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return logstats.records_per_key(all_logs(spark, folder))
 
 
+def late_record_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Records stamped earlier than an earlier offset of their partition."""
+    return logstats.late_record_timestamps(all_logs(spark, folder))
+
+
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct keys per topic."""
     return logstats.approx_distinct_keys(all_logs(spark, folder))
@@ -160,6 +165,19 @@ SELECT topic, key, list_sort(list(DISTINCT "partition")) AS partitions, count(*)
 FROM records GROUP BY topic, key HAVING count(DISTINCT "partition") > 1
 """
 
+LATE_RECORD_TIMESTAMPS_SQL = f"""
+WITH logs AS ({ALL_LOGS_SQL}),
+records AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM logs),
+seen AS (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_timestamp
+    FROM records
+)
+SELECT topic, "partition", "offset", "timestamp", prior_max_timestamp,
+       (epoch_us(prior_max_timestamp) - epoch_us("timestamp")) / 1000000.0 AS seconds_behind
+FROM seen WHERE "timestamp" < prior_max_timestamp
+"""
+
 SUBSCRIBE_TOPICS_SQL = """
 SELECT * FROM message_records WHERE topic IN ('demo-orders', 'first-topic')
 """

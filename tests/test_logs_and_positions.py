@@ -117,3 +117,15 @@ def test_records_per_key_and_text(spark, sf001):
     assert sorted(x.value for x in upper if x.value is not None) == sorted(
         text(v).upper() for v in (q["value"] for q in raw) if v is not None
     )
+
+
+def test_late_record_timestamps(spark):
+    from datetime import datetime, timedelta, timezone
+
+    base = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    stamps = [0, 10, 5, 20, 20, 3, 30]
+    rows = [(None, "v", "t", 0, o, base + timedelta(seconds=s)) for o, s in enumerate(stamps)]
+    rows.append((None, "v", "t", 0, 2, base + timedelta(seconds=5)))  # a redelivered copy
+    rows.append((None, "v", "t", 1, 0, base))
+    late = logstats.late_record_timestamps(envelope_rows(spark, rows)).orderBy("offset").collect()
+    assert [(r.partition, r.offset, r.seconds_behind) for r in late] == [(0, 2, 5.0), (0, 5, 17.0)]
