@@ -9,13 +9,14 @@ resulting table; the ``start_*`` functions are the reusable jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.codecs import bytes_to_count, count_to_bytes, format_instant, json_bytes
 from logweave.functions.text import decode_utf8
 from logweave.operators import balances, choices, transactions, words
+from logweave.operators.running import position_bucket, running_totals
 from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
 from logweave.plans.common import log
 from logweave.session import prepare, scratch_path
@@ -219,8 +220,9 @@ def favourite_choice_counts_streaming(spark: SparkSession, folder: str) -> DataF
 def choice_changelog_writer(sink: str):
     """``foreachBatch`` function turning one batch of per-vote steps into rows
     with each choice's count after the step.  The counts carried in from
-    earlier batches are read from the totals the previous batch stored, so a
-    replayed batch recomputes and overwrites the same rows."""
+    earlier batches are read from the totals earlier batches stored (one row
+    per choice, so the broadcast is bounded by the allow-list), and a replayed
+    batch recomputes and overwrites the same rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -229,13 +231,20 @@ def choice_changelog_writer(sink: str):
             carried = latest_per_key(earlier, ["choice"]).select("choice", F.col("total").alias("carried"))
         except Exception:
             carried = spark.createDataFrame([], "choice string, carried bigint")
-        w = Window.partitionBy("choice").orderBy("offset", "partition", "step").rowsBetween(Window.unboundedPreceding, 0)
-        rows = batch.join(F.broadcast(carried), "choice", "left").select(
+        # Running counts within the batch, skew-safe: one choice may carry most votes.
+        running = running_totals(
+            batch,
+            by=["choice"],
+            order=["offset", "partition", "step"],
+            bucket=position_bucket("offset"),
+            sums={"running": F.col("delta")},
+        )
+        rows = running.join(F.broadcast(carried), "choice", "left").select(
             "partition",
             "offset",
             "step",
             "choice",
-            (F.coalesce("carried", F.lit(0)) + F.sum("delta").over(w)).cast("bigint").alias("count"),
+            (F.coalesce("carried", F.lit(0)) + F.col("running")).cast("bigint").alias("count"),
         )
         rows.write.mode("overwrite").parquet(f"{sink}/rows/batch_id={batch_id}")
         totals = spark.read.parquet(f"{sink}/rows/batch_id={batch_id}").groupBy("choice").agg(
