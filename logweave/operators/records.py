@@ -4,8 +4,9 @@ projections except ``dedupe_records``, which shuffles once on the identity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.functions.codecs import hash_partition
 from logweave.functions.text import decode_utf8, upper_text
@@ -67,3 +68,63 @@ def route_partitions(logs: DataFrame, n: int) -> DataFrame:
         F.pmod(F.col("offset"), F.lit(n)).cast("int")
     )
     return logs.select(*ENVELOPE_COLUMNS, target.alias("new_partition"))
+
+
+def snake_case(name: str) -> str:
+    """``transactionCount`` -> ``transaction_count`` (JSON field naming of the
+    balance output)."""
+    out = []
+    for i, ch in enumerate(name):
+        if ch.isupper() and i > 0 and not name[i - 1].isupper():
+            out.append("_")
+        out.append(ch.lower())
+    return "".join(out)
+
+
+def decode_json_records(records: DataFrame, schema: T.StructType, value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Payloads of any record type to typed rows, with an explicit schema.
+
+    Returns ``(decoded, rejects)``.  ``decoded`` keeps the envelope columns and
+    adds ``record`` (a struct of ``schema``); a null payload (a tombstone)
+    stays a null record.  ``rejects`` holds payloads that are not UTF-8, not a
+    JSON object, or have a field that cannot take its declared type.
+    """
+    marker = "_corrupt_record"
+    with_marker = T.StructType([*schema.fields, T.StructField(marker, T.StringType())])
+    text = F.col(value).cast("string")
+    parsed = records.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.is_valid_utf8(text).alias("__utf8"),
+                    F.from_json(text, with_marker, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": marker}).alias(
+                        "__parsed"
+                    ),
+                )
+            )
+        ),
+    )
+    bad = F.col(value).isNotNull() & (
+        ~F.col("__utf8") | F.col("__parsed").isNull() | F.col(f"__parsed.{marker}").isNotNull()
+    )
+    fields = [F.col(f"__parsed.{f.name}").alias(f.name) for f in schema.fields]
+    record = F.when(F.col(value).isNotNull(), F.struct(*fields))
+    decoded = parsed.where(~bad).select(*records.columns, record.alias("record"))
+    rejects = parsed.where(bad).select(*records.columns)
+    return decoded, rejects
+
+
+def encode_json_records(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Typed rows to keyed records: ``key`` the UTF-8 bytes of the key column,
+    ``value`` one compact UTF-8 JSON object of ``fields`` named in snake_case
+    (timestamps written as ISO-8601 UTC with the fewest exact fraction digits)."""
+    from logweave.functions.codecs import format_instant
+
+    def field(name: str) -> Column:
+        if isinstance(df.schema[name].dataType, T.TimestampType):
+            return format_instant(name).alias(snake_case(name))
+        return F.col(name).alias(snake_case(name))
+
+    body = F.to_json(F.struct(*[field(n) for n in fields]))
+    return df.select(F.encode(F.col(key).cast("string"), "UTF-8").alias("key"), F.encode(body, "UTF-8").alias("value"))

@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 from logweave.operators import balances, transactions
 from logweave.operators.appends import generate_transactions
 from logweave.sources.kafka import kafka_options
@@ -25,3 +27,29 @@ def test_generated_transactions_decode_and_fold(spark):
     assert sorted(again.collect()) == sorted(log.collect())
     counts = {r.key: r["count"] for r in balances.account_balances(txns).collect()}
     assert counts == {"john": 100, "smith": 100, "peter": 100}
+
+
+def test_generic_json_codec_round_trip(spark):
+    from pyspark.sql import types as T
+
+    from logweave.operators.records import decode_json_records, encode_json_records, snake_case
+    from conftest import envelope_rows
+
+    assert snake_case("transactionCount") == "transaction_count" and snake_case("time") == "time"
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("qty", T.LongType())])
+    log = envelope_rows(
+        spark,
+        [
+            ("a", '{"name": "x", "qty": 3}', "t", 0, 0),
+            ("b", '{"name": "y", "qty": "3"}', "t", 0, 1),
+            ("c", None, "t", 0, 2),
+            ("d", "{bad", "t", 0, 3),
+        ],
+    )
+    decoded, rejects = decode_json_records(log, schema)
+    got = {r.offset: (r.record.name, r.record.qty) if r.record else None for r in decoded.collect()}
+    assert got == {0: ("x", 3), 2: None}
+    assert sorted(r.offset for r in rejects.collect()) == [1, 3]
+    typed = decoded.where("record IS NOT NULL").select("record.*", F.lit("k").alias("k"))
+    encoded = encode_json_records(typed.withColumnRenamed("qty", "itemQty"), "k", ["name", "itemQty"]).first()
+    assert json.loads(bytes(encoded.value)) == {"name": "x", "item_qty": 3}
