@@ -128,3 +128,17 @@ SELECT "partition", "offset", step, value,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
 FROM steps
 """
+
+PUBLISH_CHANGELOG_SQL = f"""
+WITH changelog AS ({TABLE_GROUP_CHANGELOG_SQL}),
+placed AS (
+    SELECT encode(value) AS key,
+           unhex(lpad(hex(count), 16, '0')) AS value,
+           CAST(('0x' || substr(md5(encode(value)), 1, 8))::BIGINT % 3 AS INTEGER) AS target,
+           "offset", "partition", step
+    FROM changelog
+)
+SELECT key, value, 'preference-counts' AS topic, target AS "partition",
+       row_number() OVER (PARTITION BY target ORDER BY "offset", "partition", step) - 1 AS "offset"
+FROM placed
+"""

@@ -10,9 +10,11 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Runtime settings applied by every job.  Times are compared and formatted in UTC,
-# AQE re-plans shuffles at run time and splits skewed join partitions.
+# 64-bit sums raise on overflow instead of wrapping (ANSI), AQE re-plans
+# shuffles at run time and splits skewed join partitions.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
