@@ -16,12 +16,15 @@ from logweave.sources.logs import ENVELOPE_COLUMNS, IDENTITY
 def dedupe_records(logs: DataFrame) -> DataFrame:
     """One row per record identity (topic, partition, offset).
 
-    Redelivered copies are equal in every column, so any copy may stand for the
-    record; records with equal payloads but different identities are all kept.
-    On a stream this keeps the seen identities in the state store, so copies are
-    dropped across micro-batches and restarts.
+    Redelivered copies are equal in every column, so ``distinct`` over the
+    envelope is the identity de-duplication (a hash aggregate, combined before
+    the shuffle); records with equal payloads but different identities differ
+    in offset and are all kept.  On a stream, identities seen so far live in
+    the state store, so copies are dropped across micro-batches and restarts.
     """
-    return logs.dropDuplicates(IDENTITY)
+    if logs.isStreaming:
+        return logs.dropDuplicates(IDENTITY)
+    return logs.select(*ENVELOPE_COLUMNS).distinct()
 
 
 def transcode_records(logs: DataFrame) -> DataFrame:

@@ -285,8 +285,9 @@ def start_dedupe(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
     """Copy a log to a new location with redelivered identities removed; the
     seen identities live in the state store, so copies are dropped across
     micro-batches and restarts."""
-    unique = log_stream.dropDuplicates(IDENTITY)
-    run_available(unique, checkpoint, batch_folder_writer(sink), "append")
+    from logweave.operators.records import dedupe_records
+
+    run_available(dedupe_records(log_stream), checkpoint, batch_folder_writer(sink), "append")
 
 
 def start_uppercase(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
