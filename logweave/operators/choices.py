@@ -55,13 +55,12 @@ def parse_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> Da
     return parse_votes_columns(logs, allowed).distinct()
 
 
-def accepted_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> DataFrame:
-    """Accepted votes: ``user, choice, topic, partition, offset``."""
-    return (
-        parse_votes(logs, allowed)
-        .where(F.col("reason").isNull())
-        .select("user", "choice", "topic", "partition", "offset")
-    )
+def accepted_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES, unique: bool = True) -> DataFrame:
+    """Accepted votes: ``user, choice, topic, partition, offset``, one per record
+    identity.  ``unique=False`` skips the de-duplication shuffle for results a
+    redelivered copy cannot change (latest choice per user, counts of users)."""
+    parsed = parse_votes(logs, allowed) if unique else parse_votes_columns(logs, allowed)
+    return parsed.where(F.col("reason").isNull()).select("user", "choice", "topic", "partition", "offset")
 
 
 def choice_rejects(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> DataFrame:

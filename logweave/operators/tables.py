@@ -19,15 +19,15 @@ from logweave.sources.logs import ENVELOPE_COLUMNS
 LOG_ORDER = ["offset", "partition"]
 
 
-def latest_records(changes: DataFrame, keys=("key",)) -> DataFrame:
-    """The latest record per key, tombstones included, as envelope columns.
+def latest_records(changes: DataFrame, keys=("key",), columns=tuple(ENVELOPE_COLUMNS)) -> DataFrame:
+    """The latest record per key, tombstones included, with ``columns`` of it.
 
     Redelivered copies are equal, so no de-duplication shuffle is needed: the
     per-key maximum is combined map-side and a hot key leaves each task as one
-    partial row.
+    partial row.  Only ``columns`` travel through the shuffle.
     """
     position = F.struct(*[F.col(c) for c in LOG_ORDER])
-    record = F.struct(*[F.col(c) for c in ENVELOPE_COLUMNS])
+    record = F.struct(*[F.col(c) for c in dict.fromkeys([*keys, *columns])])
     latest = (
         changes.where(F.col("key").isNotNull())
         .groupBy(*keys)
@@ -40,7 +40,7 @@ def latest_value_table(changes: DataFrame) -> DataFrame:
     """Live keys of a change log with their current value and its position.
     A key whose latest record is a tombstone has no row; an empty value is a
     value, not a delete."""
-    latest = latest_records(changes).where(F.col("value").isNotNull())
+    latest = latest_records(changes, columns=("value", "partition", "offset")).where(F.col("value").isNotNull())
     return latest.select(
         decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "partition", "offset"
     )
@@ -123,7 +123,7 @@ def merge_latest_values(stored: DataFrame, batch_changes: DataFrame) -> DataFram
     values set value, partition and offset.  Applying the same batch twice
     changes nothing.
     """
-    batch = latest_records(batch_changes).select(
+    batch = latest_records(batch_changes, columns=("value", "partition", "offset")).select(
         decode_utf8("key").alias("key"),
         decode_utf8("value").alias("b_value"),
         F.col("value").isNull().alias("b_delete"),

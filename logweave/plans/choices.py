@@ -14,14 +14,14 @@ from logweave.sinks.files import write_log, write_table
 VOTES = "vote_records"
 
 
-def votes(spark: SparkSession, folder: str) -> DataFrame:
+def votes(spark: SparkSession, folder: str, unique: bool = True) -> DataFrame:
     """Accepted votes of the vote log."""
-    return choices.accepted_votes(log(spark, folder, VOTES))
+    return choices.accepted_votes(log(spark, folder, VOTES), unique=unique)
 
 
 def favourite_choice_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Users per choice by their latest valid vote, zero counts kept."""
-    return choices.favourite_choice_counts(votes(spark, folder))
+    return choices.favourite_choice_counts(votes(spark, folder, unique=False))
 
 
 def favourite_choice_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def favourite_choice_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_user_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's current choice."""
-    return choices.current_user_choices(votes(spark, folder))
+    return choices.current_user_choices(votes(spark, folder, unique=False))
 
 
 def choice_rejects(spark: SparkSession, folder: str) -> DataFrame:
