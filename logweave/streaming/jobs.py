@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.codecs import bytes_to_count, count_to_bytes, format_instant, json_bytes
+from logweave.operators.appends import keyed_append
 from logweave.functions.text import decode_utf8
 from logweave.operators import balances, choices, transactions, words
 from logweave.operators.running import position_bucket, running_totals
@@ -217,44 +218,103 @@ def favourite_choice_counts_streaming(spark: SparkSession, folder: str) -> DataF
     )
 
 
-def choice_changelog_writer(sink: str):
-    """``foreachBatch`` function turning one batch of per-vote steps into rows
-    with each choice's count after the step.  The counts carried in from
-    earlier batches are read from the totals earlier batches stored (one row
-    per choice, so the broadcast is bounded by the allow-list), and a replayed
-    batch recomputes and overwrites the same rows."""
+def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int] | None = None):
+    """``foreachBatch`` function turning one batch of per-change steps into rows
+    with each value's count after the step.  Counts carried in from earlier
+    batches come from the totals those batches stored (one row per value), and
+    a replayed batch recomputes and overwrites the same rows.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    With ``publish=(topic, partitions)`` the rows are also written as keyed
+    records of an output log: key the value's bytes, value the count as 8
+    bytes, partition by MD5 of the key, offsets continuing per partition from
+    the ends earlier batches stored.
+    """
+
+    def carried(spark, path: str, keys: list[str], schema: str, batch_id: int) -> DataFrame:
         try:
-            earlier = spark.read.parquet(f"{sink}/totals").where(F.col("batch_id") < batch_id)
-            carried = latest_per_key(earlier, ["choice"]).select("choice", F.col("total").alias("carried"))
+            earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+            return latest_per_key(earlier, keys)
         except Exception:
-            carried = spark.createDataFrame([], "choice string, carried bigint")
-        # Running counts within the batch, skew-safe: one choice may carry most votes.
+            return spark.createDataFrame([], schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals = carried(spark, f"{sink}/totals", [value], f"{value} string, total bigint", batch_id)
+        # Running counts within the batch, skew-safe: one value may carry most changes.
         running = running_totals(
             batch,
-            by=["choice"],
+            by=[value],
             order=["offset", "partition", "step"],
             bucket=position_bucket("offset"),
             sums={"running": F.col("delta")},
         )
-        rows = running.join(F.broadcast(carried), "choice", "left").select(
+        rows = running.join(F.broadcast(totals), value, "left").select(
             "partition",
             "offset",
             "step",
-            "choice",
-            (F.coalesce("carried", F.lit(0)) + F.col("running")).cast("bigint").alias("count"),
+            value,
+            (F.coalesce("total", F.lit(0)) + F.col("running")).cast("bigint").alias("count"),
         )
         rows.write.mode("overwrite").parquet(f"{sink}/rows/batch_id={batch_id}")
-        totals = spark.read.parquet(f"{sink}/rows/batch_id={batch_id}").groupBy("choice").agg(
+        written = spark.read.parquet(f"{sink}/rows/batch_id={batch_id}")
+        written.groupBy(value).agg(
             F.max_by("count", F.struct("offset", "partition", "step")).alias("total")
+        ).write.mode("overwrite").parquet(f"{sink}/totals/batch_id={batch_id}")
+        if publish is None:
+            return
+        topic, partitions = publish
+        ends = carried(spark, f"{sink}/ends", ["partition"], "partition int, next_offset bigint", batch_id)
+        placed = keyed_append(
+            written.select(
+                F.encode(value, "UTF-8").alias("k"),
+                count_to_bytes("count").alias("v"),
+                F.col("offset").alias("src_offset"),
+                F.col("partition").alias("src_partition"),
+                "step",
+            ),
+            topic=topic,
+            partitions=partitions,
+            order=["src_offset", "src_partition", "step"],
+            key="k",
+            value="v",
+            bucket=position_bucket("src_offset"),
         )
-        totals.write.mode("overwrite").parquet(f"{sink}/totals/batch_id={batch_id}")
+        records = placed.join(F.broadcast(ends), "partition", "left").select(
+            "key",
+            "value",
+            "topic",
+            "partition",
+            (F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")).alias("offset"),
+        )
+        records.write.mode("overwrite").parquet(f"{sink}/published/batch_id={batch_id}")
+        out = spark.read.parquet(f"{sink}/published/batch_id={batch_id}")
+        new_ends = out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        new_ends.write.mode("overwrite").parquet(f"{sink}/ends/batch_id={batch_id}")
 
     return write
 
 
+def choice_changelog_writer(sink: str):
+    """``changelog_writer`` for choices."""
+    return changelog_writer(sink, "choice")
+
+
+def start_publish_changelog(
+    changes_stream: DataFrame, checkpoint: str, sink: str, topic: str = "preference-counts", partitions: int = 3
+) -> None:
+    """Streaming form of the published per-value changelog of a keyed change
+    log: per-key state emits each change's retraction and addition, and each
+    micro-batch's updates are written once, with output offsets continuing per
+    partition across batches and restarts."""
+    keyed = changes_stream.where(F.col("key").isNotNull()).select(
+        "key", decode_utf8("value").alias("value"), "partition", "offset"
+    )
+    steps = keyed.groupBy("key").applyInPandasWithState(
+        st.value_steps, st.VALUE_STEP_OUTPUT, st.HELD_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    run_available(steps, checkpoint, changelog_writer(sink, "value", (topic, partitions)), "append")
+
+
 def favourite_choice_changelog_streaming(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     run = scratch_path(spark, "choice-changelog")

@@ -148,3 +148,33 @@ def running_balance_rows(key, chunks, state):
             "time": pd.to_datetime(shown, unit="us"),
         }
     )
+
+
+# Value a key holds (null when deleted or never set) and the position of the
+# record that set it (null before the first record).
+HELD_STATE = "value STRING, offset LONG, partition INT"
+VALUE_STEP_OUTPUT = "partition INT, offset LONG, step INT, value STRING, delta LONG"
+
+
+def value_steps(key, chunks, state):
+    """Per change of one key, in log order: a retraction (step 0) of the value
+    the key held, if any, and an addition (step 1) of the new value unless it
+    is a delete.  Changes at or before the last applied position are
+    redeliveries and are skipped (batches arrive in log order)."""
+    rows = _gather(chunks).drop_duplicates(["partition", "offset"])
+    rows = rows.sort_values(["offset", "partition"], kind="stable")
+    held, last_offset, last_partition = state.get if state.exists else (None, None, None)
+    if last_offset is not None:
+        newer = (rows["offset"] > last_offset) | (
+            (rows["offset"] == last_offset) & (rows["partition"] > last_partition)
+        )
+        rows = rows[newer]
+    values = [None if pd.isna(v) else v for v in rows["value"].tolist()]
+    previous = [held] + values[:-1]
+    parts, offs = rows["partition"].values, rows["offset"].values
+    retract = pd.DataFrame({"partition": parts, "offset": offs, "step": 0, "value": previous, "delta": -1})
+    add = pd.DataFrame({"partition": parts, "offset": offs, "step": 1, "value": values, "delta": 1})
+    out = pd.concat([retract[retract["value"].notna()], add[add["value"].notna()]], ignore_index=True)
+    if values:
+        state.update((values[-1], int(offs[-1]), int(parts[-1])))
+    yield out.astype({"partition": "int32", "offset": "int64", "step": "int32", "delta": "int64"})

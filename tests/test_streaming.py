@@ -120,3 +120,15 @@ def test_registered_streaming_queries_equal_batch(spark, sf001):
     assert sorted(jobs.read_balance_state(spark, sf001).collect()) == sorted(
         ledger_jobs.account_balances(spark, sf001).collect()
     )
+
+
+def test_published_changelog_stream_equals_batch(spark, sf001, workdir):
+    pieces = split_files(spark, sf001, "preference_changes", workdir)
+    inbox = f"{workdir}/inbox"
+    for i, piece in enumerate(pieces):
+        grow(spark, piece, inbox, i)
+        jobs.start_publish_changelog(stream(spark, inbox), f"{workdir}/cp", f"{workdir}/out")
+    rows = spark.read.parquet(f"{workdir}/out/rows").drop("batch_id")
+    assert sorted(rows.collect()) == sorted(table_jobs.table_group_changelog(spark, sf001).collect())
+    published = spark.read.parquet(f"{workdir}/out/published").drop("batch_id")
+    assert sorted(published.collect()) == sorted(table_jobs.publish_changelog(spark, sf001).collect())
