@@ -263,7 +263,6 @@ def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int]
         if publish is None:
             return
         topic, partitions = publish
-        ends = carried(spark, f"{sink}/ends", ["partition"], "partition int, next_offset bigint", batch_id)
         placed = keyed_append(
             written.select(
                 F.encode(value, "UTF-8").alias("k"),
@@ -279,21 +278,60 @@ def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int]
             value="v",
             bucket=position_bucket("src_offset"),
         )
-        records = placed.join(F.broadcast(ends), "partition", "left").select(
-            "key",
-            "value",
-            "topic",
-            "partition",
-            (F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")).alias("offset"),
-        )
-        records.write.mode("overwrite").parquet(f"{sink}/published/batch_id={batch_id}")
-        out = spark.read.parquet(f"{sink}/published/batch_id={batch_id}")
-        new_ends = out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        new_ends.write.mode("overwrite").parquet(f"{sink}/ends/batch_id={batch_id}")
+        append_continuing_offsets(placed.select("key", "value", "topic", "partition", "offset"), sink, batch_id)
 
     return write
 
 
+def append_continuing_offsets(placed: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch of records whose ``offset`` counts from 0 within
+    each target partition, shifted to continue after the offsets earlier
+    batches wrote (kept per partition in ``sink/ends``).  Replaying the batch
+    recomputes the same shift and overwrites the same folder."""
+    spark = placed.sparkSession
+    try:
+        earlier = spark.read.parquet(f"{sink}/ends").where(F.col("batch_id") < batch_id)
+        ends = latest_per_key(earlier, ["partition"])
+    except Exception:
+        ends = spark.createDataFrame([], "partition int, next_offset bigint")
+    shifted = placed.join(F.broadcast(ends), "partition", "left").withColumn(
+        "offset", F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")
+    ).select(*placed.columns)
+    shifted.write.mode("overwrite").parquet(f"{sink}/published/batch_id={batch_id}")
+    out = spark.read.parquet(f"{sink}/published/batch_id={batch_id}")
+    out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).write.mode("overwrite").parquet(
+        f"{sink}/ends/batch_id={batch_id}"
+    )
+
+
+def start_keyed_balance_log(
+    ledger_stream: DataFrame, checkpoint: str, sink: str, topic: str = "ledger-balances", partitions: int = 6
+) -> None:
+    """Every intermediate balance appended to a keyed output log: one partition
+    per account (MD5 of the key), per-key order kept across micro-batches
+    because each batch continues the offsets of the previous ones."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.encode("key", "UTF-8").alias("k"),
+            F.col("partition").alias("source_partition"),
+            F.col("offset").alias("source_offset"),
+            json_bytes(count=F.col("count"), balance=F.col("balance"), time=format_instant("time")).alias("v"),
+        )
+        placed = keyed_append(
+            rows,
+            topic=topic,
+            partitions=partitions,
+            order=["source_offset", "source_partition"],
+            key="k",
+            value="v",
+            bucket=position_bucket("source_offset"),
+        ).select("key", "value", "topic", "partition", "offset", "source_partition", "source_offset")
+        append_continuing_offsets(placed, sink, batch_id)
+
+    run_available(running_balance_rows(ledger_stream), checkpoint, write, "append")
+
+
 def choice_changelog_writer(sink: str):
     """``changelog_writer`` for choices."""
     return changelog_writer(sink, "choice")

@@ -132,3 +132,14 @@ def test_published_changelog_stream_equals_batch(spark, sf001, workdir):
     assert sorted(rows.collect()) == sorted(table_jobs.table_group_changelog(spark, sf001).collect())
     published = spark.read.parquet(f"{workdir}/out/published").drop("batch_id")
     assert sorted(published.collect()) == sorted(table_jobs.publish_changelog(spark, sf001).collect())
+
+
+def test_keyed_balance_log_keeps_order_across_batches(spark, sf001, workdir):
+    pieces = split_files(spark, sf001, "ledger_records", workdir)
+    inbox = f"{workdir}/inbox"
+    for i, piece in enumerate(pieces):
+        grow(spark, piece, inbox, i)
+        jobs.start_keyed_balance_log(stream(spark, inbox), f"{workdir}/cp", f"{workdir}/out")
+    published = spark.read.parquet(f"{workdir}/out/published").drop("batch_id")
+    expected = ledger_jobs.keyed_balance_updates(spark, sf001)
+    assert sorted(published.collect()) == sorted(expected.collect())
