@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.codecs import bytes_to_count, count_to_bytes, format_instant, json_bytes
 from logweave.operators.appends import keyed_append
+from logweave.operators.joins import broadcast_if_small
 from logweave.functions.text import decode_utf8
 from logweave.operators import balances, choices, transactions, words
 from logweave.operators.running import position_bucket, running_totals
@@ -221,8 +222,9 @@ def favourite_choice_counts_streaming(spark: SparkSession, folder: str) -> DataF
 def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int] | None = None):
     """``foreachBatch`` function turning one batch of per-change steps into rows
     with each value's count after the step.  Counts carried in from earlier
-    batches come from the totals those batches stored (one row per value), and
-    a replayed batch recomputes and overwrites the same rows.
+    batches come from the totals those batches stored (one row per value,
+    broadcast only after a size check), and a replayed batch recomputes and
+    overwrites the same rows.
 
     With ``publish=(topic, partitions)`` the rows are also written as keyed
     records of an output log: key the value's bytes, value the count as 8
@@ -248,7 +250,7 @@ def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int]
             bucket=position_bucket("offset"),
             sums={"running": F.col("delta")},
         )
-        rows = running.join(F.broadcast(totals), value, "left").select(
+        rows = running.join(broadcast_if_small(totals), value, "left").select(
             "partition",
             "offset",
             "step",
@@ -294,6 +296,7 @@ def append_continuing_offsets(placed: DataFrame, sink: str, batch_id: int) -> No
         ends = latest_per_key(earlier, ["partition"])
     except Exception:
         ends = spark.createDataFrame([], "partition int, next_offset bigint")
+    # One row per target partition: bounded by the partition count.
     shifted = placed.join(F.broadcast(ends), "partition", "left").withColumn(
         "offset", F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")
     ).select(*placed.columns)
