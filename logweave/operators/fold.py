@@ -84,10 +84,10 @@ def fold_by_key(
 
 
 def _split_fold(df, key, order, seed, step, state_fields, combine, out_schema):
-    from logweave.operators.running import HOT_GROUP_ROWS, _sliced, position_bucket
+    from logweave.operators.running import CONFIGURED, _sliced, position_bucket
 
     names = [n for n, _ in state_fields]
-    sliced = _sliced(df, [key], position_bucket(order[0]), HOT_GROUP_ROWS)
+    sliced = _sliced(df, [key], position_bucket(order[0]), CONFIGURED)
     slice_schema = _schema([(key, df.schema[key].dataType), ("__bucket", T.LongType()), *state_fields])
 
     def per_slice(batches):

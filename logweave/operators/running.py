@@ -30,7 +30,18 @@ from logweave.session import checkpoint_root
 BUCKET_WIDTH = 1 << 16
 # Groups with more rows than this are cut into buckets; smaller groups stay one
 # slice, so the carry table has about one row per group, not one per bucket.
+# A session can set its own with ``spark.logweave.hotGroupRows``.
 HOT_GROUP_ROWS = 1_000_000
+HOT_GROUP_ROWS_CONF = "spark.logweave.hotGroupRows"
+# Marker for "use the session's threshold".
+CONFIGURED = -1
+
+
+def hot_threshold(df: DataFrame, hot_rows: int | None) -> int | None:
+    """The row count above which a group is sliced (None slices every group)."""
+    if hot_rows != CONFIGURED:
+        return hot_rows
+    return int(df.sparkSession.conf.get(HOT_GROUP_ROWS_CONF, str(HOT_GROUP_ROWS)))
 
 _B = "__bucket"
 
@@ -50,6 +61,7 @@ def _sliced(df: DataFrame, by: Sequence[str], bucket: Column, hot_rows: int | No
     """Add the slice column: ``bucket`` for hot groups, one slice (-1) for the
     rest.  The hot-group list has at most rows/hot_rows entries and is broadcast
     only after its size is checked."""
+    hot_rows = hot_threshold(df, hot_rows)
     if hot_rows is None:
         return df.withColumn(_B, bucket)
     hot = (
@@ -76,7 +88,7 @@ def running_totals(
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     prior_maxes: Mapping[str, Column] | None = None,
-    hot_rows: int | None = HOT_GROUP_ROWS,
+    hot_rows: int | None = CONFIGURED,
     reuse: bool = True,
 ) -> DataFrame:
     """Add running aggregates per group in ``order``.
@@ -143,7 +155,7 @@ def previous_value(
     value: str,
     out: str = "previous",
     out_exists: str = "has_previous",
-    hot_rows: int | None = HOT_GROUP_ROWS,
+    hot_rows: int | None = CONFIGURED,
     reuse: bool = True,
 ) -> DataFrame:
     """Add the ``value`` of the previous row of the group in ``order`` (a skew-safe
@@ -176,7 +188,7 @@ def number_within(
     order: Sequence[str],
     bucket: Column,
     out: str = "position",
-    hot_rows: int | None = HOT_GROUP_ROWS,
+    hot_rows: int | None = CONFIGURED,
 ) -> DataFrame:
     """Number rows 0, 1, 2, ... within each group in ``order`` (a skew-safe
     ``row_number() - 1``), e.g. to assign offsets within a target partition."""

@@ -212,3 +212,21 @@ def test_custom_fold_matches_running_peak(spark, sf001):
         F.greatest(F.max("balance"), F.lit(0).cast("bigint")).alias("peak_balance"),
     )
     assert sorted(custom_fold_by_key(spark, sf001).collect()) == sorted(peak.collect())
+
+
+def test_hot_accounts_sliced_on_real_data(spark, sf001):
+    """With a low threshold the clearing account is cut into position slices;
+    the results must not change."""
+    from logweave.operators.running import HOT_GROUP_ROWS_CONF
+
+    txns = ledger_jobs.decode_transactions(spark, sf001)
+    whole_running = sorted(balances.running_balances(txns).collect())
+    whole_late = sorted(balances.late_transactions(txns).collect())
+    spark.conf.set(HOT_GROUP_ROWS_CONF, "500")
+    try:
+        hot = txns.groupBy("key").count().where("count > 500").count()
+        assert hot >= 1
+        assert sorted(balances.running_balances(txns).collect()) == whole_running
+        assert sorted(balances.late_transactions(txns).collect()) == whole_late
+    finally:
+        spark.conf.unset(HOT_GROUP_ROWS_CONF)

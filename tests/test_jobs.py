@@ -57,17 +57,20 @@ def test_commit_after_processing(spark, workdir):
     assert seen == [3]
 
 
-def test_split_fold_cuts_hot_keys(spark, monkeypatch):
-    from logweave.operators import running
+def test_split_fold_cuts_hot_keys(spark):
+    from logweave.operators.running import HOT_GROUP_ROWS_CONF
     from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
 
     # A made-up hot account spread over many position buckets.
     rows = [("hot", (i * 37) % 101 - 50, i * 5000, 0) for i in range(300)] + [("cold", 7, 3, 0)]
     df = spark.createDataFrame(rows, "key string, amount bigint, offset bigint, partition int")
     whole = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE)
-    monkeypatch.setattr(running, "HOT_GROUP_ROWS", 10)
-    split = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE, combine=peak_combine)
-    assert sorted(split.collect()) == sorted(whole.collect())
+    spark.conf.set(HOT_GROUP_ROWS_CONF, "10")
+    try:
+        split = fold_by_key(df, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE, combine=peak_combine)
+        assert sorted(split.collect()) == sorted(whole.collect())
+    finally:
+        spark.conf.unset(HOT_GROUP_ROWS_CONF)
 
 
 def test_stream_dedupe_and_uppercase(spark, workdir):
