@@ -143,3 +143,18 @@ SELECT "partition", "offset", step, choice,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
 FROM steps
 """
+
+CHOICE_REJECTS_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", value FROM vote_records),
+texts AS (SELECT topic, "partition", "offset", decode(value) AS value FROM records),
+classified AS (
+    SELECT *,
+           CASE WHEN value IS NULL THEN 'null_value'
+                WHEN NOT contains(value, ',') THEN 'no_comma'
+                WHEN split_part(value, ',', 2) = '' THEN 'missing_field'
+                WHEN upper(replace(split_part(value, ',', 2), 'ß', 'ss')) NOT IN ('GREEN', 'BLUE', 'RED')
+                THEN 'not_allowed' END AS reason
+    FROM texts
+)
+SELECT topic, "partition", "offset", value, reason FROM classified WHERE reason IS NOT NULL
+"""
