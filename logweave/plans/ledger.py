@@ -271,3 +271,34 @@ ACCOUNT_NAME_MISMATCHES_SQL = f"""
 WITH {CLASSIFIED_TRANSACTIONS_CTE}
 SELECT topic, "partition", "offset", key, name FROM accepted WHERE name IS NULL OR name <> key
 """
+
+# ISO-8601 UTC text with the fewest exact fraction digits (none, 3 or 6).
+_ISO_TIME_SQL = """
+strftime(time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+|| CASE WHEN epoch_us(time) % 1000000 = 0 THEN ''
+        WHEN epoch_us(time) % 1000 = 0 THEN '.' || lpad(CAST((epoch_us(time) % 1000000) // 1000 AS VARCHAR), 3, '0')
+        ELSE '.' || lpad(CAST(epoch_us(time) % 1000000 AS VARCHAR), 6, '0') END
+|| 'Z'
+"""
+
+ENCODE_BALANCES_JSON_SQL = f"""
+WITH balances AS ({ACCOUNT_BALANCES_SQL})
+SELECT encode(key) AS key,
+       encode('{{"count":' || count || ',"balance":' || balance || ',"time":"' || {_ISO_TIME_SQL} || '"}}') AS value
+FROM balances
+"""
+
+KEYED_BALANCE_UPDATES_SQL = f"""
+WITH running AS ({RUNNING_BALANCES_SQL}),
+placed AS (
+    SELECT encode(key) AS key,
+           encode('{{"count":' || count || ',"balance":' || balance || ',"time":"' || {_ISO_TIME_SQL} || '"}}') AS value,
+           CAST(('0x' || substr(md5(encode(key)), 1, 8))::BIGINT % 6 AS INTEGER) AS target,
+           "partition" AS source_partition, "offset" AS source_offset
+    FROM running
+)
+SELECT key, value, 'ledger-balances' AS topic, target AS "partition",
+       row_number() OVER (PARTITION BY target ORDER BY source_offset, source_partition) - 1 AS "offset",
+       source_partition, source_offset
+FROM placed
+"""
