@@ -302,3 +302,10 @@ SELECT key, value, 'ledger-balances' AS topic, target AS "partition",
        source_partition, source_offset
 FROM placed
 """
+
+PEAK_BALANCES_SQL = f"""
+WITH running AS ({RUNNING_BALANCES_SQL})
+SELECT key, max(count) AS count, CAST(arg_max(balance, ("offset", "partition")) AS BIGINT) AS balance,
+       CAST(greatest(max(balance), 0) AS BIGINT) AS peak_balance
+FROM running GROUP BY key
+"""
