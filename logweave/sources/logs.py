@@ -47,8 +47,11 @@ LATEST = -1
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch scan of one log dump with the explicit envelope schema (never inferred)."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    """Batch scan of one log dump with the explicit envelope schema (never
+    inferred).  Works on a single file and on a log folder written by
+    ``sinks.write_log`` (topic and partition taken from the folder names), and
+    always returns the envelope column order."""
+    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def read_logs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

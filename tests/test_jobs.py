@@ -108,3 +108,23 @@ def test_streaming_fold_equals_batch(spark, workdir):
         run_available(folded, f"{workdir}/cp", batch_folder_writer(f"{workdir}/out"), "update")
     got = latest_per_key(read_batches(spark, f"{workdir}/out"), ["key"])
     assert {r.key: (r["count"], r.balance, r.peak_balance) for r in got.collect()} == expected
+
+
+def test_compacted_log_and_text_lines_are_written(spark, sf001, workdir):
+    from logweave.plans import logs as log_jobs
+    from logweave.plans import tables as table_jobs
+    from logweave.operators import tables as table_ops
+
+    table_jobs.write_compacted_log(spark, sf001, f"{workdir}/compacted")
+    from logweave.sources.logs import read_log
+
+    written = read_log(spark, f"{workdir}/compacted")
+    assert sorted(written.collect()) == sorted(table_jobs.compact_log(spark, sf001).collect())
+    assert sorted(table_ops.latest_value_table(written).collect()) == sorted(
+        table_jobs.latest_value_table(spark, sf001).collect()
+    )
+    log_jobs.write_records_as_text(spark, sf001, f"{workdir}/text")
+    text = spark.read.option("wholetext", "true").text(f"{workdir}/text").collect()
+    body = "".join(r.value for r in text)
+    expected = log_jobs.log_records_as_text(spark, sf001).collect()
+    assert body.count("Topic: ") == len(expected)
