@@ -23,6 +23,22 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(f"{folder}/{name}*")
 
 
+# Number of state-store partitions a new streaming query gets.  It is fixed in
+# the checkpoint at the first start, so it is chosen here rather than taken
+# from whatever ``spark.sql.shuffle.partitions`` the caller's session has.
+STATE_PARTITIONS_CONF = "spark.logweave.statePartitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """``spark.logweave.statePartitions`` if set, else twice the cores of the
+    cluster (enough parallelism for the state, without hundreds of idle
+    state stores on a small cluster)."""
+    configured = spark.conf.get(STATE_PARTITIONS_CONF, None)
+    if configured:
+        return int(configured)
+    return max(2, 2 * spark.sparkContext.defaultParallelism)
+
+
 def start_available(
     df: DataFrame,
     checkpoint: str,
@@ -41,7 +57,15 @@ def start_available(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the session settings when it starts; a restart from an
+    # existing checkpoint keeps the partition count recorded there.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
