@@ -53,3 +53,20 @@ def test_generic_json_codec_round_trip(spark):
     typed = decoded.where("record IS NOT NULL").select("record.*", F.lit("k").alias("k"))
     encoded = encode_json_records(typed.withColumnRenamed("qty", "itemQty"), "k", ["name", "itemQty"]).first()
     assert json.loads(bytes(encoded.value)) == {"name": "x", "item_qty": 3}
+
+
+def test_spread_only_under_split_inputs(spark, workdir):
+    from logweave.sources.logs import read_log, spread_if_under_split
+    from conftest import envelope_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(None, f"v{i}", "t", 0, i) for i in range(200)]
+    envelope_rows(spark, rows).coalesce(1).write.parquet(f"{workdir}/one")
+    one = read_log(spark, f"{workdir}/one")
+    assert one.rdd.getNumPartitions() < cores
+    spread = spread_if_under_split(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(spread.collect()) == sorted(one.collect())
+    envelope_rows(spark, rows).repartition(cores * 2).write.parquet(f"{workdir}/many")
+    many = read_log(spark, f"{workdir}/many").repartition(cores * 2)
+    assert spread_if_under_split(many) is many
