@@ -4,7 +4,7 @@ Each permutation gives two signature values, the smallest and the largest hash o
 the document's shingles, so half as many permutations are evaluated as for
 min-hashing alone.  Documents that agree in a whole band are compared: first with
 one document of the band, and then, where a band still holds several components,
-with each other.  Documents with equal shingle sets are compared once.
+with the documents of the other components.  Documents with equal shingle sets are compared once.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ BAND_VALUES = 4
 SIMILAR_PERCENT = 75
 CELLS = 1 << 20
 
+# Bands of at most so many documents are compared pair by pair, larger ones in blocks.
+SMALL_BAND = 12
+BLOCK_DOCUMENTS = 512
+
 FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"
 
@@ -96,6 +100,75 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").mapInArrow(_similar, "a long, b long")
 
 
+def _links_in_block(rows: pa.Table) -> pa.Table:
+    """One link for each document and each other component it is similar to.
+
+    The documents outside the block's largest component are compared with all: the
+    shared shingles of one document with every other are counted in one sweep.
+    """
+    nodes = rows["a"].to_numpy()
+    parts = rows["component"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum([0, *sizes[:-1]])
+    names, counts = np.unique(parts, return_counts=True)
+    marked = np.zeros(len(values), dtype=np.int32)
+    found = []
+    for i in np.flatnonzero(parts != names[counts.argmax()]):
+        own = flat[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[flat], starts)
+        marked[own] = 0
+        close = (100 * common >= SIMILAR_PERCENT * (sizes + sizes[i] - common)) & (parts != parts[i])
+        _, first = np.unique(parts[close], return_index=True)
+        found += [(nodes[i], b) for b in nodes[close][first]]
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _band_components(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of the documents linked with another one of a common band.
+
+    ``crowded(a, band, b)`` lists the documents of each shared band with one of them,
+    b, which all others are compared with first.  Where a band then still holds
+    different components, all its documents from different components are compared,
+    so that no link is lost: pair by pair in small bands, and in large ones block by
+    block, where only links leave a block.
+    """
+    links = stored(confirmed(crowded.where("a <> b").select("a", "b").distinct(), sets), "links")
+    labels = components(links)
+    placed = (
+        crowded.select("band", "a")
+        .join(labels.withColumnRenamed("node", "a"), "a", "left")
+        .withColumn("component", F.coalesce("component", "a"))
+    )
+    split = (
+        placed.groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("band", "n")
+    )
+    mixed = stored(placed.join(split, "band"), "mixed-bands")
+
+    small = mixed.where(F.col("n") <= SMALL_BAND)
+    other = small.select("band", F.col("a").alias("b"), F.col("component").alias("other"))
+    pairs = small.join(other, "band").where("component > other").select("a", "b").distinct()
+
+    chunks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
+    blocks = (
+        mixed.where(F.col("n") > SMALL_BAND)
+        .withColumn("own", F.pmod(F.xxhash64("a"), chunks).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .select("a", "band", "component", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
+        .join(sets.withColumnRenamed("doc_id", "a"), "a")
+        .groupBy("band", "low", "high")
+        .applyInArrow(_links_in_block, "a long, b long")
+    )
+    late = stored(confirmed(pairs, sets).union(blocks), "links")
+    return labels if late.isEmpty() else components(links.union(late))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs(doc_id, text, ...)`` by links of similarity 0.75 or more.
 
@@ -120,27 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_full_sets, "doc_id long, shingles binary"),
         "shingle-sets",
     )
-    tried = stored(crowded.where("a <> b").select("a", "b").distinct(), "pairs")
-    links = stored(confirmed(tried, sets), "links")
-    labels = components(links)
-
-    # Bands whose documents do not all belong together yet: compare across components.
-    placed = crowded.select("band", "a").join(labels.withColumnRenamed("node", "a"), "a", "left").select(
-        "band", "a", F.coalesce("component", "a").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = stored(placed.join(split.where("low < high").select("band"), "band"), "open-bands")
-    other = open_bands.select("band", F.col("a").alias("b"), F.col("component").alias("other"))
-    across = (
-        open_bands.join(other, "band")
-        .where("component > other")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    late = stored(confirmed(across, sets), "late-links")
-    if not late.isEmpty():
-        labels = components(links.union(late))
+    labels = _band_components(crowded, sets)
 
     grouped = classes.join(labels.withColumnRenamed("node", "a"), "a", "left").select(
         "key1", "key2", F.coalesce("component", "a").alias("component_id")
