@@ -1,15 +1,24 @@
-"""Prepare the ``documents`` table for training, stage by stage."""
+"""Prepare the ``documents`` table for training, stage by stage.
+
+Junk goes first, then all but one of each group of near duplicates, then documents
+that contain benchmark items; personal data is redacted in what remains, and the
+texts are packed into training sequences.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.llm import packing
+from logweave.llm import decontamination, neardup, packing, personal_data, quality
 from logweave.llm.common import corpus_session, stored
 from logweave.session import table_path
 
 STAGES = [
-    ("pack", packing.pack_stage),
+    ("quality", quality.quality_stage),
+    ("near-duplicates", neardup.near_duplicate_stage),
+    ("decontamination", decontamination.decontamination_stage),
+    ("redaction", personal_data.redaction_stage),
+    ("packing", packing.pack_stage),
 ]
 
 
