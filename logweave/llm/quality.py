@@ -24,6 +24,7 @@ from logweave.session import table_path
 ORDER = 4
 BITS = 6
 FLUSH = 1 << 23
+LANGUAGES = 10_000
 QUANTILE = 0.98
 MARGIN = 1.2
 # Bytes of usual text added to each document, so that a few odd letters do not
@@ -103,7 +104,7 @@ def fit(texts: DataFrame) -> Model:
         counts[order] = stored(
             counts[order + 1].groupBy(shorter.alias("run")).agg(F.count(F.lit(1)).alias("n")), "runs"
         )
-    chance = np.full(1, 1.0 / (1 << BITS))
+    chance = np.full(1, 1.0 / (1 << BITS), dtype=np.float32)
     for order in range(1, ORDER + 1):
         one, two, more = _discounts(counts[order])
         discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
@@ -114,13 +115,14 @@ def fit(texts: DataFrame) -> Model:
             (F.col("freed") / F.col("total")).alias("rest"),
         ).toPandas()
         # Below, each context's freed share is dealt out by the next shorter context.
-        rest = np.ones(1 << (BITS * (order - 1)))
+        rest = np.ones(1 << (BITS * (order - 1)), dtype=np.float32)
         rest[joined["context"]] = joined["rest"]
-        lower = np.tile(chance, (1 << (BITS * order)) // len(chance))
-        chance = lower.reshape(len(rest), -1) * rest[:, None]
-        chance = chance.reshape(-1)
+        chance = np.tile(chance, (1 << (BITS * order)) // len(chance))
+        by_context = chance.reshape(len(rest), -1)
+        by_context *= rest[:, None]
         chance[joined["run"]] += joined["own"]
-    bits = -np.log2(chance).astype(np.float16)
+    np.log2(chance, out=chance)
+    bits = np.negative(chance, out=chance).astype(np.float16)
     weights = joined["n"].to_numpy()
     return Model(bits, float(bits[joined["run"]] @ weights / weights.sum()) if len(weights) else 0.0)
 
@@ -134,42 +136,74 @@ def _surprise(texts: pa.Array, model: Model) -> np.ndarray:
     return np.where(sizes > 0, (sums + USUAL_BYTES * model.usual) / (sizes + USUAL_BYTES), np.nan)
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a last column ``perplexity`` per character; null for empty texts."""
-    docs = docs.drop("perplexity")
-    held, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+class Levels(NamedTuple):
+    """The highest perplexity to keep: by language, and for all other documents."""
+
+    own: dict[str, float]
+    other: float
+
+
+JUDGED = [
+    T.StructField("perplexity", T.DoubleType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("keep", T.BooleanType()),
+]
+
+
+def scored(docs: DataFrame, model: Model, columns: list[str], levels: Levels | None = None) -> DataFrame:
+    """The given columns of ``docs(lang, text, ...)`` with perplexity (per character, null
+    for empty texts), threshold and keep."""
+    docs = docs.select(*dict.fromkeys([*columns, "lang", "text"]))
+    held = docs.sparkSession.sparkContext.broadcast((model, levels or Levels({}, np.inf)))
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, levels = held.value
         for batch in batches:
-            bits = _surprise(batch.column(text), held.value)
-            column = pa.array(np.exp2(bits), pa.float64(), from_pandas=True)
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "perplexity"])
+            perplexity = np.exp2(_surprise(batch.column(text), model))
+            most = np.array([levels.own.get(x, levels.other) for x in batch.column(lang).to_pylist()], dtype=float)
+            added = [pa.array(perplexity, from_pandas=True), pa.array(most), pa.array(perplexity <= most)]
+            names = [*columns, *(f.name for f in JUDGED)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], *added], names=names)
+
+    fields = [docs.schema[c] for c in columns]
+    return docs.mapInArrow(score, T.StructType([*fields, *JUDGED]))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("perplexity", T.DoubleType())]))
 
+def learned(docs: DataFrame, trusted_ids: DataFrame) -> tuple[Model, Levels]:
+    """The model and the thresholds from the trusted among ``docs(doc_id, text, lang)``.
 
-def judged(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    Labels grow with the corpus, so they are joined by shuffle whatever their size.
+    A language gets a threshold of its own if it has at least one in ten thousand
+    trusted documents, which bounds the number of thresholds.
+    """
+    trusted = trusted_ids.select("doc_id").distinct().hint("merge")
+    model = fit(docs.select("doc_id", "text").join(trusted, "doc_id").select("text"))
+    scores = stored(scored(docs, model, ["doc_id", "lang"]).join(trusted, "doc_id"), "trusted-scores")
+    level: Column = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
+    overall, rows = scores.agg(level, F.count("perplexity")).first()
+    own = (
+        scores.where("lang IS NOT NULL")
+        .groupBy("lang")
+        .agg(level.alias("level"), F.count("perplexity").alias("n"))
+        .where(F.col("n") >= max(1, rows // LANGUAGES))
+        .collect()
+    )
+    return model, Levels({r.lang: r.level for r in own}, np.inf if overall is None else overall)
+
+
+def judged(docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``docs(doc_id, text, lang, ...)`` with perplexity, threshold and keep.
 
-    ``trusted_ids(doc_id)`` names the documents the model and the thresholds are
-    learned from.  A language without trusted documents gets the threshold of all of
-    them.  Empty and null texts hold nothing to keep and are rejected.
+    ``trusted_ids(doc_id)`` names the documents to learn from.  Languages with hardly
+    any of them share the threshold of all; without any at all every text is kept.
+    Empty and null texts hold nothing to keep and are rejected.  Columns of the added
+    names are replaced.
     """
     corpus_session(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "keep")
-    trusted = docs.select("doc_id", "lang", "text").join(trusted_ids.select("doc_id").distinct(), "doc_id")
-    model = fit(trusted.select("text"))
-    levels = stored(scored(trusted.select("lang", "text"), model).select("lang", "perplexity"), "trusted-scores")
-    level: Column = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
-    by_language = levels.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("own"))
-    overall = levels.agg(level).first()[0]
-    return (
-        scored(docs, model)
-        .join(by_language, "lang", "left")
-        .withColumn("threshold", F.coalesce("own", F.lit(overall)))
-        .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
-        .select(*docs.columns, "perplexity", "threshold", "keep")
-    )
+    model, levels = learned(docs, trusted_ids)
+    return scored(docs, model, columns or docs.columns, levels)
 
 
 def trusted_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +214,7 @@ def trusted_labels(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity, threshold and decision for each of the ``documents``."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    return judged(docs, trusted_labels(spark, folder)).select("doc_id", "lang", "perplexity", "threshold", "keep")
+    return judged(docs, trusted_labels(spark, folder), ["doc_id", "lang"])
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
