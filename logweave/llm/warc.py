@@ -194,7 +194,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                     out.write("\n".join(lines).encode())
                 yield pd.DataFrame([(path, path + ".index", len(lines))], columns=["archive", "index", "records"])
 
-    return archives.mapInPandas(rewrite, "archive string, index string, records long")
+    return _one_each(archives).mapInPandas(rewrite, "archive string, index string, records long")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -233,13 +233,18 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, held = [], 0
                 yield _frame(rows, fields)
 
-    return archives.select("archive", "index").mapInPandas(
+    return _one_each(archives.select("archive", "index")).mapInPandas(
         read,
         "record_id long, url string, record_type string, refers_to long, payload binary,"
         " payload_bytes long, payload_digest string",
     )
 
 
+def _one_each(archives: DataFrame) -> DataFrame:
+    """Deal archives out one to a task: their rows are small, the files behind them are not."""
+    return archives.repartition(max(1, archives.count()))
+
+
 def _frame(rows: list[tuple], fields: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=fields)
     return frame.astype({"record_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
@@ -258,7 +263,7 @@ def archive_records(records: DataFrame, folder: str) -> DataFrame:
         .groupBy("archive")
         .agg(F.collect_list(F.struct("position", "refers_to")).alias("repeats"))
     )
-    streams = written.select("archive").distinct().join(repeats, "archive", "left")
+    streams = stored(written.select("archive").distinct().join(repeats, "archive", "left"), "archive-streams")
     return stored(normalise_archives(streams, f"{folder}/records"), "archives")
 
 
