@@ -2,9 +2,9 @@
 
 Candidates are grouped by length into blocks.  For a query and a block, the score
 to beat divided by both lengths is the cosine that a candidate has to reach there.
-If no cosine is high enough the block is skipped; where the needed cosine is low,
-candidates are dropped by length alone; where it is high, by a bound from the
-coordinates that carry most of the query.  Every survivor's product is computed.
+Queries that would need a cosine above 1 skip the block.  Where the needed cosine is
+low, candidates are dropped by length alone; where it is high, also by a bound from
+the coordinates that carry most of the queries.  Every survivor's product is computed.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from logweave.llm.common import corpus_session, stored
 from logweave.session import table_path
 
-BLOCK_ROWS = 4096
-QUERY_ROWS = 512
+BLOCK_ROWS = 16_384
+QUERY_ROWS = 256
 TOP = 20
 SCALE = 64
 EVERY = 20
@@ -48,31 +48,28 @@ def _blocks(vectors: DataFrame, group: str) -> DataFrame:
     return vectors.groupBy(group).applyInPandas(pack, f"{group} long, n long, ids binary, data binary")
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to the smaller id."""
-    if len(scores) > 4 * k:
-        kept = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        return kept[np.lexsort((ids[kept], -scores[kept]))[:k]]
-    return np.lexsort((ids, -scores))[:k]
-
-
-def survivors(query: np.ndarray, block: np.ndarray, lengths: np.ndarray, least: float) -> np.ndarray:
-    """Positions in the block that can still reach a product of ``least`` with the query."""
-    size = float(np.sqrt(query @ query))
-    longest = float(lengths.max(initial=0.0))
-    if least <= 0 or not size or not longest:
-        return np.arange(len(block)) if least <= 0 else np.empty(0, dtype=np.int64)
-    slack = least - 1e-6 * max(1.0, abs(least))
-    cosine = slack / (size * longest)
-    if cosine > 1:
-        return np.empty(0, dtype=np.int64)
-    if cosine < COORDINATE_COSINE or len(query) <= HEAD:
-        return np.flatnonzero(lengths * size >= slack)
-    head = np.argpartition(-np.abs(query), HEAD)[:HEAD]
-    part = block[:, head]
-    rest = np.sqrt(np.maximum(lengths**2 - (part * part).sum(axis=1), 0))
-    rest_query = np.sqrt(max(size**2 - float(query[head] @ query[head]), 0.0))
-    return np.flatnonzero(part @ query[head] + rest * rest_query >= slack)
+def close_products(
+    block: np.ndarray, lengths: np.ndarray, queries: np.ndarray, least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Products of block rows and queries that can matter: positions of the rows and of
+    the queries, and their matrix.  Every left-out product is below its query's ``least``.
+    """
+    sizes = np.sqrt((queries * queries).sum(axis=1))
+    bound = np.where(least > 0, least - 1e-6 * np.abs(least), -np.inf)
+    # The length a row needs to reach the bound, and the cosine this asks of the longest.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        needed = np.where(bound > 0, bound / sizes, 0.0)
+        cosine = needed / lengths.max()
+    asked = np.flatnonzero((bound <= 0) | (cosine <= 1))
+    rows = np.flatnonzero(lengths >= needed[asked].min(initial=np.inf))
+    if len(rows) and len(asked) and cosine[asked].min() >= COORDINATE_COSINE and block.shape[1] > HEAD:
+        wanted = queries[asked]
+        head = np.argsort(-(wanted * wanted).sum(axis=0))[:HEAD]
+        part, own = block[np.ix_(rows, head)], wanted[:, head]
+        rest = np.sqrt(np.maximum(lengths[rows] ** 2 - (part * part).sum(axis=1), 0))
+        rest_own = np.sqrt(np.maximum(sizes[asked] ** 2 - (own * own).sum(axis=1), 0))
+        rows = rows[(part @ own.T + np.outer(rest, rest_own) >= bound[asked]).any(axis=1)]
+    return rows, asked, block[rows] @ queries[asked].T
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
@@ -105,38 +102,46 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
     queries = _blocks(usable.where(is_query).select("vec_id", "vector", part.alias("query_part")), "query_part")
     queries = queries.withColumnsRenamed({"n": "query_n", "ids": "query_ids", "data": "query_data"})
 
-    def products(row, least) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per query of the row: its id and the ids and scores of the block's best rows."""
+    def products(row, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores (rows by queries) with -inf for a query's own row, row ids, query positions."""
         block = _matrix(row.data, row.n).astype("float64")
         ids = np.frombuffer(row.ids, dtype="<i8")
         lengths = np.sqrt((block * block).sum(axis=1))
-        wanted = _matrix(row.query_data, row.query_n).astype("float64")
-        for query_id, query, floor in zip(np.frombuffer(row.query_ids, dtype="<i8"), wanted, least, strict=True):
-            kept = survivors(query, block, lengths, floor)
-            scores = block[kept] @ query
-            fits = (scores >= floor) & (ids[kept] != query_id)
-            kept, scores = kept[fits], scores[fits]
-            best = _best(scores, ids[kept], k)
-            yield int(query_id), ids[kept][best], scores[best].astype("int64")
+        rows, asked, scores = close_products(
+            block, lengths, _matrix(row.query_data, row.query_n).astype("float64"), least
+        )
+        scores[ids[rows][:, None] == np.frombuffer(row.query_ids, dtype="<i8")[asked]] = -np.inf
+        return scores, ids[rows], asked
+
+    def reached(scores: np.ndarray) -> np.ndarray:
+        """Per query the k-th best score, -inf where there are fewer."""
+        if len(scores) < k:
+            return np.full(scores.shape[1], -np.inf)
+        return np.partition(scores, len(scores) - k, axis=0)[len(scores) - k]
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # k rows of one block reach the k-th score there, so the answer reaches it too.
         for batch in batches:
             batch["least"] = [
-                [float(s[-1]) if len(s) == k else -np.inf for _, _, s in products(row, [-np.inf] * row.query_n)]
-                for row in batch.itertuples(index=False)
+                reached(products(row, np.full(row.query_n, -np.inf))[0]) for row in batch.itertuples(index=False)
             ]
             yield batch[["query_part", "query_n", "query_ids", "query_data", "least"]]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                for query_id, ids, scores in products(row, row.least):
-                    if len(ids):
-                        yield pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores})
+                least = np.asarray(row.least, dtype="float64")
+                scores, ids, asked = products(row, least)
+                floor = np.maximum(least[asked], reached(scores))
+                at, query = np.nonzero((scores >= floor) & (scores > -np.inf))
+                query_ids = np.frombuffer(row.query_ids, dtype="<i8")[asked]
+                yield pd.DataFrame({
+                    "query_id": query_ids[query], "vec_id": ids[at], "score": scores[at, query].astype("int64"),
+                })
 
     held = "query_part long, query_n long, query_ids binary, query_data binary, least array<double>"
-    longest = F.lit(first[-1]).cast("long")
+    # Every part of the queries is probed on one of the blocks with the longest vectors.
+    longest = first[-1] + F.col("query_part") % parts[-1]
     ready = queries.withColumn("block", longest).join(blocks, "block").mapInPandas(probe, held)
     pairs = (
         stored(ready, "query-blocks")
