@@ -77,17 +77,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(doc_id, spans) for every row of ``docs(doc_id, text, ...)``.
 
     Spans are sorted by start and then by the order of the rules.  Null and empty
-    texts have none.  doc_id must be unique.
+    texts have none.  Repeated rows are searched and returned each.
     """
     corpus_session(docs.sparkSession)
     ranks = {rule.kind: i for i, rule in enumerate(rules)}
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     indexed = [r for r in rules if trigram_query(r.pattern) != ANY]
     plain = [r for r in rules if r not in indexed]
     none = F.array().cast(SPAN)
 
     everywhere = F.concat(none, *(spans(F.col("text"), r, ranks[r.kind]) for r in plain))
-    found = docs.select("doc_id", F.coalesce(everywhere, none).alias("spans"))
+    found = docs.select("doc_id", "content", F.coalesce(everywhere, none).alias("spans"))
     if indexed:
         trigrams = sorted({t for r in indexed for needed in trigram_query(r.pattern) for t in needed})
         matching = stored(candidates(trigram_index(docs, trigrams), indexed), "secret-candidates")
@@ -96,10 +96,13 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             for r in indexed
         ))
         more = stored(
-            docs.join(matching, "doc_id").select("doc_id", verified.alias("more")).where(F.size("more") > 0),
+            docs.join(matching, "doc_id")
+            .select("doc_id", "content", verified.alias("more"))
+            .where(F.size("more") > 0)
+            .dropDuplicates(["doc_id", "content"]),
             "secret-spans",
         )
-        found = found.join(more, "doc_id", "left").select(
+        found = found.join(more, ["doc_id", "content"], "left").select(
             "doc_id", F.concat("spans", F.coalesce("more", none)).alias("spans")
         )
     return found.select("doc_id", F.array_sort("spans").alias("spans"))

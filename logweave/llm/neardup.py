@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links, the document itself included) and kept (true for that document).  Null
-    and wordless texts link with nothing.  Other columns are ignored.
+    and wordless texts link with nothing.  Rows that repeat a doc_id are one document.
+Other columns are ignored.
     """
     corpus_session(docs.sparkSession)
     texts = docs.select("doc_id", "text")

@@ -188,12 +188,13 @@ def document_pieces(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = S
         end = np.asarray([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
                 ids = memoryview(tokenizer.ids(text or "") + end)
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
 

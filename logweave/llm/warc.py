@@ -115,7 +115,8 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         out, size, position, path, squeeze = None, 0, 0, "", None
         for batch in batches:
             rows = []
-            for record_id, url, payload in zip(batch["record_id"], batch["url"], batch["payload"], strict=True):
+            numbers = batch["record_id"].astype("Int64")
+            for record_id, url, payload in zip(numbers, batch["url"], batch["payload"], strict=True):
                 if out is None:
                     path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                     out, size, position, squeeze = _open(path, write=True), 0, 0, zlib.compressobj(LEVEL, wbits=GZIP)
@@ -134,7 +135,9 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                     out.write(squeeze.flush())
                     out.close()
                     out = None
-            yield pd.DataFrame(rows, columns=["archive", "position", "record_id", "digest"])
+            yield pd.DataFrame(rows, columns=["archive", "position", "record_id", "digest"]).astype(
+                {"record_id": "Int64"}
+            )
         if out is not None:
             out.write(squeeze.flush())
             out.close()
