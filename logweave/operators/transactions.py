@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
 
-# Typed value schema.  A quoted, fractional or out-of-range amount cannot become
-# a BIGINT and reads as null; the time stays text until validated.
-VALUE_SCHEMA = "name STRING, amount BIGINT, time STRING"
+# A payload is read as the only element of an array, so that text after the object,
+# or a second object, shows.  Fields stay variants until their JSON type is checked.
+VALUE_SCHEMA = "ARRAY<STRUCT<name: VARIANT, amount: VARIANT, time: VARIANT>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # ISO-8601 date-time with seconds, an optional fraction of up to 9 digits and
 # either Z or a +HH:MM / -HH:MM offset.
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Reject reasons, in the order they are tested.
 REASONS = ("null_key", "null_value", "bad_json", "bad_amount", "bad_time")
 
+LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 TRANSACTION_COLUMNS = ["key", "name", "amount", "time", "topic", "partition", "offset", "timestamp"]
 
 
@@ -33,58 +35,76 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), F.try_to_timestamp(text))
 
 
+def _closes_early(text: Column) -> Column:
+    """Whether a payload ends the array put around it: the same text inside an object
+    is malformed then."""
+    inside = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit("}")),
+        "value STRUCT<name: VARIANT>, malformed STRING",
+        STRICT_JSON | {"columnNameOfCorruptRecord": "malformed"},
+    )
+    return F.when(F.contains(text, F.lit("]")), inside["malformed"].isNotNull()).otherwise(F.lit(False))
+
+
 def classify_transactions(logs: DataFrame) -> DataFrame:
     """Every log row with its decoded fields and ``reason`` (null when accepted).
 
     Each payload is parsed once.  The parse sits in a one-row ``inline``, a plan
     node filters cannot be pushed below, so filtering on the outcome does not
-    re-run the parser.  Only payloads with a null amount or time (a few) are
-    read again, to tell malformed JSON, an absent or null amount (meaning 0) and
-    an amount that is not a 64-bit integer apart.  A narrow projection: it runs
+    re-run the parser.  Only payloads with a ``]`` are parsed a second time, because
+    that could close the array around them early.  A narrow projection: it runs
     where the rows are read, before any shuffle.
     """
     text = F.col("value").cast("string")
     parsed = logs.select(
-        "key",
-        "value",
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
+        *LOG_COLUMNS,
         F.inline(
             F.array(
                 F.struct(
-                    F.is_valid_utf8(text).alias("_utf8"),
-                    F.from_json(text, VALUE_SCHEMA).alias("_typed"),
+                    (F.is_valid_utf8(text) & ~_closes_early(text)).alias("_whole"),
+                    F.from_json(F.concat(F.lit("["), text, F.lit("]")), VALUE_SCHEMA, STRICT_JSON).alias("_objects"),
+                )
+            )
+        ),
+    )
+    single = F.col("_whole") & (F.size("_objects") == 1)
+    typed = parsed.select(
+        *LOG_COLUMNS,
+        F.inline(F.array(F.struct(F.when(single, F.get("_objects", F.lit(0))).alias("_object")))),
+    )
+    kinds = {name: F.schema_of_variant(F.col(f"_object.{name}")) for name in ("name", "amount", "time")}
+    fields = {
+        "name": F.when(kinds["name"] == "STRING", F.try_variant_get("_object.name", "$", "string")),
+        "amount": F.when(kinds["amount"] == "BIGINT", F.try_variant_get("_object.amount", "$", "bigint")),
+        "time": F.when(kinds["time"] == "STRING", parse_time(F.try_variant_get("_object.time", "$", "string"))),
+    }
+    # Types and fields feed the filter and the output; an inline of their own keeps
+    # them to one evaluation per row.
+    checked = typed.select(
+        *LOG_COLUMNS,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_object").isNotNull().alias("_json"),
+                    F.coalesce(kinds["name"].isin("STRING", "VOID"), F.lit(True)).alias("_name"),
+                    F.coalesce(kinds["amount"].isin("BIGINT", "VOID"), F.lit(True)).alias("_amount"),
+                    *(column.alias(name) for name, column in fields.items()),
                 )
             )
         ),
     )
-    # The parsed time feeds the filter and the output; computing it in its own
-    # one-row inline keeps it to one regex match and one cast per row.
-    parsed = parsed.select("*", F.inline(F.array(F.struct(parse_time(F.col("_typed.time")).alias("_time")))))
-    time = F.col("_time")
-    amount = F.col("_typed.amount")
-    suspicious = F.col("_typed").isNull() | amount.isNull() | time.isNull()
-    raw = F.col("value").cast("string")
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
         .when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.col("_utf8"), F.lit("bad_json"))
-        .when(suspicious & F.json_object_keys(raw).isNull(), F.lit("bad_json"))
-        .when(amount.isNull() & F.get_json_object(raw, "$.amount").isNotNull(), F.lit("bad_amount"))
-        .when(time.isNull(), F.lit("bad_time"))
+        .when(~F.col("_json") | ~F.col("_name"), F.lit("bad_json"))
+        .when(~F.col("_amount"), F.lit("bad_amount"))
+        .when(F.col("time").isNull(), F.lit("bad_time"))
     )
-    return parsed.select(
-        "key",
-        "value",
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("_typed.name").alias("name"),
-        F.coalesce(F.col("_typed.amount"), F.lit(0).cast("bigint")).alias("amount"),
-        time.alias("time"),
+    return checked.select(
+        *LOG_COLUMNS,
+        "name",
+        F.coalesce("amount", F.lit(0).cast("bigint")).alias("amount"),
+        "time",
         reason.alias("reason"),
     )
 
