@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from logweave.functions.codecs import hash_partition
 from logweave.functions.text import decode_utf8, upper_text
+from logweave.operators.transactions import STRICT_JSON, is_json_object
 from logweave.sources.logs import ENVELOPE_COLUMNS, IDENTITY
 
 
@@ -100,8 +101,8 @@ def decode_json_records(records: DataFrame, schema: T.StructType, value: str = "
         F.inline(
             F.array(
                 F.struct(
-                    F.is_valid_utf8(text).alias("__utf8"),
-                    F.from_json(text, with_marker, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": marker}).alias(
+                    is_json_object(text).alias("__object"),
+                    F.from_json(text, with_marker, STRICT_JSON | {"columnNameOfCorruptRecord": marker}).alias(
                         "__parsed"
                     ),
                 )
@@ -109,7 +110,7 @@ def decode_json_records(records: DataFrame, schema: T.StructType, value: str = "
         ),
     )
     bad = F.col(value).isNotNull() & (
-        ~F.col("__utf8") | F.col("__parsed").isNull() | F.col(f"__parsed.{marker}").isNotNull()
+        ~F.col("__object") | F.col("__parsed").isNull() | F.col(f"__parsed.{marker}").isNotNull()
     )
     fields = [F.col(f"__parsed.{f.name}").alias(f.name) for f in schema.fields]
     record = F.when(F.col(value).isNotNull(), F.struct(*fields))

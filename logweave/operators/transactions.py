@@ -46,6 +46,13 @@ def _closes_early(text: Column) -> Column:
     return F.when(F.contains(text, F.lit("]")), inside["malformed"].isNotNull()).otherwise(F.lit(False))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object."""
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRUCT<name: VARIANT>>", STRICT_JSON)
+    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
+    return F.coalesce(F.is_valid_utf8(text) & one & ~_closes_early(text), F.lit(False))
+
+
 def classify_transactions(logs: DataFrame) -> DataFrame:
     """Every log row with its decoded fields and ``reason`` (null when accepted).
 

@@ -17,16 +17,14 @@ from logweave.operators.appends import keyed_append
 from logweave.operators.records import dedupe_records
 from logweave.operators.running import position_bucket
 from logweave.plans.common import DEFAULT_CUTOFF, instant, log
-from logweave.sources.logs import spread_if_under_split
 from logweave.sinks.files import VersionedTable, write_log, write_table
 
 LEDGER = "ledger_records"
 
 
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger dump; JSON decoding is the costly step, so an under-split
-    scan is spread over all cores first."""
-    return spread_if_under_split(log(spark, folder, LEDGER))
+    """The ledger dump."""
+    return log(spark, folder, LEDGER)
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:

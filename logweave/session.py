@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # Runtime settings applied by every job.  Times are compared and formatted in UTC,
@@ -18,10 +20,14 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Fixed once a streaming query ran; the session keeps its own value then.
+STATE_STORE = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 
 _SHIPPED: set[int] = set()
 
@@ -50,21 +56,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     and ship the package to the executors."""
     ship_package(spark)
     for key, value in RUNTIME_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Some settings (the state store provider) are fixed once a query ran;
-            # the session keeps its own value then.
-            pass
+        spark.conf.set(key, value)
+    try:
+        spark.conf.set(*STATE_STORE)
+    except PySparkException:
+        pass
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.  Only
-    when it is unset (a laptop or a unit test) does the job pick a fresh local
-    folder and register it, so lineage cutting and streaming state still work.
+    On a cluster this setting must point at storage every executor can reach.  Only
+    in local mode may it be unset: the job then picks a fresh local folder and
+    registers it, so lineage cutting and streaming state still work.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -72,6 +77,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="logweave-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

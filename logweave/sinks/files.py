@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,20 @@ def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str =
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table, or an empty one of ``schema`` if nothing was written there yet.
+
+    Any other failure to read is raised: taking it for an empty table would start
+    counts and positions again from nothing.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A table that is changed only by whole, recorded merges.
 
@@ -65,10 +80,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _manifest(self) -> list:
-        try:
-            return self.spark.read.schema(self.MANIFEST).parquet(f"{self.path}/_manifest").collect()
-        except Exception:
-            return []
+        return read_if_written(self.spark, f"{self.path}/_manifest", self.MANIFEST).collect()
 
     def version(self) -> int:
         rows = self._manifest()

@@ -72,18 +72,6 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def spread_if_under_split(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over all cores when the scan yields fewer tasks
-    than the cluster has cores, e.g. a dump written as one large Parquet row
-    group, before CPU-heavy per-row work such as JSON parsing.  A dump split
-    into many row groups (any large one) is returned unchanged, so no shuffle
-    is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def subscribe_topics(logs: DataFrame, topics: Iterable[str]) -> DataFrame:
     """Rows of the listed topics only (exact, case-sensitive names).  The filter
     reaches the Parquet scan as a pushed ``In`` predicate."""

@@ -22,6 +22,7 @@ from logweave.operators.running import position_bucket, running_totals
 from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
 from logweave.plans.common import log
 from logweave.session import prepare, scratch_path
+from logweave.sinks.files import read_if_written
 from logweave.sources.logs import IDENTITY
 from logweave.streaming import state as st
 from logweave.streaming.runner import (
@@ -233,11 +234,8 @@ def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int]
     """
 
     def carried(spark, path: str, keys: list[str], schema: str, batch_id: int) -> DataFrame:
-        try:
-            earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-            return latest_per_key(earlier, keys)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        earlier = read_if_written(spark, path, f"{schema}, batch_id bigint").where(F.col("batch_id") < batch_id)
+        return latest_per_key(earlier, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -291,11 +289,8 @@ def append_continuing_offsets(placed: DataFrame, sink: str, batch_id: int) -> No
     batches wrote (kept per partition in ``sink/ends``).  Replaying the batch
     recomputes the same shift and overwrites the same folder."""
     spark = placed.sparkSession
-    try:
-        earlier = spark.read.parquet(f"{sink}/ends").where(F.col("batch_id") < batch_id)
-        ends = latest_per_key(earlier, ["partition"])
-    except Exception:
-        ends = spark.createDataFrame([], "partition int, next_offset bigint")
+    earlier = read_if_written(spark, f"{sink}/ends", "partition int, next_offset bigint, batch_id bigint")
+    ends = latest_per_key(earlier.where(F.col("batch_id") < batch_id), ["partition"])
     # One row per target partition: bounded by the partition count.
     shifted = placed.join(F.broadcast(ends), "partition", "left").withColumn(
         "offset", F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")

@@ -55,18 +55,16 @@ def test_generic_json_codec_round_trip(spark):
     assert json.loads(bytes(encoded.value)) == {"name": "x", "item_qty": 3}
 
 
-def test_spread_only_under_split_inputs(spark, workdir):
-    from logweave.sources.logs import read_log, spread_if_under_split
-    from conftest import envelope_rows
+def test_only_a_missing_table_reads_as_empty(spark, workdir):
+    import os
+
+    import pytest
+
+    from logweave.sinks.files import read_if_written
 
-    cores = spark.sparkContext.defaultParallelism
-    rows = [(None, f"v{i}", "t", 0, i) for i in range(200)]
-    envelope_rows(spark, rows).coalesce(1).write.parquet(f"{workdir}/one")
-    one = read_log(spark, f"{workdir}/one")
-    assert one.rdd.getNumPartitions() < cores
-    spread = spread_if_under_split(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(spread.collect()) == sorted(one.collect())
-    envelope_rows(spark, rows).repartition(cores * 2).write.parquet(f"{workdir}/many")
-    many = read_log(spark, f"{workdir}/many").repartition(cores * 2)
-    assert spread_if_under_split(many) is many
+    assert read_if_written(spark, f"{workdir}/none", "total bigint").count() == 0
+    os.mkdir(f"{workdir}/broken")
+    with open(f"{workdir}/broken/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet|footer|file"):
+        read_if_written(spark, f"{workdir}/broken", "total bigint").count()
