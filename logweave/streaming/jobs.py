@@ -149,10 +149,13 @@ def _aggregate_operator(spark: SparkSession, checkpoint: str) -> int:
 def running_balance_rows(ledger_stream: DataFrame) -> DataFrame:
     """One row per accepted transaction with the account's running totals."""
     accepted = transactions.classify_transactions(ledger_stream).where(F.col("reason").isNull())
-    rows = accepted.select(decode_utf8("key").alias("key"), "amount", "time", *IDENTITY)
-    return rows.groupBy("key").applyInPandasWithState(
+    rows = accepted.select(
+        decode_utf8("key").alias("key"), "amount", F.unix_micros("time").alias("time_us"), *IDENTITY
+    )
+    running = rows.groupBy("key").applyInPandasWithState(
         st.running_balance_rows, st.RUNNING_OUTPUT, st.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    return running.withColumn("time_us", F.timestamp_micros("time_us")).withColumnRenamed("time_us", "time")
 
 
 def running_balances_streaming(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,20 +98,14 @@ def choice_steps(key, chunks, state):
 # (topic, partition), kept as JSON, to drop redelivered records.
 BALANCE_STATE = "count LONG, balance LONG, time_us LONG, seen STRING"
 RUNNING_OUTPUT = (
-    "key STRING, topic STRING, partition INT, offset LONG, count LONG, balance LONG, time TIMESTAMP"
+    "key STRING, topic STRING, partition INT, offset LONG, count LONG, balance LONG, time_us LONG"
 )
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(ts)
-    if getattr(values.dt, "tz", None) is not None:
-        values = values.dt.tz_convert("UTC").dt.tz_localize(None)
-    return values.astype("datetime64[us]").astype("int64").to_numpy()
-
-
 def running_balance_rows(key, chunks, state):
     """One output row per new transaction of one account, in (offset,
-    partition) order, with count, balance and latest time after it.  Records at
+    partition) order, with count, balance and latest time after it.  Times are
+    microseconds, which hold every date that Spark does.  Records at
     or below the last processed offset of their partition are redeliveries and
     are skipped (batches arrive in offset order per partition)."""
     rows = _gather(chunks)
@@ -126,11 +120,15 @@ def running_balance_rows(key, chunks, state):
     )
     rows = rows[rows["offset"].to_numpy() > last_seen].sort_values(["offset", "partition"], kind="stable")
     if not len(rows):
-        yield pd.DataFrame(columns=["key", "topic", "partition", "offset", "count", "balance", "time"])
+        yield pd.DataFrame(columns=["key", "topic", "partition", "offset", "count", "balance", "time_us"])
         return
     counts = count + np.arange(1, len(rows) + 1, dtype="int64")
-    balances = balance + np.cumsum(rows["amount"].to_numpy(dtype="int64"))
-    times = np.maximum.accumulate(_micros(rows["time"]))
+    amounts = rows["amount"].to_numpy(dtype="int64")
+    balances = balance + np.cumsum(amounts)
+    # A sum that left the 64-bit range is off by 2**64 from the same sum in floats.
+    if (np.abs(balance + np.cumsum(amounts.astype("float64")) - balances) > 2.0**62).any():
+        raise ArithmeticError(f"the balance of {key[0]} leaves the 64-bit range")
+    times = np.maximum.accumulate(rows["time_us"].to_numpy(dtype="int64"))
     if time_us is not None:
         times = np.maximum(times, time_us)
     shown = np.maximum(times, 0)
@@ -145,7 +143,7 @@ def running_balance_rows(key, chunks, state):
             "offset": rows["offset"].values.astype("int64"),
             "count": counts,
             "balance": balances,
-            "time": pd.to_datetime(shown, unit="us"),
+            "time_us": shown,
         }
     )
 

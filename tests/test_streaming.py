@@ -143,3 +143,31 @@ def test_keyed_balance_log_keeps_order_across_batches(spark, sf001, workdir):
     published = spark.read.parquet(f"{workdir}/out/published").drop("batch_id")
     expected = ledger_jobs.keyed_balance_updates(spark, sf001)
     assert sorted(published.collect()) == sorted(expected.collect())
+
+
+def _running(amounts, time_us=0, state=None):
+    import pandas as pd
+
+    from logweave.streaming.state import running_balance_rows
+
+    class State:
+        exists, get = state is not None, state
+
+        def update(self, value):
+            self.get = value
+
+    rows = pd.DataFrame({
+        "key": "a", "amount": amounts, "time_us": time_us, "topic": "t", "partition": 0, "offset": range(len(amounts)),
+    })
+    return next(running_balance_rows(("a",), iter([rows]), State()))
+
+
+def test_running_balances_hold_far_dates_and_refuse_overflow():
+    import pytest
+
+    year_9999 = 253_370_764_800_000_000
+    rows = _running([5, -7], year_9999)
+    assert rows["balance"].tolist() == [5, -2] and set(rows["time_us"]) == {year_9999}
+    assert _running([2**62, 2**62 - 1])["balance"].iloc[-1] == 2**63 - 1
+    with pytest.raises(ArithmeticError):
+        _running([2**62, 2**62])
