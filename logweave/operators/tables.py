@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from logweave.functions.text import decode_utf8
 from logweave.operators.running import position_bucket, previous_value, running_totals
@@ -36,14 +37,14 @@ def latest_records(changes: DataFrame, keys=("key",), columns=tuple(ENVELOPE_COL
     return latest.select("r.*")
 
 
-def latest_value_table(changes: DataFrame) -> DataFrame:
+def latest_value_table(changes: DataFrame, key_bytes: bool = False) -> DataFrame:
     """Live keys of a change log with their current value and its position.
     A key whose latest record is a tombstone has no row; an empty value is a
-    value, not a delete."""
+    value, not a delete.  With ``key_bytes`` keys stay as sent, which tells keys
+    apart that are not valid UTF-8."""
     latest = latest_records(changes, columns=("value", "partition", "offset")).where(F.col("value").isNotNull())
-    return latest.select(
-        decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "partition", "offset"
-    )
+    key = F.col("key") if key_bytes else decode_utf8("key").alias("key")
+    return latest.select(key, decode_utf8("value").alias("value"), "partition", "offset")
 
 
 def compact_log(changes: DataFrame) -> DataFrame:
@@ -121,10 +122,12 @@ def merge_latest_values(stored: DataFrame, batch_changes: DataFrame) -> DataFram
     Per key the batch's latest record applies only when its offset is greater
     than the stored row's, or the key is not stored: a tombstone deletes, other
     values set value, partition and offset.  Applying the same batch twice
-    changes nothing.
+    changes nothing.  Keys are joined in the form the table stores, text or bytes;
+    only bytes keep keys apart that are not valid UTF-8.
     """
+    key = F.col("key") if isinstance(stored.schema["key"].dataType, BinaryType) else decode_utf8("key").alias("key")
     batch = latest_records(batch_changes, columns=("value", "partition", "offset")).select(
-        decode_utf8("key").alias("key"),
+        key,
         decode_utf8("value").alias("b_value"),
         F.col("value").isNull().alias("b_delete"),
         F.col("partition").alias("b_partition"),

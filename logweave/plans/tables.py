@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.codecs import count_to_bytes
+from logweave.functions.text import decode_utf8
 from logweave.operators import tables
 from logweave.operators.appends import keyed_append
 from logweave.operators.running import position_bucket
@@ -50,9 +51,9 @@ def merge_keyed_changes(spark: SparkSession, folder: str, cutoff: datetime = DEF
     """The table stored at ``cutoff`` after applying the changes that arrived
     at or after it."""
     log_rows = changes(spark, folder)
-    stored = tables.latest_value_table(log_rows.where(F.col("timestamp") < instant(cutoff)))
+    stored = tables.latest_value_table(log_rows.where(F.col("timestamp") < instant(cutoff)), key_bytes=True)
     batch = log_rows.where(F.col("timestamp") >= instant(cutoff))
-    return tables.merge_latest_values(stored, batch)
+    return tables.merge_latest_values(stored, batch).withColumn("key", decode_utf8("key"))
 
 
 def merge_changes_into(table: VersionedTable, batch_changes: DataFrame, batch_id: str) -> bool:

@@ -373,7 +373,8 @@ def custom_fold_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Example user fold over the ledger in log order: per account the count,
     the balance and the highest running balance it ever reached."""
     ledger = log(spark, folder, "ledger_records")
-    txns = transactions.decode_transactions(ledger)
+    # Only what the fold reads goes to Python.
+    txns = transactions.decode_transactions(ledger).select("key", "amount", "offset", "partition")
     return fold_by_key(txns, "key", ["offset", "partition"], PEAK_SEED, peak_step, PEAK_STATE, combine=peak_combine)
 
 

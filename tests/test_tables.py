@@ -69,3 +69,18 @@ def test_publish_changelog_rebuilds_counts(spark, sf001):
     counts = {r.value: r["count"] for r in table_jobs.table_group_counts(spark, sf001).collect()}
     assert rebuilt == {k: v for k, v in counts.items() if k in rebuilt}
     assert set(rebuilt) <= set(counts)
+
+
+def test_keys_with_different_invalid_bytes_stay_apart_in_merges(spark):
+    from conftest import envelope_rows
+
+    from logweave.operators import tables
+
+    # Made-up keys that are not valid UTF-8 and decode to the same text.
+    first = envelope_rows(spark, [(b"k\xff", "A", "t", 0, 1), (b"k\xfe", "B", "t", 0, 2)])
+    later = envelope_rows(spark, [(b"k\xff", "C", "t", 0, 3), (b"k\xfe", None, "t", 0, 4)])
+    stored = tables.latest_value_table(first, key_bytes=True)
+    merged = tables.merge_latest_values(stored, later)
+    assert [(bytes(r.key), r.value, r.offset) for r in merged.collect()] == [(b"k\xff", "C", 3)]
+    whole = tables.latest_value_table(first.union(later), key_bytes=True)
+    assert sorted(merged.collect()) == sorted(whole.collect())
