@@ -1,10 +1,14 @@
 """Tell clean documents from junk by how well a language model predicts them.
 
-The model is an interpolated modified Kneser-Ney model over runs of four characters
-(UTF-8 bytes in 64 classes), counted on all trusted documents.  Counts, contexts and
-lower orders are joined in Spark; the result has at most 64**4 entries however large
-the corpus is.  A document is kept when its perplexity is not above what a given
-share of the trusted documents in its language reach.
+The model is an interpolated modified Kneser-Ney model on two levels.  Its longest
+runs are whole words, counted in all trusted documents; what their discounts free is
+dealt out by the spelling: runs of up to four characters inside a word.  Word counts
+grow with the corpus, so they stay a distributed table that is joined with the words of
+the documents.  Only the spelling (at most 64**4 runs) and the most frequent words (at
+most ``COMMON_WORDS``) are sent to every task.
+
+A document is kept when its perplexity is not above what a given share of the trusted
+documents in its language reach.
 """
 
 from __future__ import annotations
@@ -16,14 +20,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logweave.llm.common import corpus_session, stored
+from logweave.llm.shingles import BREAKS, CASED_LETTERS, hash_words, text_bytes, word_bounds
 from logweave.session import table_path
 
 ORDER = 4
 BITS = 6
-FLUSH = 1 << 23
+# Bytes whose counts, and words whose documents, a task gathers before it passes them on.
+FLUSH_BYTES = 1 << 23
+FLUSH_WORDS = 1 << 20
+# A word is common if it makes up at least this part of the trusted text.
+COMMON_WORDS = 10_000
 LANGUAGES = 10_000
 QUANTILE = 0.98
 MARGIN = 1.2
@@ -32,14 +40,6 @@ MARGIN = 1.2
 USUAL_BYTES = 60
 
 
-class Model(NamedTuple):
-    """``bits[run]`` is -log2 P(last class | the classes before it); ``usual`` is its
-    mean over the training text."""
-
-    bits: np.ndarray
-    usual: float
-
-
 def _classes() -> np.ndarray:
     """The class of each byte: letters, capitals, digits, common marks, UTF-8 parts."""
     table = np.zeros(256, dtype=np.uint32)
@@ -53,52 +53,66 @@ def _classes() -> np.ndarray:
 
 
 CLASSES = _classes()
-PAD = b"\n" * (ORDER - 1)
+OUTSIDE = CLASSES[ord("\n")]
 
 
-def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of the runs ending at each byte of the joined texts, and the texts' bounds."""
-    raw = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-    data = CLASSES[np.frombuffer(PAD + PAD.join(raw) + b"\n", dtype=np.uint8)]
-    code = data.copy()
+def _runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The run ending at each byte; it does not reach past white space or its text."""
+    classes, place = CLASSES[data], np.arange(len(data), dtype=np.int32)
+    edge = BREAKS[data]
+    edge[starts[starts > 0] - 1] = True
+    reach = place + 1
+    reach[1:] = place[1:] - np.maximum.accumulate(np.where(edge, place, np.int32(-1)))[:-1]
+    runs = classes.copy()
     for back in range(1, ORDER):
-        code[back:] |= data[:-back] << np.uint32(BITS * back)
-    sizes = np.array([len(t) for t in raw], dtype=np.int64)
-    ends = np.cumsum(sizes + len(PAD))
-    return code, ends - sizes, ends
+        earlier = np.full(len(data), OUTSIDE, dtype=np.uint32)
+        earlier[back:] = np.where(reach[back:] > back, classes[:-back], OUTSIDE)
+        runs |= earlier << np.uint32(BITS * back)
+    return runs
+
+
+COUNTED = "word boolean, run long, n long"
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of whole words, by hash, and of character runs, by code."""
+    runs, words, size = [], [], 0
+    spelling = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
 
+    def rows(word: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], names=["word", "run", "n"]
+        )
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, held, size = np.zeros(1 << (BITS * ORDER), dtype=np.int64), [], 0
     for batch in batches:
-        code, starts, ends = _runs(batch.column(0))
-        inside = np.zeros(len(code) + 1, dtype=np.int8)
-        np.add.at(inside, starts, 1)
-        np.add.at(inside, ends, -1)
-        held.append(code[np.cumsum(inside[:-1], dtype=np.int8) > 0])
-        size += len(held[-1])
-        if size > FLUSH:
-            total += np.bincount(np.concatenate(held), minlength=len(total))
-            held, size = [], 0
-    if held:
-        total += np.bincount(np.concatenate(held), minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["run", "n"])
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """Modified Kneser-Ney discounts for counts of one, two, and three or more."""
+        data, starts = text_bytes(batch.column(0))
+        if len(data):
+            runs.append(_runs(data, starts))
+            words.append(hash_words(data, *word_bounds(data, starts), CASED_LETTERS))
+            size += len(data)
+        if size > FLUSH_BYTES:
+            spelling += np.bincount(np.concatenate(runs), minlength=len(spelling))
+            yield rows(True, *np.unique(np.concatenate(words), return_counts=True))
+            runs, words, size = [], [], 0
+    if size:
+        spelling += np.bincount(np.concatenate(runs), minlength=len(spelling))
+        yield rows(True, *np.unique(np.concatenate(words), return_counts=True))
+    seen = np.flatnonzero(spelling)
+    yield rows(False, seen, spelling[seen])
+
+
+def _discount(counts: DataFrame) -> Column:
+    """Modified Kneser-Ney discount of ``n``: one each for counts of one, two, and more."""
     of = dict(counts.where("n <= 4").groupBy("n").count().collect())
     n = [max(of.get(i, 0), 1) for i in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
-    return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.05) for i in (1, 2, 3)]
+    one, two, more = (min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.05) for i in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def fit(texts: DataFrame) -> Model:
-    """Learn the model from all of ``texts(text)``."""
-    counts = {ORDER: stored(
-        texts.mapInArrow(_count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")), "runs"
-    )}
+def _spelling_bits(runs: DataFrame) -> np.ndarray:
+    """-log2 P(last character | the characters before it) of every possible run."""
+    counts = {ORDER: runs}
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("run").bitwiseAND((1 << (BITS * order)) - 1)
         counts[order] = stored(
@@ -106,12 +120,12 @@ def fit(texts: DataFrame) -> Model:
         )
     chance = np.full(1, 1.0 / (1 << BITS), dtype=np.float32)
     for order in range(1, ORDER + 1):
-        one, two, more = _discounts(counts[order])
-        discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        table = counts[order].withColumn("context", F.shiftright("run", BITS)).withColumn("less", discount)
+        table = counts[order].withColumns(
+            {"context": F.shiftright("run", BITS), "less": _discount(counts[order])}
+        )
         contexts = table.groupBy("context").agg(F.sum("n").alias("total"), F.sum("less").alias("freed"))
         joined = table.join(contexts, "context").select(
-            "run", "n", "context", ((F.col("n") - F.col("less")) / F.col("total")).alias("own"),
+            "run", "context", ((F.col("n") - F.col("less")) / F.col("total")).alias("own"),
             (F.col("freed") / F.col("total")).alias("rest"),
         ).toPandas()
         # Below, each context's freed share is dealt out by the next shorter context.
@@ -122,88 +136,163 @@ def fit(texts: DataFrame) -> Model:
         by_context *= rest[:, None]
         chance[joined["run"]] += joined["own"]
     np.log2(chance, out=chance)
-    bits = np.negative(chance, out=chance).astype(np.float16)
-    weights = joined["n"].to_numpy()
-    return Model(bits, float(bits[joined["run"]] @ weights / weights.sum()) if len(weights) else 0.0)
-
-
-def _surprise(texts: pa.Array, model: Model) -> np.ndarray:
-    """Mean bits per byte of each text, drawn to the usual value; NaN for texts without bytes."""
-    code, starts, ends = _runs(texts)
-    bounds = np.stack([starts, ends], axis=1).reshape(-1)
-    sums = np.add.reduceat(model.bits[code].astype(np.float32), bounds, dtype=np.float64)[::2]
-    sizes = ends - starts
-    return np.where(sizes > 0, (sums + USUAL_BYTES * model.usual) / (sizes + USUAL_BYTES), np.nan)
+    return np.negative(chance, out=chance).astype(np.float16)
 
 
-class Levels(NamedTuple):
-    """The highest perplexity to keep: by language, and for all other documents."""
-
-    own: dict[str, float]
-    other: float
-
+class Model(NamedTuple):
+    """``spelling[run]`` is in bits; ``freed`` are the bits that leaving the word counts
+    costs.  ``common`` are hashes of frequent words, sorted, and ``odds`` log2 of how much
+    likelier their counts make them than ``freed`` alone."""
 
-JUDGED = [
-    T.StructField("perplexity", T.DoubleType()),
-    T.StructField("threshold", T.DoubleType()),
-    T.StructField("keep", T.BooleanType()),
-]
+    spelling: np.ndarray
+    freed: float
+    common: np.ndarray
+    odds: np.ndarray
 
 
-def scored(docs: DataFrame, model: Model, columns: list[str], levels: Levels | None = None) -> DataFrame:
-    """The given columns of ``docs(lang, text, ...)`` with perplexity (per character, null
-    for empty texts), threshold and keep."""
-    docs = docs.select(*dict.fromkeys([*columns, "lang", "text"]))
-    held = docs.sparkSession.sparkContext.broadcast((model, levels or Levels({}, np.inf)))
-    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """Learn from all of ``texts(text)``: the model, and (word, odds) of all other words."""
+    counts = stored(
+        texts.mapInArrow(_count, COUNTED).groupBy("word", "run").agg(F.sum("n").alias("n")), "word-and-run-counts"
+    )
+    words = counts.where("word").select(F.col("run").alias("word"), "n").withColumn("less", _discount(counts.where("word")))
+    total, less = words.agg(F.sum("n"), F.sum("less")).first()
+    freed = less / total if total else 1.0
+    odds = words.select("word", "n", F.log2((F.col("n") - F.col("less")) / F.lit(freed * (total or 1))).alias("odds"))
+    is_common = F.col("n") * COMMON_WORDS >= (total or 1)
+    common = odds.where(is_common).orderBy("word").toPandas()
+    model = Model(
+        _spelling_bits(counts.where("NOT word").select("run", "n")),
+        float(-np.log2(freed)),
+        common["word"].to_numpy(dtype=np.int64),
+        common["odds"].to_numpy(dtype=np.float64),
+    )
+    return model, odds.where(~is_common).select("word", "odds")
+
+
+class Words(NamedTuple):
+    """Words that are not common: hash, bits of the spelling, and the text they stand in."""
+
+    word: np.ndarray
+    spelling: np.ndarray
+    text: np.ndarray
+
+
+def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Bits and bytes of each text as if all but the common words were new, and those words."""
+    data, starts = text_bytes(texts)
+    if not len(data):
+        none = np.zeros(len(texts))
+        return none, none.astype(np.int64), Words(*np.empty((3, 0), dtype=np.int64))
+    upto = np.zeros(len(data) + 1)
+    np.cumsum(model.spelling[_runs(data, starts)], dtype=np.float64, out=upto[1:])
+    first, last = word_bounds(data, starts)
+    word, spelling = hash_words(data, first, last, CASED_LETTERS).view(np.int64), upto[last] - upto[first]
+    text = np.searchsorted(starts, first, side="right") - 1
+    bits = np.full(len(word), model.freed)
+    new = np.ones(len(word), dtype=bool)
+    if len(model.common):
+        at = np.minimum(np.searchsorted(model.common, word), len(model.common) - 1)
+        new = model.common[at] != word
+        bits[~new] -= np.logaddexp2(0, model.odds[at[~new]] + spelling[~new])
+    total = np.diff(upto[starts]) + np.bincount(text, weights=bits, minlength=len(texts))
+    return total, np.diff(starts), Words(word[new], spelling[new], text[new])
+
+
+def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
+    """(doc_id, bits, bytes) of ``docs(doc_id, text)``, one row for each id.
+
+    A task lists the documents of each word once for about a million words, so that a
+    very frequent word is a few rows to the join.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, levels = held.value
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            perplexity = np.exp2(_surprise(batch.column(text), model))
-            most = np.array([levels.own.get(x, levels.other) for x in batch.column(lang).to_pylist()], dtype=float)
-            added = [pa.array(perplexity, from_pandas=True), pa.array(most), pa.array(perplexity <= most)]
-            names = [*columns, *(f.name for f in JUDGED)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], *added], names=names)
-
-    fields = [docs.schema[c] for c in columns]
-    return docs.mapInArrow(score, T.StructType([*fields, *JUDGED]))
-
+            bits, size, _ = _measure(batch.column(1), held.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits), pa.array(size)], names=["doc_id", "bits", "bytes"])
+
+    def listed(found: list[Words], ids: list[pa.Array]) -> pa.RecordBatch:
+        before = np.cumsum([0, *map(len, ids)])
+        word, spelling = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        text = np.concatenate([f.text + b for f, b in zip(found, before[:-1], strict=True)])
+        order = np.argsort(word, kind="stable")
+        word = word[order]
+        first = np.flatnonzero(np.diff(word, prepend=word[0] - 1)) if len(word) else np.empty(0, dtype=np.int64)
+        documents = pa.concat_arrays(ids).take(pa.array(text[order]))
+        lists = pa.ListArray.from_arrays(pa.array([*first, len(word)], pa.int32()), documents)
+        spelling = pa.array(spelling[order][first], pa.float32())
+        return pa.RecordBatch.from_arrays([pa.array(word[first]), spelling, lists], names=["word", "spelling", "ids"])
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, ids, size = [], [], 0
+        for batch in batches:
+            found.append(_measure(batch.column(1), held.value)[2])
+            ids.append(batch.column(0))
+            size += len(found[-1].word)
+            if size > FLUSH_WORDS:
+                yield listed(found, ids)
+                found, ids, size = [], [], 0
+        if size:
+            yield listed(found, ids)
+
+    surplus = F.col("odds") + F.col("spelling")
+    # log2(1 + 2**surplus), also where the power is too large for a double.
+    gain = F.greatest(surplus, F.lit(0.0)) + F.log2(1 + F.pow(F.lit(2.0), -F.abs(surplus)))
+    known = docs.mapInArrow(words, f"word long, spelling float, ids array<{kind}>").join(odds, "word")
+    gains = known.select("ids", (-gain).alias("bits")).select(
+        F.explode("ids").alias("doc_id"), "bits", F.lit(0).cast("long").alias("bytes")
+    )
+    every = docs.mapInArrow(totals, f"doc_id {kind}, bits double, bytes long").union(gains)
+    return every.groupBy("doc_id").agg(F.sum("bits").alias("bits"), F.sum("bytes").alias("bytes"))
 
-def learned(docs: DataFrame, trusted_ids: DataFrame) -> tuple[Model, Levels]:
-    """The model and the thresholds from the trusted among ``docs(doc_id, text, lang)``.
 
-    Labels grow with the corpus, so they are joined by shuffle whatever their size.
-    A language gets a threshold of its own if it has at least one in ten thousand
-    trusted documents, which bounds the number of thresholds.
-    """
-    trusted = trusted_ids.select("doc_id").distinct().hint("merge")
-    model = fit(docs.select("doc_id", "text").join(trusted, "doc_id").select("text"))
-    scores = stored(scored(docs, model, ["doc_id", "lang"]).join(trusted, "doc_id"), "trusted-scores")
-    level: Column = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
-    overall, rows = scores.agg(level, F.count("perplexity")).first()
-    own = (
-        scores.where("lang IS NOT NULL")
-        .groupBy("lang")
-        .agg(level.alias("level"), F.count("perplexity").alias("n"))
-        .where(F.col("n") >= max(1, rows // LANGUAGES))
-        .collect()
-    )
-    return model, Levels({r.lang: r.level for r in own}, np.inf if overall is None else overall)
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(doc_id, perplexity) of ``docs(doc_id, text)``: per byte, null for empty texts."""
+    texts = docs.select("doc_id", "text").join(trusted, "doc_id").select("text")
+    sizes = stored(measured(docs, *fit(texts)), "document-bits")
+    bits, size = sizes.join(trusted, "doc_id").agg(F.sum("bits"), F.sum("bytes")).first()
+    usual = USUAL_BYTES * bits / size if size else 0.0
+    mean = (F.col("bits") + usual) / (F.col("bytes") + USUAL_BYTES)
+    return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"))
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``docs(doc_id, text, lang, ...)`` with perplexity, threshold and keep.
 
-    ``trusted_ids(doc_id)`` names the documents to learn from.  Languages with hardly
-    any of them share the threshold of all; without any at all every text is kept.
-    Empty and null texts hold nothing to keep and are rejected.  Columns of the added
-    names are replaced.
+    ``trusted_ids(doc_id)`` names the documents to learn from; they grow with the corpus
+    and are joined by shuffle whatever their size.  A language gets a threshold of its own
+    if it has at least one in ten thousand trusted documents, which bounds the number of
+    thresholds; the others share the threshold of all.  Without any trusted document every
+    text is kept.  Empty and null texts hold nothing to keep and are rejected.  Rows with
+    the same id are judged together, as one text.  Columns of the added names are replaced.
     """
     corpus_session(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "keep")
-    model, levels = learned(docs, trusted_ids)
-    return scored(docs, model, columns or docs.columns, levels)
+    trusted = trusted_ids.select("doc_id").distinct().hint("merge")
+    scores = perplexities(docs, trusted)
+    level = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
+    learned = stored(docs.select("doc_id", "lang").join(trusted, "doc_id").join(scores, "doc_id"), "trusted-scores")
+    overall, rows = learned.agg(level, F.count("perplexity")).first()
+    own = (
+        learned.where("lang IS NOT NULL")
+        .groupBy("lang")
+        .agg(level.alias("threshold"), F.count("perplexity").alias("_n"))
+        .where(F.col("_n") >= max(1, rows // LANGUAGES))
+        .drop("_n")
+    )
+    scores = scores.withColumnRenamed("doc_id", "_id")
+    threshold = F.coalesce("threshold", F.lit(float("inf") if overall is None else overall))
+    return (
+        docs.select(*dict.fromkeys([*(columns or docs.columns), "doc_id", "lang"]))
+        .join(scores, F.col("doc_id").eqNullSafe(F.col("_id")))
+        .join(F.broadcast(own), "lang", "left")
+        .withColumn("threshold", threshold)
+        .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+        .select(*(columns or docs.columns), "perplexity", "threshold", "keep")
+    )
 
 
 def trusted_labels(spark: SparkSession, folder: str) -> DataFrame:

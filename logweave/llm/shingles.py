@@ -34,7 +34,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 POWERS, INVERSES = _powers(BASE, BLOCK), _powers(INVERSE, BLOCK)
 BREAKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+CASED_LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+LETTERS = CASED_LETTERS.copy()
 LETTERS[65:91] = LETTERS[97:123]
 
 
@@ -51,11 +52,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, starts - starts[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words before each text."""
-    data, starts = text_bytes(texts)
-    if not len(data):
-        return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the joined texts begins and ends."""
     inside = ~BREAKS[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -64,7 +62,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[edges] = inside[edges]
     edges = starts[starts > 0] - 1
     ends[edges] = inside[edges]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_words(data: np.ndarray, first: np.ndarray, last: np.ndarray, letters: np.ndarray = LETTERS) -> np.ndarray:
+    """Hashes of the words between the given bounds, from one number per byte value."""
     hashes = np.empty(len(first), dtype=np.uint64)
     i = 0
     while i < len(first):
@@ -72,10 +74,19 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a, b = first[i], last[j - 1]
         powers = POWERS if b - a <= BLOCK else _powers(BASE, b - a)
         sums = np.zeros(b - a + 1, dtype=np.uint64)
-        np.cumsum(LETTERS[data[a:b]] * powers[: b - a], out=sums[1:])
+        np.cumsum(letters[data[a:b]] * powers[: b - a], out=sums[1:])
         hashes[i:j] = (sums[last[i:j] - a] - sums[first[i:j] - a]) * INVERSES[first[i:j] - a]
         i = j
-    return mix(hashes), np.searchsorted(first, starts)
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words before each text."""
+    data, starts = text_bytes(texts)
+    if not len(data):
+        return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+    first, last = word_bounds(data, starts)
+    return hash_words(data, first, last), np.searchsorted(first, starts)
 
 
 def _joined(hashes: np.ndarray, size: int) -> np.ndarray:
