@@ -12,12 +12,21 @@ from logweave.session import prepare, scratch_path
 # Rows per Arrow batch handed to Python: some texts are megabytes long, so a
 # batch of the default 10,000 rows could exceed a worker's memory.
 ARROW_BATCH_ROWS = 256
+# Texts joined with a selection of ids are filtered by a Bloom filter of those ids
+# before they are shuffled.  Spark does so for tables of 10 GB and more by default, and
+# bounds the filter's size itself.
+FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
 
 
 def corpus_session(spark: SparkSession) -> SparkSession:
     """Session settings for operators that send whole texts to Python workers."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
+    for key, value in FILTER_BEFORE_SHUFFLE.items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -29,7 +29,7 @@ ORDER = 4
 BITS = 6
 # Bytes whose counts, and words whose documents, a task gathers before it passes them on.
 FLUSH_BYTES = 1 << 23
-FLUSH_WORDS = 1 << 20
+FLUSH_WORDS = 1 << 22
 # A word is common if it makes up at least this part of the trusted text.
 COMMON_WORDS = 10_000
 LANGUAGES = 10_000
@@ -202,7 +202,7 @@ def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, Wor
 def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
     """(doc_id, bits, bytes) of ``docs(doc_id, text)``, one row for each id.
 
-    A task lists the documents of each word once for about a million words, so that a
+    A task lists the documents of each word once for about four million words, so that a
     very frequent word is a few rows to the join.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
@@ -251,9 +251,9 @@ def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, perplexity) of ``docs(doc_id, text)``: per byte, null for empty texts."""
-    texts = docs.select("doc_id", "text").join(trusted, "doc_id").select("text")
+    texts = docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi").select("text")
     sizes = stored(measured(docs, *fit(texts)), "document-bits")
-    bits, size = sizes.join(trusted, "doc_id").agg(F.sum("bits"), F.sum("bytes")).first()
+    bits, size = sizes.join(trusted, "doc_id", "left_semi").agg(F.sum("bits"), F.sum("bytes")).first()
     usual = USUAL_BYTES * bits / size if size else 0.0
     mean = (F.col("bits") + usual) / (F.col("bytes") + USUAL_BYTES)
     return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"))
@@ -271,10 +271,10 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None =
     """
     corpus_session(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "keep")
-    trusted = trusted_ids.select("doc_id").distinct().hint("merge")
+    trusted = trusted_ids.select("doc_id").hint("merge")
     scores = perplexities(docs, trusted)
     level = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
-    learned = stored(docs.select("doc_id", "lang").join(trusted, "doc_id").join(scores, "doc_id"), "trusted-scores")
+    learned = stored(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"), "trusted-scores")
     overall, rows = learned.agg(level, F.count("perplexity")).first()
     own = (
         learned.where("lang IS NOT NULL")
