@@ -9,7 +9,7 @@ on, overflow raises instead of wrapping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.running import position_bucket, running_totals
@@ -144,3 +144,23 @@ def balance_quantiles(balances: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99), acc
     return sketch.select(F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), F.col("balance").cast("bigint").alias("balance")
     )
+
+
+def daily_statements(txns: DataFrame) -> DataFrame:
+    """Per account and UTC day of the transactions' own time: their count, credits and
+    debits between an opening and a closing balance.
+
+    Rows are summed per day first, so the running sum sees one row per account and day.
+    """
+    amount = F.col("amount")
+    days = txns.groupBy("key", F.to_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum(F.greatest(amount, F.lit(0))).cast("bigint").alias("credits"),
+        F.sum(F.least(amount, F.lit(0))).cast("bigint").alias("debits"),
+    )
+    change = F.col("credits") + F.col("debits")
+    upto = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("closing_balance", F.sum(change).over(upto)).select(
+        "key", "day", "count", (F.col("closing_balance") - change).alias("opening_balance"),
+        "credits", "debits", "closing_balance",
+    )

@@ -42,6 +42,11 @@ def account_balances(spark: SparkSession, folder: str) -> DataFrame:
     return balances.account_balances(decode_transactions(spark, folder))
 
 
+def daily_account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """A statement line per account and day, for account holders and audits."""
+    return balances.daily_statements(decode_transactions(spark, folder))
+
+
 def account_balances_legacy_time(spark: SparkSession, folder: str) -> DataFrame:
     """Balances with times read as the older application read them."""
     return balances.account_balances_legacy_time(decode_transactions(spark, folder))
@@ -214,6 +219,22 @@ SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
 FROM accepted GROUP BY key
 """
 
+DAILY_ACCOUNT_STATEMENTS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE},
+days AS (
+    SELECT key, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS count,
+           coalesce(sum(amount) FILTER (amount > 0), 0) AS credits,
+           coalesce(sum(amount) FILTER (amount < 0), 0) AS debits
+    FROM accepted GROUP BY ALL
+)
+SELECT key, day, count,
+       CAST(coalesce(sum(credits + debits) OVER (PARTITION BY key ORDER BY day
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS opening_balance,
+       CAST(credits AS BIGINT) AS credits, CAST(debits AS BIGINT) AS debits,
+       CAST(sum(credits + debits) OVER (PARTITION BY key ORDER BY day) AS BIGINT) AS closing_balance
+FROM days
+"""
+
 ACCOUNT_BALANCES_AS_OF_SQL = f"""
 WITH {CLASSIFIED_TRANSACTIONS_CTE}
 SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,

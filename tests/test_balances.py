@@ -230,3 +230,14 @@ def test_hot_accounts_sliced_on_real_data(spark, sf001):
         assert sorted(balances.late_transactions(txns).collect()) == whole_late
     finally:
         spark.conf.unset(HOT_GROUP_ROWS_CONF)
+
+
+def test_daily_statements_carry_the_balance_over(spark):
+    rows = [("a", 5, "2026-03-02T23:59:59Z"), ("a", -9, "2026-03-01T00:00:00Z"), ("a", 0, "2026-03-04T00:00:00Z"),
+            ("a", 2, "2026-03-02T00:00:00Z"), ("b", 1, "1969-12-31T23:00:00Z")]
+    txns = spark.createDataFrame(rows, "key string, amount long, time string").selectExpr("key", "amount", "timestamp(time) AS time")
+    found = balances.daily_statements(txns).orderBy("key", "day").collect()
+    assert [(r.key, str(r.day), *r[2:]) for r in found] == [
+        ("a", "2026-03-01", 1, 0, 0, -9, -9), ("a", "2026-03-02", 2, -9, 7, 0, -2),
+        ("a", "2026-03-04", 1, -2, 0, 0, -2), ("b", "1969-12-31", 1, 0, 1, 0, 1),
+    ]
