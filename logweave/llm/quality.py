@@ -8,7 +8,8 @@ the documents.  Only the spelling (at most 64**4 runs) and the most frequent wor
 most ``COMMON_WORDS``) are sent to every task.
 
 A document is kept when its perplexity is not above what a given share of the trusted
-documents in its language reach.
+documents in its language reach, and none of its words begins as only those of toxic
+texts do.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm import word_beginnings
 from logweave.llm.common import corpus_session, stored
 from logweave.llm.shingles import BREAKS, CASED_LETTERS, hash_words, text_bytes, word_bounds
 from logweave.session import table_path
@@ -30,8 +32,8 @@ BITS = 6
 # Bytes whose counts, and words whose documents, a task gathers before it passes them on.
 FLUSH_BYTES = 1 << 23
 FLUSH_WORDS = 1 << 22
-# A word is common if it makes up at least this part of the trusted text.
-COMMON_WORDS = 10_000
+# A word is common if it is at least one in this many of the trusted text.
+COMMON_WORDS = 500_000
 LANGUAGES = 10_000
 QUANTILE = 0.98
 MARGIN = 1.2
@@ -71,34 +73,42 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return runs
 
 
-COUNTED = "word boolean, run long, n long"
+COUNTED = "kind byte, run long, n long"
+WORD, SPELLING, BEGINNING, TEXTS = range(4)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of whole words, by hash, and of character runs, by code."""
-    runs, words, size = [], [], 0
+def _count(batches: Iterator[pa.RecordBatch], beginnings: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of whole words, by hash, of character runs, by code, of texts that hold each
+    of the ``beginnings``, by its place, and of all texts."""
+    runs, words, size, texts = [], [], 0, 0
+    holding = np.zeros(len(beginnings), dtype=np.int64)
     spelling = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
 
-    def rows(word: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], names=["word", "run", "n"]
+            [pa.array(np.full(len(keys), kind, dtype=np.int8)), pa.array(keys.view(np.int64)), pa.array(n)],
+            names=["kind", "run", "n"],
         )
 
     for batch in batches:
         data, starts = text_bytes(batch.column(0))
+        texts += len(batch)
+        holding += word_beginnings.texts_holding(batch.column(0), beginnings)
         if len(data):
             runs.append(_runs(data, starts))
             words.append(hash_words(data, *word_bounds(data, starts), CASED_LETTERS))
             size += len(data)
         if size > FLUSH_BYTES:
             spelling += np.bincount(np.concatenate(runs), minlength=len(spelling))
-            yield rows(True, *np.unique(np.concatenate(words), return_counts=True))
+            yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
             runs, words, size = [], [], 0
     if size:
         spelling += np.bincount(np.concatenate(runs), minlength=len(spelling))
-        yield rows(True, *np.unique(np.concatenate(words), return_counts=True))
+        yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
     seen = np.flatnonzero(spelling)
-    yield rows(False, seen, spelling[seen])
+    yield rows(SPELLING, seen, spelling[seen])
+    yield rows(BEGINNING, np.arange(len(holding)), holding)
+    yield rows(TEXTS, np.zeros(1, dtype=np.int64), np.array([texts]))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -142,30 +152,41 @@ def _spelling_bits(runs: DataFrame) -> np.ndarray:
 class Model(NamedTuple):
     """``spelling[run]`` is in bits; ``freed`` are the bits that leaving the word counts
     costs.  ``common`` are hashes of frequent words, sorted, and ``odds`` log2 of how much
-    likelier their counts make them than ``freed`` alone."""
+    likelier their counts make them than ``freed`` alone.  ``toxic`` are hashes of word
+    beginnings that mark toxic texts, sorted."""
 
     spelling: np.ndarray
     freed: float
     common: np.ndarray
     odds: np.ndarray
+    toxic: np.ndarray
 
 
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn from all of ``texts(text)``: the model, and (word, odds) of all other words."""
+def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFrame]:
+    """Learn from all of ``texts(text)``: the model, and (word, odds) of all other words.
+
+    ``toxic(text)`` are examples of toxic texts; without them, no text counts as toxic.
+    """
+    none = np.empty(0, dtype=np.int64)
+    beginnings, share = word_beginnings.frequent_beginnings(toxic) if toxic is not None else (none, none)
     counts = stored(
-        texts.mapInArrow(_count, COUNTED).groupBy("word", "run").agg(F.sum("n").alias("n")), "word-and-run-counts"
+        texts.mapInArrow(lambda batches: _count(batches, beginnings), COUNTED).groupBy("kind", "run").agg(F.sum("n").alias("n")), "word-and-run-counts"
     )
-    words = counts.where("word").select(F.col("run").alias("word"), "n").withColumn("less", _discount(counts.where("word")))
+    words = counts.where(F.col("kind") == WORD).select(F.col("run").alias("word"), "n")
+    words = words.withColumn("less", _discount(words))
     total, less = words.agg(F.sum("n"), F.sum("less")).first()
     freed = less / total if total else 1.0
     odds = words.select("word", "n", F.log2((F.col("n") - F.col("less")) / F.lit(freed * (total or 1))).alias("odds"))
     is_common = F.col("n") * COMMON_WORDS >= (total or 1)
     common = odds.where(is_common).orderBy("word").toPandas()
+    holding = counts.where(F.col("kind") == BEGINNING).orderBy("run").toPandas()["n"].to_numpy(dtype=np.int64)
+    all_texts = counts.where(F.col("kind") == TEXTS).agg(F.sum("n")).first()[0] or 0
     model = Model(
-        _spelling_bits(counts.where("NOT word").select("run", "n")),
+        _spelling_bits(counts.where(F.col("kind") == SPELLING).select("run", "n")),
         float(-np.log2(freed)),
         common["word"].to_numpy(dtype=np.int64),
         common["odds"].to_numpy(dtype=np.float64),
+        word_beginnings.marks(beginnings, share, holding, all_texts) if len(holding) else none,
     )
     return model, odds.where(~is_common).select("word", "odds")
 
@@ -200,7 +221,7 @@ def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, Wor
 
 
 def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
-    """(doc_id, bits, bytes) of ``docs(doc_id, text)``, one row for each id.
+    """(doc_id, bits, bytes, toxic) of ``docs(doc_id, text)``, one row for each id.
 
     A task lists the documents of each word once for about four million words, so that a
     very frequent word is a few rows to the join.
@@ -212,7 +233,10 @@ def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits, size, _ = _measure(batch.column(1), held.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits), pa.array(size)], names=["doc_id", "bits", "bytes"])
+            toxic = word_beginnings.marked(batch.column(1), held.value.toxic)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(bits), pa.array(size), pa.array(toxic)], names=["doc_id", "bits", "bytes", "toxic"]
+            )
 
     def listed(found: list[Words], ids: list[pa.Array]) -> pa.RecordBatch:
         before = np.cumsum([0, *map(len, ids)])
@@ -243,36 +267,45 @@ def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
     gain = F.greatest(surplus, F.lit(0.0)) + F.log2(1 + F.pow(F.lit(2.0), -F.abs(surplus)))
     known = docs.mapInArrow(words, f"word long, spelling float, ids array<{kind}>").join(odds, "word")
     gains = known.select("ids", (-gain).alias("bits")).select(
-        F.explode("ids").alias("doc_id"), "bits", F.lit(0).cast("long").alias("bytes")
+        F.explode("ids").alias("doc_id"), "bits", F.lit(0).cast("long").alias("bytes"), F.lit(False).alias("toxic")
     )
-    every = docs.mapInArrow(totals, f"doc_id {kind}, bits double, bytes long").union(gains)
-    return every.groupBy("doc_id").agg(F.sum("bits").alias("bits"), F.sum("bytes").alias("bytes"))
+    every = docs.mapInArrow(totals, f"doc_id {kind}, bits double, bytes long, toxic boolean").union(gains)
+    return every.groupBy("doc_id").agg(
+        F.sum("bits").alias("bits"), F.sum("bytes").alias("bytes"), F.max("toxic").alias("toxic")
+    )
+
 
+def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None) -> DataFrame:
+    """(doc_id, perplexity, toxic) of ``docs(doc_id, text)``: per byte, null for empty texts."""
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(doc_id, perplexity) of ``docs(doc_id, text)``: per byte, null for empty texts."""
-    texts = docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi").select("text")
-    sizes = stored(measured(docs, *fit(texts)), "document-bits")
+    def texts(ids: DataFrame) -> DataFrame:
+        return docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").select("text")
+
+    learned = fit(texts(trusted), None if toxic is None else texts(toxic))
+    sizes = stored(measured(docs, *learned), "document-bits")
     bits, size = sizes.join(trusted, "doc_id", "left_semi").agg(F.sum("bits"), F.sum("bytes")).first()
     usual = USUAL_BYTES * bits / size if size else 0.0
     mean = (F.col("bits") + usual) / (F.col("bytes") + USUAL_BYTES)
-    return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"))
+    return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"), "toxic")
 
 
-def judged(docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``docs(doc_id, text, lang, ...)`` with perplexity, threshold and keep.
+def judged(
+    docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None = None, toxic_ids: DataFrame | None = None
+) -> DataFrame:
+    """``docs(doc_id, text, lang, ...)`` with perplexity, threshold, toxic and keep.
 
     ``trusted_ids(doc_id)`` names the documents to learn from; they grow with the corpus
     and are joined by shuffle whatever their size.  A language gets a threshold of its own
     if it has at least one in ten thousand trusted documents, which bounds the number of
-    thresholds; the others share the threshold of all.  Without any trusted document every
-    text is kept.  Empty and null texts hold nothing to keep and are rejected.  Rows with
+    thresholds; the others share the threshold of all.  ``toxic_ids(doc_id)`` names examples
+    of toxic texts; documents with words that mark such texts are rejected.  Without any
+    trusted document every text is kept.  Empty and null texts hold nothing to keep and are rejected.  Rows with
     the same id are judged together, as one text.  Columns of the added names are replaced.
     """
     corpus_session(docs.sparkSession)
-    docs = docs.drop("perplexity", "threshold", "keep")
+    docs = docs.drop("perplexity", "threshold", "toxic", "keep")
     trusted = trusted_ids.select("doc_id").hint("merge")
-    scores = perplexities(docs, trusted)
+    scores = perplexities(docs, trusted, toxic_ids)
     level = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
     learned = stored(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"), "trusted-scores")
     overall, rows = learned.agg(level, F.count("perplexity")).first()
@@ -290,8 +323,8 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None =
         .join(scores, F.col("doc_id").eqNullSafe(F.col("_id")))
         .join(F.broadcast(own), "lang", "left")
         .withColumn("threshold", threshold)
-        .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
-        .select(*(columns or docs.columns), "perplexity", "threshold", "keep")
+        .withColumn("keep", F.coalesce((F.col("perplexity") <= F.col("threshold")) & ~F.col("toxic"), F.lit(False)))
+        .select(*(columns or docs.columns), "perplexity", "threshold", "toxic", "keep")
     )
 
 
@@ -300,12 +333,17 @@ def trusted_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "labels")).where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents labelled toxic."""
+    return spark.read.parquet(table_path(folder, "labels")).where("toxic = 1").select("doc_id")
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity, threshold and decision for each of the ``documents``."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    return judged(docs, trusted_labels(spark, folder), ["doc_id", "lang"])
+    return judged(docs, trusted_labels(spark, folder), ["doc_id", "lang"], toxic_labels(spark, folder))
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents the model finds too surprising."""
-    return judged(docs, trusted_labels(spark, folder)).where("keep").select(docs.columns)
+    """Drop the documents the model finds too surprising or toxic."""
+    return judged(docs, trusted_labels(spark, folder), toxic_ids=toxic_labels(spark, folder)).where("keep").select(docs.columns)
