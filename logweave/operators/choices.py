@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8, upper_text
@@ -41,6 +41,7 @@ def parse_votes_columns(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICE
         "topic",
         "partition",
         "offset",
+        "timestamp",
         text.alias("value"),
         upper_text(F.get(fields, 0)).alias("user"),
         choice.alias("choice"),
@@ -56,11 +57,13 @@ def parse_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> Da
 
 
 def accepted_votes(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES, unique: bool = True) -> DataFrame:
-    """Accepted votes: ``user, choice, topic, partition, offset``, one per record
-    identity.  ``unique=False`` skips the de-duplication shuffle for results a
+    """Accepted votes: ``user, choice, topic, partition, offset, timestamp``, one per
+    record identity.  ``unique=False`` skips the de-duplication shuffle for results a
     redelivered copy cannot change (latest choice per user, counts of users)."""
     parsed = parse_votes(logs, allowed) if unique else parse_votes_columns(logs, allowed)
-    return parsed.where(F.col("reason").isNull()).select("user", "choice", "topic", "partition", "offset")
+    return parsed.where(F.col("reason").isNull()).select(
+        "user", "choice", "topic", "partition", "offset", "timestamp"
+    )
 
 
 def choice_rejects(logs: DataFrame, allowed: Sequence[str] = ALLOWED_CHOICES) -> DataFrame:
@@ -100,6 +103,36 @@ def favourite_choice_changelog(votes: DataFrame) -> DataFrame:
     return changes.select("partition", "offset", "step", "choice", "count")
 
 
+def daily_choice_standings(votes: DataFrame) -> DataFrame:
+    """How many users held each choice at the end of every day with votes.
+
+    ``votes`` also has the ``day`` of each vote.  A user holds the choice of their
+    last vote in log order among those of the day and earlier days; a choice is
+    listed from the first day it got a vote, with 0 when nobody holds it any more.
+    Votes are reduced to one per user and day first, so no step orders more of a
+    user's rows than there are days.
+    """
+    last = votes.groupBy("user", "day").agg(F.max(F.struct(*LOG_ORDER, "choice")).alias("vote"))
+    by_day = Window.partitionBy("user").orderBy("day")
+    held = last.select("user", "day", F.max("vote").over(by_day)["choice"].alias("choice"))
+    held = held.withColumn("previous", F.lag("choice").over(by_day))
+    change = F.explode(
+        F.array(
+            F.struct(F.col("choice"), F.lit(1).alias("users")),
+            F.struct(F.col("previous").alias("choice"), F.lit(-1).alias("users")),
+        )
+    )
+    changes = held.select("day", change.alias("c")).where("c.choice IS NOT NULL")
+    changes = changes.groupBy("day", "c.choice").agg(F.sum("c.users").alias("users"))
+    # One row for each day and for each choice, so this join stays small.
+    days, choices = votes.select("day").distinct(), votes.groupBy("choice").agg(F.min("day").alias("first"))
+    listed = days.join(choices, F.col("first") <= F.col("day")).select("day", "choice")
+    so_far = Window.partitionBy("choice").orderBy("day")
+    return listed.join(changes, ["day", "choice"], "left").select(
+        "day", "choice", F.coalesce(F.sum("users").over(so_far), F.lit(0)).alias("count")
+    )
+
+
 def stage_user_choices(votes: DataFrame) -> DataFrame:
     """Accepted votes as keyed staging records, user to choice, with the source
     position so a second job can read them back as a table."""

@@ -38,38 +38,44 @@ def partition_ends(logs: DataFrame) -> DataFrame:
     return logs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
-def advance_positions(positions: DataFrame, pending: DataFrame) -> DataFrame:
-    """The positions table after the groups committed what they read.
+def advance_positions(positions: DataFrame, logs: DataFrame) -> DataFrame:
+    """The positions table after the groups read and committed all of ``logs``.
 
-    For each (group, topic, partition) with pending records the new position is
-    the greatest pending offset + 1; it replaces a smaller stored one or is
-    inserted.  Positions never move backwards, and a second run with no new
-    records changes nothing.
+    In every partition of a subscribed topic the new position is the end of the
+    partition; it replaces a smaller stored one or is inserted.  Positions never
+    move backwards, and a second run with no new records changes nothing.
     """
-    read_up_to = pending.groupBy(*POSITION_KEY).agg((F.max("offset") + 1).alias("read_to"))
-    merged = positions.select(*POSITION_KEY, "next_offset").join(read_up_to, POSITION_KEY, "full_outer")
-    return merged.select(
-        *POSITION_KEY,
-        F.greatest("next_offset", "read_to").alias("next_offset"),
-    )
+    subs = subscriptions(positions)
+    ends = partition_ends(logs.join(broadcast_if_small(subs.select("topic").distinct()), "topic", "left_semi"))
+    merged = positions.select(*POSITION_KEY, "next_offset").join(ends.join(subs, "topic"), POSITION_KEY, "full_outer")
+    return merged.select(*POSITION_KEY, F.greatest("next_offset", "end_offset").alias("next_offset"))
 
 
 def consumer_lag(positions: DataFrame, logs: DataFrame) -> DataFrame:
     """Per (group, topic, partition) with a position row or with records of a
     subscribed topic: next_offset, end_offset, lag and pending record count
-    (distinct identities at or after the position)."""
-    records = logs.select(*IDENTITY).distinct()
-    subs = broadcast_if_small(subscriptions(positions))
-    pos = broadcast_if_small(positions.select(*POSITION_KEY, "next_offset"))
-    per_group = records.join(subs, "topic").join(pos, POSITION_KEY, "left")
-    pending = per_group.groupBy(*POSITION_KEY).agg(
-        (F.max("offset") + 1).alias("end_offset"),
-        F.count_if(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).alias(
-            "pending_records"
-        ),
+    (distinct identities at or after the position).
+
+    Records are counted between neighbouring positions of their partition first,
+    so groups are joined with a few counts per partition and not with records.
+    """
+    pos = positions.select(*POSITION_KEY, "next_offset")
+    subs = subscriptions(positions)
+    cuts = pos.groupBy("topic", "partition").agg(F.collect_set("next_offset").alias("cuts"))
+    passed = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    counts = (
+        logs.select(*IDENTITY)
+        .join(broadcast_if_small(subs.select("topic").distinct()), "topic", "left_semi")
+        .distinct()
+        .join(broadcast_if_small(cuts), ["topic", "partition"], "left")
+        .groupBy("topic", "partition", passed.alias("passed"))
+        .agg((F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("records"))
+    )
+    is_pending = F.col("next_offset").isNull() | (F.col("passed") >= F.col("next_offset"))
+    per_group = counts.join(subs, "topic").join(pos, POSITION_KEY, "left").groupBy(*POSITION_KEY).agg(
+        F.max("end_offset").alias("end_offset"), F.sum(F.when(is_pending, F.col("records"))).alias("pending_records")
     )
-    rows = positions.select(*POSITION_KEY, "next_offset").join(pending, POSITION_KEY, "full_outer")
-    return rows.select(
+    return pos.join(per_group, POSITION_KEY, "full_outer").select(
         *POSITION_KEY,
         "next_offset",
         "end_offset",

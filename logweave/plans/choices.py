@@ -29,6 +29,12 @@ def favourite_choice_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return choices.favourite_choice_changelog(votes(spark, folder))
 
 
+def daily_choice_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per choice at the end of every day, to show how the favourites developed."""
+    accepted = votes(spark, folder, unique=False)
+    return choices.daily_choice_standings(accepted.withColumn("day", F.to_date("timestamp")))
+
+
 def current_user_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's current choice."""
     return choices.current_user_choices(votes(spark, folder, unique=False))
@@ -106,6 +112,19 @@ FROM (SELECT DISTINCT choice FROM accepted) h
 LEFT JOIN (SELECT choice, count(*) AS n FROM latest GROUP BY choice) c USING (choice)
 """
 
+DAILY_CHOICE_STANDINGS_SQL = f"""
+WITH {ACCEPTED_VOTES_CTE},
+dated AS (
+    SELECT DISTINCT a.*, CAST(v."timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM accepted a JOIN vote_records v ON v."partition" = a."partition" AND v."offset" = a."offset"
+),
+upto AS (SELECT d.day, v."user", v.choice, v."partition", v."offset" FROM (SELECT DISTINCT day FROM dated) d JOIN dated v ON v.day <= d.day),
+held AS (SELECT day, "user", arg_max(choice, ("offset", "partition")) AS choice FROM upto GROUP BY day, "user")
+SELECT s.day, s.choice, count(h.day) AS count
+FROM (SELECT DISTINCT day, choice FROM upto) s LEFT JOIN held h ON h.day = s.day AND h.choice = s.choice
+GROUP BY s.day, s.choice
+"""
+
 CURRENT_USER_CHOICES_SQL = f"""
 WITH {ACCEPTED_VOTES_CTE}
 SELECT "user", arg_max(choice, ("offset", "partition")) AS choice,

@@ -17,9 +17,7 @@ def read_from_committed_positions(spark: SparkSession, folder: str) -> DataFrame
 
 def advance_committed_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table after each group committed what it read."""
-    table = positions(spark, folder)
-    pending = pos.pending_records(table, all_logs(spark, folder))
-    return pos.advance_positions(table, pending)
+    return pos.advance_positions(positions(spark, folder), all_logs(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +31,8 @@ def commit_after_processing(table: VersionedTable, logs: DataFrame, process, bat
     positions table.  A batch id committed before is refused."""
     if table.applied(batch_id):
         return False
-    current = table.current()
-    pending = pos.pending_records(current, logs)
-    process(pending)
-    return table.merge(batch_id, lambda stored: pos.advance_positions(stored, pending))
+    process(pos.pending_records(table.current(), logs))
+    return table.merge(batch_id, lambda stored: pos.advance_positions(stored, logs))
 
 
 _LOGS = """

@@ -37,6 +37,18 @@ def test_counts_follow_latest_valid_vote(spark):
     assert got == {"BLUE": 0, "GREEN": 1, "RED": 2}
 
 
+def test_daily_standings_follow_log_order(spark):
+    # The last vote for green was stamped a day before the one it follows in the log.
+    rows = [("a", "RED", 0, 1), ("b", "RED", 1, 1), ("a", "BLUE", 2, 3), ("a", "GREEN", 3, 2), ("c", "BLUE", 4, 4)]
+    votes = spark.createDataFrame([(*r[:3], 0, r[3]) for r in rows], "user string, choice string, offset long, partition int, day int")
+    found = sorted(tuple(r) for r in choices.daily_choice_standings(votes).collect())
+    assert found == [
+        (1, "RED", 2), (2, "GREEN", 1), (2, "RED", 1), (3, "BLUE", 0), (3, "GREEN", 1), (3, "RED", 1),
+        (4, "BLUE", 1), (4, "GREEN", 1), (4, "RED", 1),
+    ]
+    assert choices.daily_choice_standings(votes.where("false")).count() == 0
+
+
 def test_changelog_rows(spark):
     votes = choices.accepted_votes(vote_log(spark, VOTES))
     rows = choices.favourite_choice_changelog(votes).orderBy("offset", "step").collect()

@@ -70,9 +70,9 @@ def test_consumer_positions(spark):
     pending = positions.pending_records(pos, log)
     got = collections.Counter((r.group_id, r.topic, r.partition) for r in pending.collect())
     assert got == {("g1", "a", 0): 2, ("g2", "b", 0): 5, ("g2", "b", 1): 5}
-    advanced = {(r.group_id, r.topic, r.partition): r.next_offset for r in positions.advance_positions(pos, pending).collect()}
+    advanced = {(r.group_id, r.topic, r.partition): r.next_offset for r in positions.advance_positions(pos, log).collect()}
     assert advanced == {("g1", "a", 0): 5, ("g1", "a", 1): 9, ("g2", "b", 0): 5, ("g2", "zz", 0): 4, ("g2", "b", 1): 5}
-    again = positions.pending_records(positions.advance_positions(pos, pending), log)
+    again = positions.pending_records(positions.advance_positions(pos, log), log)
     assert again.count() == 0
     lag = {(r.group_id, r.topic, r.partition): (r.end_offset, r.lag, r.pending_records) for r in positions.consumer_lag(pos, log).collect()}
     assert lag[("g1", "a", 1)] == (5, -4, 0)
