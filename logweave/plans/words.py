@@ -11,7 +11,7 @@ from logweave.functions.codecs import bytes_to_count, count_to_bytes
 from logweave.functions.text import decode_utf8
 from logweave.operators import words
 from logweave.plans.common import DEFAULT_CUTOFF, instant, log
-from logweave.sinks.files import VersionedTable
+from logweave.sinks.files import VersionedTable, write_table
 
 LINES = "text_line_records"
 
@@ -56,6 +56,14 @@ def decode_counts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, rejects
 
 
+def load_count_records(records: DataFrame, out: str) -> None:
+    """Write the counts held by keyed 8-byte records to ``out/counts`` and the
+    malformed records, as they came, to ``out/rejects``."""
+    decoded, rejects = decode_counts(records)
+    write_table(decoded, f"{out}/counts")
+    write_table(rejects, f"{out}/rejects")
+
+
 def merge_word_counts(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Stored counts (lines before ``cutoff``) brought up to date with the counts
     of the lines at or after it."""

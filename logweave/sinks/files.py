@@ -30,11 +30,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append envelope rows to a log folder laid out by topic and partition, each
-    partition's rows sorted by offset, so a reader sees log order per partition
-    and partition pruning applies to ``topic`` and ``partition`` filters."""
+    """Append envelope rows to a log folder laid out by topic and partition, so
+    partition pruning applies to ``topic`` and ``partition`` filters.  Every file
+    holds one range of offsets in order; a large partition is written by many tasks."""
     (
-        df.repartition("topic", "partition")
+        df.repartitionByRange("topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
         .write.mode(mode)
         .partitionBy("topic", "partition")

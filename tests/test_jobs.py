@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.plans import choices as choice_jobs
 from logweave.plans import consumers, ledger
-from logweave.sinks.files import VersionedTable
+from logweave.sinks.files import VersionedTable, write_log
 from logweave.sources.logs import ENVELOPE
 from logweave.streaming import jobs
 from logweave.streaming.runner import latest_per_key, read_batches
@@ -128,3 +128,21 @@ def test_compacted_log_and_text_lines_are_written(spark, sf001, workdir):
     body = "".join(r.value for r in text)
     expected = log_jobs.log_records_as_text(spark, sf001).collect()
     assert body.count("Topic: ") == len(expected)
+
+
+def test_one_log_partition_is_written_in_ranges(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(
+        "CAST(NULL AS BINARY) AS key", "CAST(uuid() AS BINARY) AS value", "'t' AS topic", "0 AS partition",
+        "id AS offset", "TIMESTAMP'2026-03-01' AS timestamp",
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions would be merged
+    try:
+        write_log(rows, str(tmp_path / "log"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    files = spark.read.parquet(str(tmp_path / "log")).groupBy("_metadata.file_path").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high"), F.count("*").alias("n")
+    ).collect()
+    assert len(files) > 1 and sum(r.n for r in files) == 20_000
+    assert all(r.high - r.low + 1 == r.n for r in files)

@@ -96,3 +96,14 @@ def test_streaming_counts_survive_restart(spark, sf001, workdir):
     assert got == dict(brute_counts(os.path.join(sf001, "text_line_records.parquet")))
     per_batch = read_batches(spark, f"{workdir}/out2").select("batch_id").distinct().count()
     assert per_batch == 3
+
+
+def test_malformed_count_records_are_written(spark, tmp_path):
+    good = [(b"one", b"\x00" * 7 + b"\x05")]
+    # Made-up broken records: a short value, a missing value, a missing key.
+    bad = [(b"short", b"\x01" * 7), (b"none", None), (None, b"\x00" * 8)]
+    records = spark.createDataFrame(good + bad, "key binary, value binary")
+    word_jobs.load_count_records(records, str(tmp_path))
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/counts").collect()] == [("one", 5)]
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
+    assert {(r.key and bytes(r.key), r.value and bytes(r.value)) for r in rejects} == set(bad)
