@@ -1,20 +1,24 @@
 """Tell clean documents from junk by how well a language model predicts them.
 
-The model is an interpolated modified Kneser-Ney model on two levels.  Its longest
-runs are whole words, counted in all trusted documents; what their discounts free is
-dealt out by the spelling: runs of up to four characters inside a word.  Word counts
-grow with the corpus, so they stay a distributed table that is joined with the words of
-the documents.  Only the spelling (at most 64**4 runs) and the most frequent words (at
-most ``COMMON_WORDS``) are sent to every task.
+The model is an interpolated modified Kneser-Ney model on three levels.  Its longest
+runs are pairs of words, counted in all trusted documents; what their discounts free is
+dealt out by the counts of single words, and what those free by the spelling: runs of up
+to four characters inside a word.  Counts of pairs and words grow with the corpus, so
+they stay a distributed table that is joined with those of the documents.  Only the
+spelling (at most 64**4 runs) and the most frequent words (at most ``COMMON_WORDS``) are
+sent to every task.
+
+Most pairs of a text stand in no other.  A trusted document would know all of its own, so
+it is measured with the pairs of the others; otherwise no new text could keep up with it.
 
 A document is kept when its perplexity is not above what a given share of the trusted
-documents in its language reach, and none of its words begins as only those of toxic
-texts do.
+documents in its language reach, its words don't mostly repeat the one before, which is
+easy to predict, and none of its words begins as only those of toxic texts do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +33,9 @@ from logweave.session import table_path
 
 ORDER = 4
 BITS = 6
-# Bytes whose counts, and words whose documents, a task gathers before it passes them on.
+# Bytes whose counts, and words and pairs whose documents, a task gathers before it passes them on.
 FLUSH_BYTES = 1 << 23
-FLUSH_WORDS = 1 << 22
+FLUSH_RUNS = 1 << 22
 # A word is common if it is at least one in this many of the trusted text.
 COMMON_WORDS = 500_000
 LANGUAGES = 10_000
@@ -40,6 +44,9 @@ MARGIN = 1.2
 # Bytes of usual text added to each document, so that a few odd letters do not
 # condemn a very short one.
 USUAL_BYTES = 60
+# A text repeats itself if more than this part of its words equal the word before.  So many
+# other words are added to each text, so that a short one may say a word twice.
+REPEATED, OTHER_WORDS = 0.2, 10
 
 
 def _classes() -> np.ndarray:
@@ -73,51 +80,83 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return runs
 
 
-COUNTED = "kind byte, run long, n long"
-WORD, SPELLING, BEGINNING, TEXTS = range(4)
+def _pairs(word: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word with the word before it, and the places of these words.
+
+    The hash is the word's own, changed by the rotated bits of the one before.
+    """
+    second = np.flatnonzero(text[1:] == text[:-1]) + 1
+    before = word[second - 1].view(np.uint64)
+    turned = (before << np.uint64(1)) | (before >> np.uint64(63))
+    return (turned ^ word[second].view(np.uint64)).view(np.int64), second
+
+
+def _pair_hash(before: str, word: str) -> Column:
+    """The same hash from two columns."""
+    turned = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
+    return turned.bitwiseXOR(F.col(word))
+
+
+COUNTED = "kind byte, run long, before long, n long"
+WORD, PAIR, SPELLING, BEGINNING, TEXTS = range(5)
 
 
 def _count(batches: Iterator[pa.RecordBatch], beginnings: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of whole words, by hash, of character runs, by code, of texts that hold each
-    of the ``beginnings``, by its place, and of all texts."""
-    runs, words, size, texts = [], [], 0, 0
+    """Counts of whole words, by hash, of texts that hold a word after another, by both
+    hashes, of character runs, by code, of texts that hold each of the ``beginnings``, by
+    its place, and of all texts."""
+    runs, words, owners, size, texts = [], [], [], 0, 0
     holding = np.zeros(len(beginnings), dtype=np.int64)
     spelling = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
 
-    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def rows(kind: int, keys: np.ndarray, n: np.ndarray, before: np.ndarray | None = None) -> pa.RecordBatch:
+        before = np.zeros(len(keys), dtype=np.int64) if before is None else before
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), kind, dtype=np.int8)), pa.array(keys.view(np.int64)), pa.array(n)],
-            names=["kind", "run", "n"],
+            [pa.array(np.full(len(keys), kind, dtype=np.int8)), pa.array(keys), pa.array(before), pa.array(n)],
+            names=["kind", "run", "before", "n"],
         )
 
+    def gathered() -> Iterator[pa.RecordBatch]:
+        np.add(spelling, np.bincount(np.concatenate(runs), minlength=len(spelling)), out=spelling)
+        word, text = np.concatenate(words), np.concatenate(owners)
+        yield rows(WORD, *np.unique(word, return_counts=True))
+        pair, second = _pairs(word, text)
+        order = np.lexsort((text[second], pair))
+        pair, second = pair[order], second[order]
+        new = np.ones(len(pair), dtype=bool)
+        new[1:] = (pair[1:] != pair[:-1]) | (text[second[1:]] != text[second[:-1]])
+        second = second[new]
+        _, first, n = np.unique(pair[new], return_index=True, return_counts=True)
+        yield rows(PAIR, word[second[first]], n, word[second[first] - 1])
+
     for batch in batches:
         data, starts = text_bytes(batch.column(0))
-        texts += len(batch)
         holding += word_beginnings.texts_holding(batch.column(0), beginnings)
         if len(data):
+            first, last = word_bounds(data, starts)
             runs.append(_runs(data, starts))
-            words.append(hash_words(data, *word_bounds(data, starts), CASED_LETTERS))
+            words.append(hash_words(data, first, last, CASED_LETTERS).view(np.int64))
+            owners.append(texts + np.searchsorted(starts, first, side="right"))
             size += len(data)
+        texts += len(batch)
         if size > FLUSH_BYTES:
-            spelling += np.bincount(np.concatenate(runs), minlength=len(spelling))
-            yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
-            runs, words, size = [], [], 0
+            yield from gathered()
+            runs, words, owners, size = [], [], [], 0
     if size:
-        spelling += np.bincount(np.concatenate(runs), minlength=len(spelling))
-        yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
+        yield from gathered()
     seen = np.flatnonzero(spelling)
     yield rows(SPELLING, seen, spelling[seen])
     yield rows(BEGINNING, np.arange(len(holding)), holding)
     yield rows(TEXTS, np.zeros(1, dtype=np.int64), np.array([texts]))
 
 
-def _discount(counts: DataFrame) -> Column:
-    """Modified Kneser-Ney discount of ``n``: one each for counts of one, two, and more."""
+def _discounts(counts: DataFrame) -> Callable[[Column], Column]:
+    """Modified Kneser-Ney discounts for ``n``: one each for counts of one, two, and more."""
     of = dict(counts.where("n <= 4").groupBy("n").count().collect())
     n = [max(of.get(i, 0), 1) for i in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
     one, two, more = (min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.05) for i in (1, 2, 3))
-    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    return lambda n: F.when(n == 1, one).when(n == 2, two).otherwise(more)
 
 
 def _spelling_bits(runs: DataFrame) -> np.ndarray:
@@ -131,7 +170,7 @@ def _spelling_bits(runs: DataFrame) -> np.ndarray:
     chance = np.full(1, 1.0 / (1 << BITS), dtype=np.float32)
     for order in range(1, ORDER + 1):
         table = counts[order].withColumns(
-            {"context": F.shiftright("run", BITS), "less": _discount(counts[order])}
+            {"context": F.shiftright("run", BITS), "less": _discounts(counts[order])(F.col("n"))}
         )
         contexts = table.groupBy("context").agg(F.sum("n").alias("total"), F.sum("less").alias("freed"))
         joined = table.join(contexts, "context").select(
@@ -152,33 +191,60 @@ def _spelling_bits(runs: DataFrame) -> np.ndarray:
 class Model(NamedTuple):
     """``spelling[run]`` is in bits; ``freed`` are the bits that leaving the word counts
     costs.  ``common`` are hashes of frequent words, sorted, and ``odds`` log2 of how much
-    likelier their counts make them than ``freed`` alone.  ``toxic`` are hashes of word
-    beginnings that mark toxic texts, sorted."""
+    likelier their counts make them than ``freed`` alone.  ``context`` are the bits that
+    leaving the pairs that begin with them costs.  ``toxic`` are hashes of word beginnings
+    that mark toxic texts, sorted."""
 
     spelling: np.ndarray
     freed: float
     common: np.ndarray
     odds: np.ndarray
+    context: np.ndarray
     toxic: np.ndarray
 
 
 def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFrame]:
-    """Learn from all of ``texts(text)``: the model, and (word, odds) of all other words.
+    """Learn from all of ``texts(text)``: the model, and a table of all pairs and other words.
+
+    The table has (key, odds, context, seen, others).  A word's key is its hash, and ``odds``
+    and ``context`` are as in the model.  For a pair, ``odds`` are those of its second word;
+    ``seen`` is log2 of its count over what is freed after its first word, and ``others`` the
+    same without one of the texts that hold it, null if there is no other.
 
     ``toxic(text)`` are examples of toxic texts; without them, no text counts as toxic.
     """
     none = np.empty(0, dtype=np.int64)
     beginnings, share = word_beginnings.frequent_beginnings(toxic) if toxic is not None else (none, none)
     counts = stored(
-        texts.mapInArrow(lambda batches: _count(batches, beginnings), COUNTED).groupBy("kind", "run").agg(F.sum("n").alias("n")), "word-and-run-counts"
+        texts.mapInArrow(lambda batches: _count(batches, beginnings), COUNTED)
+        .groupBy("kind", "run", "before")
+        .agg(F.sum("n").alias("n")),
+        "word-and-run-counts",
     )
     words = counts.where(F.col("kind") == WORD).select(F.col("run").alias("word"), "n")
-    words = words.withColumn("less", _discount(words))
+    words = words.withColumn("less", _discounts(words)(F.col("n")))
     total, less = words.agg(F.sum("n"), F.sum("less")).first()
     freed = less / total if total else 1.0
-    odds = words.select("word", "n", F.log2((F.col("n") - F.col("less")) / F.lit(freed * (total or 1))).alias("odds"))
+    pairs = counts.where(F.col("kind") == PAIR).select("before", F.col("run").alias("word"), "n")
+    less = _discounts(pairs)
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("pairs"), F.sum(less(F.col("n"))).alias("freed"))
+    odds = F.log2((F.col("n") - F.col("less")) / F.lit(freed * (total or 1)))
+    context = F.coalesce(F.log2(F.col("pairs") / F.col("freed")), F.lit(0.0))
+    known = stored(
+        words.join(contexts, "word", "left").select("word", "n", odds.alias("odds"), context.alias("context"), "freed"), "words"
+    )
     is_common = F.col("n") * COMMON_WORDS >= (total or 1)
-    common = odds.where(is_common).orderBy("word").toPandas()
+    common = known.where(is_common).orderBy("word").toPandas()
+    over = lambda n: F.when(n > 0, F.log2((n - less(n)) / F.col("freed")))
+    pairs = pairs.join(known.select("word", "odds"), "word").join(known.select(F.col("word").alias("before"), "freed"), "before")
+    pairs = pairs.select(
+        _pair_hash("before", "word").alias("key"), "odds", F.lit(0.0).alias("context"),
+        over(F.col("n")).alias("seen"), over(F.col("n") - 1).alias("others"),
+    )
+    nothing = F.lit(None).cast("double")
+    rare = known.where(~is_common).select(
+        F.col("word").alias("key"), "odds", "context", nothing.alias("seen"), nothing.alias("others")
+    )
     holding = counts.where(F.col("kind") == BEGINNING).orderBy("run").toPandas()["n"].to_numpy(dtype=np.int64)
     all_texts = counts.where(F.col("kind") == TEXTS).agg(F.sum("n")).first()[0] or 0
     model = Model(
@@ -186,45 +252,64 @@ def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFr
         float(-np.log2(freed)),
         common["word"].to_numpy(dtype=np.int64),
         common["odds"].to_numpy(dtype=np.float64),
+        common["context"].to_numpy(dtype=np.float64),
         word_beginnings.marks(beginnings, share, holding, all_texts) if len(holding) else none,
     )
-    return model, odds.where(~is_common).select("word", "odds")
+    return model, rare.union(pairs)
 
 
-class Words(NamedTuple):
-    """Words that are not common: hash, bits of the spelling, and the text they stand in."""
+class Runs(NamedTuple):
+    """Pairs of words, and words that are not common: hash, which of ``ENDING``, ``FOLLOWED``
+    and ``PAIRED`` it is, bits of the (second) word's spelling, and the text they stand in."""
 
-    word: np.ndarray
+    key: np.ndarray
+    place: np.ndarray
     spelling: np.ndarray
     text: np.ndarray
 
 
-def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, Words]:
-    """Bits and bytes of each text as if all but the common words were new, and those words."""
+# The last word of a text, any other word, and a word with the one before it.
+ENDING, FOLLOWED, PAIRED = range(3)
+
+
+def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, Runs]:
+    """Bits and bytes of each text as if all pairs and all but the common words were new,
+    whether it repeats itself, and those pairs and words."""
     data, starts = text_bytes(texts)
     if not len(data):
         none = np.zeros(len(texts))
-        return none, none.astype(np.int64), Words(*np.empty((3, 0), dtype=np.int64))
+        return none, none.astype(np.int64), none.astype(bool), Runs(*np.empty((4, 0), dtype=np.int64))
     upto = np.zeros(len(data) + 1)
     np.cumsum(model.spelling[_runs(data, starts)], dtype=np.float64, out=upto[1:])
     first, last = word_bounds(data, starts)
     word, spelling = hash_words(data, first, last, CASED_LETTERS).view(np.int64), upto[last] - upto[first]
     text = np.searchsorted(starts, first, side="right") - 1
+    pair, second = _pairs(word, text)
+    place = np.full(len(word), ENDING, dtype=np.int8)
+    place[second - 1] = FOLLOWED
     bits = np.full(len(word), model.freed)
     new = np.ones(len(word), dtype=bool)
     if len(model.common):
         at = np.minimum(np.searchsorted(model.common, word), len(model.common) - 1)
         new = model.common[at] != word
         bits[~new] -= np.logaddexp2(0, model.odds[at[~new]] + spelling[~new])
+        bits[~new] += np.where(place[~new] == FOLLOWED, model.context[at[~new]], 0)
     total = np.diff(upto[starts]) + np.bincount(text, weights=bits, minlength=len(texts))
-    return total, np.diff(starts), Words(word[new], spelling[new], text[new])
+    repeats = np.bincount(text[second[word[second] == word[second - 1]]], minlength=len(texts))
+    repetitive = repeats > REPEATED * (np.bincount(text, minlength=len(texts)) + OTHER_WORDS)
+    return total, np.diff(starts), repetitive, Runs(
+        np.append(word[new], pair), np.append(place[new], np.full(len(pair), PAIRED, dtype=np.int8)),
+        np.append(spelling[new], spelling[second]), np.append(text[new], text[second]),
+    )
 
 
-def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
-    """(doc_id, bits, bytes, toxic) of ``docs(doc_id, text)``, one row for each id.
+def measured(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
+    """(doc_id, bits, others, bytes, repetitive, toxic) of ``docs(doc_id, text)``, one row for
+    each id.  ``others`` are the bits of a text that the model has learned from, by the pairs
+    of the other texts.
 
-    A task lists the documents of each word once for about four million words, so that a
-    very frequent word is a few rows to the join.
+    A task lists the documents of each word and pair once for about four million of them, so
+    that a very frequent one is a few rows to the join.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.select("doc_id", "text")
@@ -232,67 +317,90 @@ def measured(docs: DataFrame, model: Model, odds: DataFrame) -> DataFrame:
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, size, _ = _measure(batch.column(1), held.value)
+            bits, size, repetitive, _ = _measure(batch.column(1), held.value)
             toxic = word_beginnings.marked(batch.column(1), held.value.toxic)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(bits), pa.array(size), pa.array(toxic)], names=["doc_id", "bits", "bytes", "toxic"]
+                [batch.column(0), *map(pa.array, (bits, bits, size, repetitive, toxic))],
+                names=["doc_id", "bits", "others", "bytes", "repetitive", "toxic"],
             )
 
-    def listed(found: list[Words], ids: list[pa.Array]) -> pa.RecordBatch:
+    def listed(found: list[Runs], ids: list[pa.Array]) -> pa.RecordBatch:
         before = np.cumsum([0, *map(len, ids)])
-        word, spelling = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        key, place, spelling = (np.concatenate([f[i] for f in found]) for i in range(3))
         text = np.concatenate([f.text + b for f, b in zip(found, before[:-1], strict=True)])
-        order = np.argsort(word, kind="stable")
-        word = word[order]
-        first = np.flatnonzero(np.diff(word, prepend=word[0] - 1)) if len(word) else np.empty(0, dtype=np.int64)
+        order = np.lexsort((place, key))
+        key, place = key[order], place[order]
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (key[1:] != key[:-1]) | (place[1:] != place[:-1])
+        first = np.flatnonzero(new)
         documents = pa.concat_arrays(ids).take(pa.array(text[order]))
-        lists = pa.ListArray.from_arrays(pa.array([*first, len(word)], pa.int32()), documents)
+        lists = pa.ListArray.from_arrays(pa.array([*first, len(key)], pa.int32()), documents)
         spelling = pa.array(spelling[order][first], pa.float32())
-        return pa.RecordBatch.from_arrays([pa.array(word[first]), spelling, lists], names=["word", "spelling", "ids"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key[first]), pa.array(place[first].astype(np.int8)), spelling, lists], names=["key", "place", "spelling", "ids"]
+        )
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, ids, size = [], [], 0
         for batch in batches:
-            found.append(_measure(batch.column(1), held.value)[2])
+            found.append(_measure(batch.column(1), held.value)[3])
             ids.append(batch.column(0))
-            size += len(found[-1].word)
-            if size > FLUSH_WORDS:
+            size += len(found[-1].key)
+            if size > FLUSH_RUNS:
                 yield listed(found, ids)
                 found, ids, size = [], [], 0
         if size:
             yield listed(found, ids)
 
-    surplus = F.col("odds") + F.col("spelling")
-    # log2(1 + 2**surplus), also where the power is too large for a double.
-    gain = F.greatest(surplus, F.lit(0.0)) + F.log2(1 + F.pow(F.lit(2.0), -F.abs(surplus)))
-    known = docs.mapInArrow(words, f"word long, spelling float, ids array<{kind}>").join(odds, "word")
-    gains = known.select("ids", (-gain).alias("bits")).select(
-        F.explode("ids").alias("doc_id"), "bits", F.lit(0).cast("long").alias("bytes"), F.lit(False).alias("toxic")
+    def gain(surplus: Column) -> Column:
+        # log2(1 + 2**surplus), also where the power is too large for a double.
+        return F.greatest(surplus, F.lit(0.0)) + F.log2(1 + F.pow(F.lit(2.0), -F.abs(surplus)))
+
+    by_word = gain(F.col("odds") + F.col("spelling"))
+    alone = F.lit(model.freed) + F.col("spelling") - by_word
+    after = F.when(F.col("place") == FOLLOWED, F.col("context")).otherwise(0.0)
+
+    def change(seen: str) -> Column:
+        by_pair = F.coalesce(gain(F.col(seen) + alone), F.lit(0.0))
+        return F.when(F.col("place") == PAIRED, -by_pair).otherwise(after - by_word)
+
+    known = docs.mapInArrow(runs, f"key long, place byte, spelling float, ids array<{kind}>").join(table, "key")
+    gains = known.select("ids", change("seen").alias("bits"), change("others").alias("others")).select(
+        F.explode("ids").alias("doc_id"), "bits", "others", F.lit(0).cast("long").alias("bytes"),
+        F.lit(False).alias("repetitive"), F.lit(False).alias("toxic"),
     )
-    every = docs.mapInArrow(totals, f"doc_id {kind}, bits double, bytes long, toxic boolean").union(gains)
+    every = docs.mapInArrow(
+        totals, f"doc_id {kind}, bits double, others double, bytes long, repetitive boolean, toxic boolean"
+    ).union(gains)
     return every.groupBy("doc_id").agg(
-        F.sum("bits").alias("bits"), F.sum("bytes").alias("bytes"), F.max("toxic").alias("toxic")
+        *(F.sum(c).alias(c) for c in ("bits", "others", "bytes")), *(F.max(c).alias(c) for c in ("repetitive", "toxic"))
     )
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None) -> DataFrame:
-    """(doc_id, perplexity, toxic) of ``docs(doc_id, text)``: per byte, null for empty texts."""
+    """(doc_id, perplexity, repetitive, toxic) of ``docs(doc_id, text)``: per byte, null for empty texts."""
 
     def texts(ids: DataFrame) -> DataFrame:
         return docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").select("text")
 
     learned = fit(texts(trusted), None if toxic is None else texts(toxic))
-    sizes = stored(measured(docs, *learned), "document-bits")
-    bits, size = sizes.join(trusted, "doc_id", "left_semi").agg(F.sum("bits"), F.sum("bytes")).first()
+    own = trusted.distinct().select(F.col("doc_id").alias("_id")).hint("merge")
+    sizes = measured(docs, *learned).join(own, F.col("doc_id") == F.col("_id"), "left")
+    sizes = stored(
+        sizes.withColumn("bits", F.when(F.col("_id").isNull(), F.col("bits")).otherwise(F.col("others"))).drop("others"),
+        "document-bits",
+    )
+    bits, size = sizes.where("_id IS NOT NULL").agg(F.sum("bits"), F.sum("bytes")).first()
     usual = USUAL_BYTES * bits / size if size else 0.0
     mean = (F.col("bits") + usual) / (F.col("bytes") + USUAL_BYTES)
-    return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"), "toxic")
+    return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"), "repetitive", "toxic")
 
 
 def judged(
     docs: DataFrame, trusted_ids: DataFrame, columns: list[str] | None = None, toxic_ids: DataFrame | None = None
 ) -> DataFrame:
-    """``docs(doc_id, text, lang, ...)`` with perplexity, threshold, toxic and keep.
+    """``docs(doc_id, text, lang, ...)`` with perplexity, threshold, repetitive,
+    toxic and keep.
 
     ``trusted_ids(doc_id)`` names the documents to learn from; they grow with the corpus
     and are joined by shuffle whatever their size.  A language gets a threshold of its own
@@ -303,7 +411,7 @@ def judged(
     the same id are judged together, as one text.  Columns of the added names are replaced.
     """
     corpus_session(docs.sparkSession)
-    docs = docs.drop("perplexity", "threshold", "toxic", "keep")
+    docs = docs.drop("perplexity", "threshold", "repetitive", "toxic", "keep")
     trusted = trusted_ids.select("doc_id").hint("merge")
     scores = perplexities(docs, trusted, toxic_ids)
     level = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
@@ -323,8 +431,8 @@ def judged(
         .join(scores, F.col("doc_id").eqNullSafe(F.col("_id")))
         .join(F.broadcast(own), "lang", "left")
         .withColumn("threshold", threshold)
-        .withColumn("keep", F.coalesce((F.col("perplexity") <= F.col("threshold")) & ~F.col("toxic"), F.lit(False)))
-        .select(*(columns or docs.columns), "perplexity", "threshold", "toxic", "keep")
+        .withColumn("keep", F.coalesce((F.col("perplexity") <= F.col("threshold")) & ~F.col("repetitive") & ~F.col("toxic"), F.lit(False)))
+        .select(*(columns or docs.columns), "perplexity", "threshold", "repetitive", "toxic", "keep")
     )
 
 
@@ -345,5 +453,5 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents the model finds too surprising or toxic."""
+    """Drop the documents the model finds too surprising, repetitive or toxic."""
     return judged(docs, trusted_labels(spark, folder), toxic_ids=toxic_labels(spark, folder)).where("keep").select(docs.columns)
