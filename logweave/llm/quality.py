@@ -98,15 +98,13 @@ def _pair_hash(before: str, word: str) -> Column:
 
 
 COUNTED = "kind byte, run long, before long, n long"
-WORD, PAIR, SPELLING, BEGINNING, TEXTS = range(5)
+WORD, PAIR, SPELLING = range(3)
 
 
-def _count(batches: Iterator[pa.RecordBatch], beginnings: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of whole words, by hash, of texts that hold a word after another, by both
-    hashes, of character runs, by code, of texts that hold each of the ``beginnings``, by
-    its place, and of all texts."""
+    hashes, and of character runs, by code."""
     runs, words, owners, size, texts = [], [], [], 0, 0
-    holding = np.zeros(len(beginnings), dtype=np.int64)
     spelling = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
 
     def rows(kind: int, keys: np.ndarray, n: np.ndarray, before: np.ndarray | None = None) -> pa.RecordBatch:
@@ -131,7 +129,6 @@ def _count(batches: Iterator[pa.RecordBatch], beginnings: np.ndarray) -> Iterato
 
     for batch in batches:
         data, starts = text_bytes(batch.column(0))
-        holding += word_beginnings.texts_holding(batch.column(0), beginnings)
         if len(data):
             first, last = word_bounds(data, starts)
             runs.append(_runs(data, starts))
@@ -146,8 +143,6 @@ def _count(batches: Iterator[pa.RecordBatch], beginnings: np.ndarray) -> Iterato
         yield from gathered()
     seen = np.flatnonzero(spelling)
     yield rows(SPELLING, seen, spelling[seen])
-    yield rows(BEGINNING, np.arange(len(holding)), holding)
-    yield rows(TEXTS, np.zeros(1, dtype=np.int64), np.array([texts]))
 
 
 def _discounts(counts: DataFrame) -> Callable[[Column], Column]:
@@ -192,8 +187,8 @@ class Model(NamedTuple):
     """``spelling[run]`` is in bits; ``freed`` are the bits that leaving the word counts
     costs.  ``common`` are hashes of frequent words, sorted, and ``odds`` log2 of how much
     likelier their counts make them than ``freed`` alone.  ``context`` are the bits that
-    leaving the pairs that begin with them costs.  ``toxic`` are hashes of word beginnings
-    that mark toxic texts, sorted."""
+    leaving the pairs that begin with them costs.  ``toxic`` are the marks of toxic
+    texts."""
 
     spelling: np.ndarray
     freed: float
@@ -211,12 +206,12 @@ def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFr
     ``seen`` is log2 of its count over what is freed after its first word, and ``others`` the
     same without one of the texts that hold it, null if there is no other.
 
-    ``toxic(text)`` are examples of toxic texts; without them, no text counts as toxic.
+    ``toxic(text, lang)`` are examples of toxic texts; without them, no text counts as toxic.
+    With them, ``texts`` need their ``lang`` too.
     """
-    none = np.empty(0, dtype=np.int64)
-    beginnings, share = word_beginnings.frequent_beginnings(toxic) if toxic is not None else (none, none)
     counts = stored(
-        texts.mapInArrow(lambda batches: _count(batches, beginnings), COUNTED)
+        texts.select("text")
+        .mapInArrow(_count, COUNTED)
         .groupBy("kind", "run", "before")
         .agg(F.sum("n").alias("n")),
         "word-and-run-counts",
@@ -245,15 +240,13 @@ def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFr
     rare = known.where(~is_common).select(
         F.col("word").alias("key"), "odds", "context", nothing.alias("seen"), nothing.alias("others")
     )
-    holding = counts.where(F.col("kind") == BEGINNING).orderBy("run").toPandas()["n"].to_numpy(dtype=np.int64)
-    all_texts = counts.where(F.col("kind") == TEXTS).agg(F.sum("n")).first()[0] or 0
     model = Model(
         _spelling_bits(counts.where(F.col("kind") == SPELLING).select("run", "n")),
         float(-np.log2(freed)),
         common["word"].to_numpy(dtype=np.int64),
         common["odds"].to_numpy(dtype=np.float64),
         common["context"].to_numpy(dtype=np.float64),
-        word_beginnings.marks(beginnings, share, holding, all_texts) if len(holding) else none,
+        np.empty(0, dtype=np.int64) if toxic is None else word_beginnings.find_marks(toxic, texts),
     )
     return model, rare.union(pairs)
 
@@ -304,21 +297,21 @@ def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def measured(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
-    """(doc_id, bits, others, bytes, repetitive, toxic) of ``docs(doc_id, text)``, one row for
-    each id.  ``others`` are the bits of a text that the model has learned from, by the pairs
+    """(doc_id, bits, others, bytes, repetitive, toxic) of ``docs(doc_id, text, lang)``, one
+    row for each id.  ``others`` are the bits of a text that the model has learned from, by the pairs
     of the other texts.
 
     A task lists the documents of each word and pair once for about four million of them, so
     that a very frequent one is a few rows to the join.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", "lang")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits, size, repetitive, _ = _measure(batch.column(1), held.value)
-            toxic = word_beginnings.marked(batch.column(1), held.value.toxic)
+            toxic = word_beginnings.marked(batch.column(1), batch.column(2), held.value.toxic)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, (bits, bits, size, repetitive, toxic))],
                 names=["doc_id", "bits", "others", "bytes", "repetitive", "toxic"],
@@ -378,12 +371,12 @@ def measured(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None) -> DataFrame:
-    """(doc_id, perplexity, repetitive, toxic) of ``docs(doc_id, text)``: per byte, null for empty texts."""
+    """(doc_id, perplexity, repetitive, toxic) of ``docs(doc_id, text, lang)``: per byte, null for empty texts."""
 
     def texts(ids: DataFrame) -> DataFrame:
-        return docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").select("text")
+        return docs.select("doc_id", "text", "lang").join(ids.hint("merge"), "doc_id", "left_semi").select("text", "lang")
 
-    learned = fit(texts(trusted), None if toxic is None else texts(toxic))
+    learned = fit(stored(texts(trusted), "trusted-texts"), None if toxic is None else texts(toxic))
     own = trusted.distinct().select(F.col("doc_id").alias("_id")).hint("merge")
     sizes = measured(docs, *learned).join(own, F.col("doc_id") == F.col("_id"), "left")
     sizes = stored(
