@@ -1,15 +1,12 @@
-"""Main text of web pages, found by agreement among the pages of a host.
+"""Main text of web pages: all their text outside menus, adverts and the like.
 
-Every page proposes the container that holds most of its text outside menus,
-adverts and the like, named by the tags and classes on the way to it.  The pages of
-a host vote; each page is then read again with its host's winner.
+Such parts are known by their tags and by the words in class, id and role.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.common import corpus_session, stored
+from logweave.llm.common import corpus_session
 from logweave.session import table_path
 
 # Comments, elements whose content is no text, and tags, quoted attributes included.
@@ -37,8 +34,7 @@ BLOCKS = frozenset(
     " footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot"
     " th thead tr ul".split()
 )
-CONTAINERS = frozenset("article body div main section td".split())
-# Elements, and words in class, id and role, of what is not the page's own text.
+# Elements, and names in class, id and role, of what is not the page's own text.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -49,23 +45,20 @@ CLOSED_BY_BLOCK = frozenset(["p"])
 
 
 class Block(NamedTuple):
-    """A run of text between block tags: the containers around it, and whether it is
-    part of a menu, an advert or the like."""
+    """A run of text between block tags, and whether it is part of a menu, an advert or the like."""
 
-    paths: tuple[str, ...]
     text: str
     aside: bool
 
 
-def _general(tag: str, names: list[str]) -> str:
-    """Tag and classes without the digits that differ from page to page."""
-    classes = sorted({re.sub(r"\d+", "", n) for n in names} - {""})
-    return ".".join([tag, *classes])
+def _aside(tag: str, attributes: str) -> bool:
+    names = [n for m in NAMES.finditer(attributes) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())]
+    return tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(names))
 
 
 def blocks(source: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space reduced and references decoded."""
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, bool]] = []
     text: list[str] = []
     end = 0
 
@@ -73,12 +66,7 @@ def blocks(source: str) -> Iterator[Block]:
         found = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if found:
-            paths, path = [], ""
-            for tag, name, _ in stack:
-                path = f"{path}>{name}"
-                if tag in CONTAINERS:
-                    paths.append(path)
-            yield Block(tuple(paths), found, any(aside for _, _, aside in stack))
+            yield Block(found, any(aside for _, aside in stack))
 
     for match in TAG.finditer(source):
         text.append(source[end : match.start()])
@@ -99,81 +87,29 @@ def blocks(source: str) -> Iterator[Block]:
             stack.pop()
         if tag in VOID:
             continue
-        names = [n for m in NAMES.finditer(match[4]) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())]
-        aside = tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(names))
-        stack.append((tag, _general(tag, names), aside))
+        stack.append((tag, _aside(tag, match[4])))
     text.append(source[end:] if not source.startswith("<", end) else "")
     yield from flush()
 
 
-def proposal(source: str) -> tuple[str, int] | None:
-    """The smallest container with most of the page's text, and that text's length."""
-    held: dict[str, int] = defaultdict(int)
-    total = 0
-    for block in blocks(source):
-        if not block.aside:
-            total += len(block.text)
-            for path in block.paths:
-                held[path] += len(block.text)
-    large = [path for path, size in held.items() if 10 * size >= 9 * total]
-    if not large:
-        return None
-    best = max(large, key=lambda path: (path.count(">"), path))
-    return best, held[best]
-
-
-def main_text(source: str, path: str | None) -> str:
-    """The page's blocks inside the container, one per line.
-
-    A page without text in that container is read by its own proposal.
-    """
-    found = [b for b in blocks(source) if not b.aside]
-    inside = [b.text for b in found if path in b.paths]
-    if not inside and found:
-        own = proposal(source)
-        inside = [b.text for b in found if own is None or own[0] in b.paths]
-    return "\n".join(inside)
-
-
-def host_of(url) -> F.Column:
-    """The lower-case host name of a URL; empty where there is none."""
-    return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit("")))
+def main_text(source: str) -> str:
+    """The page's blocks outside menus, adverts and the like, one per line."""
+    return "\n".join(b.text for b in blocks(source) if not b.aside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` with their main text: page_id, url, text.
 
-    Null and empty pages have an empty text.  Pages without a URL vote together.
+    Null and empty pages have an empty text.
     """
     corpus_session(pages.sparkSession)
-    pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(h, *p) for h, s in zip(batch["host"], batch["html"], strict=True) if s and (p := proposal(s))]
-            yield pd.DataFrame(rows, columns=["host", "path", "size"])
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = batch.pop("path")
-            batch["text"] = [main_text(s, p) if s else "" for s, p in zip(batch.pop("html"), paths, strict=True)]
+            batch["text"] = [main_text(s) if s else "" for s in batch.pop("html")]
             yield batch
 
-    votes = (
-        pages.select("host", "html")
-        .mapInPandas(propose, "host string, path string, size long")
-        .groupBy("host", "path")
-        .agg(F.count(F.lit(1)).alias("pages"), F.sum("size").alias("size"))
-    )
-    winners = stored(
-        votes.groupBy("host").agg(F.max(F.struct("pages", "size", "path")).alias("best")).select("host", "best.path"),
-        "host-paths",
-    )
-    return (
-        pages.join(winners, "host", "left")
-        .select("page_id", "url", "html", "path")
-        .mapInPandas(extract, "page_id long, url string, text string")
-    )
+    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
