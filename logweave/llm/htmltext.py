@@ -1,12 +1,15 @@
 """Main text of web pages: all their text outside menus, adverts and the like.
 
-Such parts are known by their tags and by the words in class, id and role.
+Such parts are known by their tags and by the names in class, id and role.  A name may
+also tell what a wrapper around the whole page contains, and some pages are one form, so
+what holds most of a page's text is not left out for a form or the end of a name.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,21 +47,34 @@ ASIDE_NAMES = frozenset(
 CLOSED_BY_BLOCK = frozenset(["p"])
 
 
+# How surely an element is not part of the main text: by its tag or a whole name, or by
+# the last part of a name or as a form.
+OWN, LIKELY, SURE = range(3)
+
+
 class Block(NamedTuple):
-    """A run of text between block tags, and whether it is part of a menu, an advert or the like."""
+    """A run of text between block tags, and the elements around it that may not be part of
+    the main text: their numbers and how sure that is."""
 
     text: str
-    aside: bool
+    asides: tuple[tuple[int, int], ...]
 
 
-def _aside(tag: str, attributes: str) -> bool:
-    names = [n for m in NAMES.finditer(attributes) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())]
-    return tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(names))
+def _aside(tag: str, attributes: str) -> int:
+    if tag in ("html", "body", "article", "main"):
+        return OWN
+    names = {n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    # Numbers at the end of a name differ from page to page.
+    names = {re.sub(r"[\d_-]+$", "", n) for n in names}
+    if (tag in ASIDE_TAGS and tag != "form") or not ASIDE_NAMES.isdisjoint(names):
+        return SURE
+    last = {re.split(r"[_-]", n)[-1] for n in names}
+    return LIKELY if tag == "form" or not ASIDE_NAMES.isdisjoint(last) else OWN
 
 
 def blocks(source: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space reduced and references decoded."""
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, int, int]] = []
     text: list[str] = []
     end = 0
 
@@ -66,9 +82,9 @@ def blocks(source: str) -> Iterator[Block]:
         found = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if found:
-            yield Block(found, any(aside for _, aside in stack))
+            yield Block(found, tuple((element, aside) for _, element, aside in stack if aside != OWN))
 
-    for match in TAG.finditer(source):
+    for number, match in enumerate(TAG.finditer(source)):
         text.append(source[end : match.start()])
         end = match.end()
         tag = (match[3] or "").lower()
@@ -87,14 +103,27 @@ def blocks(source: str) -> Iterator[Block]:
             stack.pop()
         if tag in VOID:
             continue
-        stack.append((tag, _aside(tag, match[4])))
+        stack.append((tag, number, _aside(tag, match[4])))
     text.append(source[end:] if not source.startswith("<", end) else "")
     yield from flush()
 
 
 def main_text(source: str) -> str:
-    """The page's blocks outside menus, adverts and the like, one per line."""
-    return "\n".join(b.text for b in blocks(source) if not b.aside)
+    """The page's blocks outside menus, adverts and the like, one per line.
+
+    If these hold all text, those that hold most of it are read.
+    """
+    found = list(blocks(source))
+    held: Counter[int] = Counter()
+    for block in found:
+        for element, _ in block.asides:
+            held[element] += len(block.text)
+    total = sum(len(block.text) for block in found)
+    for most in (LIKELY, SURE):
+        inside = [b.text for b in found if all(aside <= most and 2 * held[element] > total for element, aside in b.asides)]
+        if inside:
+            return "\n".join(inside)
+    return ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
