@@ -35,9 +35,10 @@ def _matrix(packed: bytes, rows: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, group: str) -> DataFrame:
-    """One row per group: ids and vectors of a few thousand rows, as bytes."""
+    """One row per group: ids, in order, and vectors of a few thousand rows, as bytes."""
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
         return pd.DataFrame({
             group: [rows[group].iloc[0]],
             "n": [len(rows)],
@@ -72,6 +73,25 @@ def close_products(
     return rows, asked, block[rows] @ queries[asked].T
 
 
+def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per query (column) the k-th best score, -inf where there are fewer."""
+    if len(scores) < k:
+        return np.full(scores.shape[1], -np.inf)
+    return np.partition(scores, len(scores) - k, axis=0)[len(scores) - k]
+
+
+def best_rows(scores: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of rows and queries of the k best scores per query that reach ``least``.
+
+    Of equal scores the first rows are taken, so that no query gets more than k.
+    """
+    floor = np.maximum(least, kth_best(scores, k))
+    above = scores > floor
+    tied = (scores == floor) & (scores > -np.inf)
+    room = k - above.sum(axis=0)
+    return np.nonzero(above | (tied & (tied.cumsum(axis=0, dtype=np.int32) <= room)))
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     """The k best partners of every query among all other rows of
     ``vectors(vec_id, vector array<long>)``: query_id, rank, vec_id, score.
@@ -113,17 +133,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
         scores[ids[rows][:, None] == np.frombuffer(row.query_ids, dtype="<i8")[asked]] = -np.inf
         return scores, ids[rows], asked
 
-    def reached(scores: np.ndarray) -> np.ndarray:
-        """Per query the k-th best score, -inf where there are fewer."""
-        if len(scores) < k:
-            return np.full(scores.shape[1], -np.inf)
-        return np.partition(scores, len(scores) - k, axis=0)[len(scores) - k]
-
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # k rows of one block reach the k-th score there, so the answer reaches it too.
         for batch in batches:
             batch["least"] = [
-                reached(products(row, np.full(row.query_n, -np.inf))[0]) for row in batch.itertuples(index=False)
+                kth_best(products(row, np.full(row.query_n, -np.inf))[0], k) for row in batch.itertuples(index=False)
             ]
             yield batch[["query_part", "query_n", "query_ids", "query_data", "least"]]
 
@@ -132,8 +146,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
             for row in batch.itertuples(index=False):
                 least = np.asarray(row.least, dtype="float64")
                 scores, ids, asked = products(row, least)
-                floor = np.maximum(least[asked], reached(scores))
-                at, query = np.nonzero((scores >= floor) & (scores > -np.inf))
+                at, query = best_rows(scores, least[asked], k)
                 query_ids = np.frombuffer(row.query_ids, dtype="<i8")[asked]
                 yield pd.DataFrame({
                     "query_id": query_ids[query], "vec_id": ids[at], "score": scores[at, query].astype("int64"),
