@@ -38,7 +38,6 @@ FLUSH_BYTES = 1 << 23
 FLUSH_RUNS = 1 << 22
 # A word is common if it is at least one in this many of the trusted text.
 COMMON_WORDS = 500_000
-LANGUAGES = 10_000
 QUANTILE = 0.98
 MARGIN = 1.2
 # Bytes of usual text added to each document, so that a few odd letters do not
@@ -396,9 +395,8 @@ def judged(
     toxic and keep.
 
     ``trusted_ids(doc_id)`` names the documents to learn from; they grow with the corpus
-    and are joined by shuffle whatever their size.  A language gets a threshold of its own
-    if it has at least one in ten thousand trusted documents, which bounds the number of
-    thresholds; the others share the threshold of all.  ``toxic_ids(doc_id)`` names examples
+    and are joined by shuffle whatever their size.  Each language with trusted
+    documents has a threshold of its own; the others share the threshold of all.  ``toxic_ids(doc_id)`` names examples
     of toxic texts; documents with words that mark such texts are rejected.  Without any
     trusted document every text is kept.  Empty and null texts hold nothing to keep and are rejected.  Rows with
     the same id are judged together, as one text.  Columns of the added names are replaced.
@@ -409,20 +407,14 @@ def judged(
     scores = perplexities(docs, trusted, toxic_ids)
     level = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
     learned = stored(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"), "trusted-scores")
-    overall, rows = learned.agg(level, F.count("perplexity")).first()
-    own = (
-        learned.where("lang IS NOT NULL")
-        .groupBy("lang")
-        .agg(level.alias("threshold"), F.count("perplexity").alias("_n"))
-        .where(F.col("_n") >= max(1, rows // LANGUAGES))
-        .drop("_n")
-    )
+    overall = learned.agg(level).first()[0]
+    own = stored(learned.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("threshold")), "thresholds")
     scores = scores.withColumnRenamed("doc_id", "_id")
     threshold = F.coalesce("threshold", F.lit(float("inf") if overall is None else overall))
     return (
         docs.select(*dict.fromkeys([*(columns or docs.columns), "doc_id", "lang"]))
         .join(scores, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .join(F.broadcast(own), "lang", "left")
+        .join(own, "lang", "left")
         .withColumn("threshold", threshold)
         .withColumn("keep", F.coalesce((F.col("perplexity") <= F.col("threshold")) & ~F.col("repetitive") & ~F.col("toxic"), F.lit(False)))
         .select(*(columns or docs.columns), "perplexity", "threshold", "repetitive", "toxic", "keep")
