@@ -61,7 +61,7 @@ def generate_transactions(
 
 
 def append_round_robin(
-    rows: DataFrame, log: DataFrame, topic: str, partitions: int, write_time: Column | None = None
+    rows: DataFrame, log: DataFrame | None, topic: str, partitions: int, write_time: Column | None = None
 ) -> DataFrame:
     """Records to append to ``topic``: row ``seq`` goes to partition
     ``seq mod partitions`` at offset ``E(p) + 1 + seq div partitions``, where
@@ -69,20 +69,20 @@ def append_round_robin(
 
     ``rows`` holds ``seq`` (0, 1, 2, ... without gaps) and text ``value``.  The
     existing log is only read: one aggregate over the topic's partitions, whose
-    size is bounded by the partition count.
+    size is bounded by the partition count.  Without ``log``, offsets start at 0 for
+    ``AppendedLog.append``, which knows where each partition ends.
     """
-    ends = (
-        log.where(F.col("topic") == F.lit(topic))
-        .groupBy("partition")
-        .agg(F.max("offset").alias("end"))
-    )
     placed = rows.select(
         "seq",
         "value",
         F.pmod(F.col("seq"), F.lit(partitions)).cast("int").alias("partition"),
         F.floor(F.col("seq") / F.lit(partitions)).cast("bigint").alias("slot"),
     )
-    joined = placed.join(broadcast_if_small(ends), "partition", "left")
+    if log is None:
+        joined = placed.withColumn("end", F.lit(-1).cast("bigint"))
+    else:
+        ends = log.where(F.col("topic") == F.lit(topic)).groupBy("partition").agg(F.max("offset").alias("end"))
+        joined = placed.join(broadcast_if_small(ends), "partition", "left")
     return joined.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),

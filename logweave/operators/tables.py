@@ -18,6 +18,8 @@ from logweave.operators.running import position_bucket, previous_value, running_
 from logweave.sources.logs import ENVELOPE_COLUMNS
 
 LOG_ORDER = ["offset", "partition"]
+# What a stored latest-value table keeps of a key's latest record.
+STORED_COLUMNS = ("value", "partition", "offset")
 
 
 def latest_records(changes: DataFrame, keys=("key",), columns=tuple(ENVELOPE_COLUMNS)) -> DataFrame:
@@ -42,9 +44,15 @@ def latest_value_table(changes: DataFrame, key_bytes: bool = False) -> DataFrame
     A key whose latest record is a tombstone has no row; an empty value is a
     value, not a delete.  With ``key_bytes`` keys stay as sent, which tells keys
     apart that are not valid UTF-8."""
-    latest = latest_records(changes, columns=("value", "partition", "offset")).where(F.col("value").isNotNull())
+    return live_values(latest_records(changes, columns=STORED_COLUMNS), key_bytes)
+
+
+def live_values(stored: DataFrame, key_bytes: bool = False) -> DataFrame:
+    """The live keys of a stored table (see ``merge_latest_values``), values as text."""
     key = F.col("key") if key_bytes else decode_utf8("key").alias("key")
-    return latest.select(key, decode_utf8("value").alias("value"), "partition", "offset")
+    return stored.where(F.col("value").isNotNull()).select(
+        key, decode_utf8("value").alias("value"), "partition", "offset"
+    )
 
 
 def compact_log(changes: DataFrame) -> DataFrame:
@@ -119,31 +127,11 @@ def table_group_changelog(changes: DataFrame) -> DataFrame:
 def merge_latest_values(stored: DataFrame, batch_changes: DataFrame) -> DataFrame:
     """A stored latest-value table after applying a batch of keyed changes.
 
-    Per key the batch's latest record applies only when its offset is greater
-    than the stored row's, or the key is not stored: a tombstone deletes, other
-    values set value, partition and offset.  Applying the same batch twice
-    changes nothing.  Keys are joined in the form the table stores, text or bytes;
-    only bytes keep keys apart that are not valid UTF-8.
+    The stored table holds each key's latest record as ``key, value, partition,
+    offset``, keys and values as sent.  Deleted keys stay in it with a null value, so
+    that an older record arriving later can't revive them; ``live_values`` leaves them
+    out.  A record of the batch applies if it is later than the stored one.  The result
+    doesn't depend on how the log is cut into batches, nor on repeated batches.
     """
-    key = F.col("key") if isinstance(stored.schema["key"].dataType, BinaryType) else decode_utf8("key").alias("key")
-    batch = latest_records(batch_changes, columns=("value", "partition", "offset")).select(
-        key,
-        decode_utf8("value").alias("b_value"),
-        F.col("value").isNull().alias("b_delete"),
-        F.col("partition").alias("b_partition"),
-        F.col("offset").alias("b_offset"),
-    )
-    merged = stored.join(batch, "key", "full_outer")
-    applies = F.col("b_offset").isNotNull() & (
-        F.col("offset").isNull() | (F.col("b_offset") > F.col("offset"))
-    )
-    result = merged.select(
-        "key",
-        F.when(applies, F.col("b_value")).otherwise(F.col("value")).alias("value"),
-        F.when(applies, F.col("b_partition")).otherwise(F.col("partition")).alias("partition"),
-        F.when(applies, F.col("b_offset")).otherwise(F.col("offset")).alias("offset"),
-        (applies & F.col("b_delete")).alias("deleted"),
-    )
-    return result.where(~F.col("deleted") & F.col("offset").isNotNull()).select(
-        "key", "value", "partition", "offset"
-    )
+    columns = ["key", *STORED_COLUMNS]
+    return latest_records(stored.select(*columns).unionByName(batch_changes.select(*columns)), columns=STORED_COLUMNS)

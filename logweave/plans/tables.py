@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.codecs import count_to_bytes
-from logweave.functions.text import decode_utf8
 from logweave.operators import tables
 from logweave.operators.appends import keyed_append
 from logweave.operators.running import position_bucket
 from logweave.plans.common import DEFAULT_CUTOFF, instant, log
+from logweave.session import scratch_path
 from logweave.sinks.files import VersionedTable, write_log
 
 CHANGES = "preference_changes"
@@ -48,12 +48,18 @@ def table_group_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_keyed_changes(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The table stored at ``cutoff`` after applying the changes that arrived
-    at or after it."""
+    """The live keys of the table stored at ``cutoff``, after applying the changes that
+    arrived at or after it."""
     log_rows = changes(spark, folder)
-    stored = tables.latest_value_table(log_rows.where(F.col("timestamp") < instant(cutoff)), key_bytes=True)
-    batch = log_rows.where(F.col("timestamp") >= instant(cutoff))
-    return tables.merge_latest_values(stored, batch).withColumn("key", decode_utf8("key"))
+    table = VersionedTable(spark, scratch_path(spark, "latest-values"))
+    table.create(stored_values(log_rows.where(F.col("timestamp") < instant(cutoff))))
+    merge_changes_into(table, log_rows.where(F.col("timestamp") >= instant(cutoff)), "after-cutoff")
+    return tables.live_values(table.current())
+
+
+def stored_values(log_rows: DataFrame) -> DataFrame:
+    """The first version of a stored latest-value table, deleted keys included."""
+    return tables.latest_records(log_rows, columns=tables.STORED_COLUMNS)
 
 
 def merge_changes_into(table: VersionedTable, batch_changes: DataFrame, batch_id: str) -> bool:

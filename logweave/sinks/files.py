@@ -9,7 +9,7 @@ at-least-once).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +86,10 @@ class VersionedTable:
         rows = self._manifest()
         return max((r.version for r in rows), default=-1)
 
+    def created_by(self) -> str:
+        """The id of the batch that stored the first version."""
+        return min(self._manifest()).batch_id
+
     def applied(self, batch_id: str) -> bool:
         return any(r.batch_id == batch_id for r in self._manifest())
 
@@ -104,12 +108,32 @@ class VersionedTable:
         self._commit(change(self.current()), self.version() + 1, batch_id)
         return True
 
-    def _commit(self, df: DataFrame, version: int, batch_id: str) -> None:
+    def _write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+
+    def _commit(self, df: DataFrame, version: int, batch_id: str) -> None:
+        self._write(df, version)
         entry = self.spark.createDataFrame([(version, batch_id)], self.MANIFEST)
         entry.write.mode("append").parquet(f"{self.path}/_manifest")
 
 
+class VersionedTables(VersionedTable):
+    """Several tables that change together: one recorded merge gives each a new version,
+    or none of them.  ``create`` and ``merge`` take and return the tables by name."""
+
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]):
+        super().__init__(spark, path)
+        self.names = names
+
+    def current(self) -> dict[str, DataFrame]:
+        version = self.version()
+        return {name: self.spark.read.parquet(f"{self.path}/version={version}/{name}") for name in self.names}
+
+    def _write(self, df: dict[str, DataFrame], version: int) -> None:
+        for name in self.names:
+            df[name].write.mode("overwrite").parquet(f"{self.path}/version={version}/{name}")
+
+
 def idempotent_batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function writing micro-batch ``N`` to ``path/batch_id=N``
     with overwrite, so a batch replayed after a failure rewrites the same rows

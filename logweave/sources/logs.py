@@ -93,7 +93,12 @@ def scan_from_position(
     latest is the end of the partition when the scan starts, so it keeps no row
     of a batch dump.  The parameter map is small and becomes one CASE
     expression, evaluated in generated code with no join.
+
+    The end of a partition moves while a stream runs, so a stream that starts there
+    needs the positions fixed first: see ``streaming.start``.
     """
+    if logs.isStreaming and LATEST in {default, *starts.values()}:
+        raise ValueError("a stream that starts at the latest records takes its positions from start_positions")
 
     def keep(position: int) -> Column:
         if position == EARLIEST:

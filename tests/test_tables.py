@@ -1,3 +1,4 @@
+import random
 
 from pyspark.sql import functions as F
 
@@ -37,12 +38,38 @@ def test_changelog_retracts_before_adding(spark):
 
 
 def test_merge_applies_newer_changes_only(spark):
-    stored = tables.latest_value_table(change_log(spark, CHANGES[:3]))
+    stored = table_jobs.stored_values(change_log(spark, CHANGES[:3]))
     batch = change_log(spark, CHANGES[3:] + [("a", "old", 1)])
     merged = tables.merge_latest_values(stored, batch)
-    assert {r.key: r.value for r in merged.collect()} == {"a": "y", "c": "y"}
+    assert {r.key: r.value for r in tables.live_values(merged).collect()} == {"a": "y", "c": "y"}
     again = tables.merge_latest_values(merged, batch)
-    assert sorted(again.collect()) == sorted(merged.collect())
+    assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
+
+
+def test_merges_equal_the_whole_log_however_it_is_split(spark):
+    """Random logs, deletes and equal offsets in two partitions included, arrive in
+    random order and batches."""
+    from conftest import envelope_rows
+
+    draw = random.Random(8)
+    for _ in range(8):
+        positions = draw.sample([(p, o) for p in (0, 1) for o in range(20)], 30)
+        rows = [(f"k{draw.randrange(6)}", draw.choice([None, "", "A", "B"]), "t", p, o) for p, o in positions]
+        cuts = sorted(draw.sample(range(31), 2))
+        merged = table_jobs.stored_values(envelope_rows(spark, rows[: cuts[0]]))
+        for part in (rows[cuts[0] : cuts[1]], rows[cuts[1] :], rows[: cuts[1]]):
+            merged = tables.merge_latest_values(merged, envelope_rows(spark, part))
+        expected = {}
+        for key, value, _, p, o in sorted(rows, key=lambda r: (r[4], r[3])):
+            expected[key] = (value, p, o)
+        live = [(k, *rest) for k, rest in expected.items() if rest[0] is not None]
+        assert sorted(map(tuple, tables.live_values(merged).collect())) == sorted(live)
+
+
+def test_a_deleted_key_is_not_revived_by_an_older_record(spark):
+    stored = table_jobs.stored_values(change_log(spark, [("a", "x", 1), ("a", None, 10)]))
+    merged = tables.merge_latest_values(stored, change_log(spark, [("a", "late", 5)]))
+    assert tables.live_values(merged).isEmpty() and merged.first().offset == 10
 
 
 def test_data_folder_laws(spark, sf001):
@@ -79,8 +106,8 @@ def test_keys_with_different_invalid_bytes_stay_apart_in_merges(spark):
     # Made-up keys that are not valid UTF-8 and decode to the same text.
     first = envelope_rows(spark, [(b"k\xff", "A", "t", 0, 1), (b"k\xfe", "B", "t", 0, 2)])
     later = envelope_rows(spark, [(b"k\xff", "C", "t", 0, 3), (b"k\xfe", None, "t", 0, 4)])
-    stored = tables.latest_value_table(first, key_bytes=True)
-    merged = tables.merge_latest_values(stored, later)
+    stored = table_jobs.stored_values(first)
+    merged = tables.live_values(tables.merge_latest_values(stored, later), key_bytes=True)
     assert [(bytes(r.key), r.value, r.offset) for r in merged.collect()] == [(b"k\xff", "C", 3)]
     whole = tables.latest_value_table(first.union(later), key_bytes=True)
     assert sorted(merged.collect()) == sorted(whole.collect())
