@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
 
-# A payload is read as the only element of an array, so that text after the object,
-# or a second object, shows.  Fields stay variants until their JSON type is checked.
-VALUE_SCHEMA = "ARRAY<STRUCT<name: VARIANT, amount: VARIANT, time: VARIANT>>"
+# Fields stay variants until their JSON type is checked.
+VALUE_FIELDS = "name: VARIANT, amount: VARIANT, time: VARIANT"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # ISO-8601 date-time with seconds, an optional fraction of up to 9 digits and
@@ -35,22 +34,27 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), F.try_to_timestamp(text))
 
 
-def _closes_early(text: Column) -> Column:
-    """Whether a payload ends the array put around it: the same text inside an object
-    is malformed then."""
-    inside = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit("}")),
-        "value STRUCT<name: VARIANT>, malformed STRING",
-        STRICT_JSON | {"columnNameOfCorruptRecord": "malformed"},
-    )
-    return F.when(F.contains(text, F.lit("]")), inside["malformed"].isNotNull()).otherwise(F.lit(False))
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _in_array(text: Column, fields: str) -> Column:
+    """The text parsed as the first element of an array, before an element that holds a
+    hash of the text.  Text after the object, a second object or a bracket that closes
+    the array early show in what comes second."""
+    array = F.concat(F.lit("["), text, F.lit(',{"end_mark":"'), _end_mark(text), F.lit('"}]'))
+    return F.from_json(array, f"ARRAY<STRUCT<{fields}, end_mark: STRING>>", STRICT_JSON)
+
+
+def _only_object(text: Column, array: Column) -> Column:
+    """The first element of ``_in_array`` if the text is exactly one JSON object."""
+    alone = F.is_valid_utf8(text) & (F.get(array, F.lit(1))["end_mark"] == _end_mark(text))
+    return F.when(alone & (F.size(array) == 2), F.get(array, F.lit(0)))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one JSON object."""
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRUCT<name: VARIANT>>", STRICT_JSON)
-    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
-    return F.coalesce(F.is_valid_utf8(text) & one & ~_closes_early(text), F.lit(False))
+    return _only_object(text, _in_array(text, "name: VARIANT")).isNotNull()
 
 
 def classify_transactions(logs: DataFrame) -> DataFrame:
@@ -58,26 +62,13 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
 
     Each payload is parsed once.  The parse sits in a one-row ``inline``, a plan
     node filters cannot be pushed below, so filtering on the outcome does not
-    re-run the parser.  Only payloads with a ``]`` are parsed a second time, because
-    that could close the array around them early.  A narrow projection: it runs
-    where the rows are read, before any shuffle.
+    re-run the parser.  A narrow projection: it runs where the rows are read, before any
+    shuffle.
     """
     text = F.col("value").cast("string")
-    parsed = logs.select(
-        *LOG_COLUMNS,
-        F.inline(
-            F.array(
-                F.struct(
-                    (F.is_valid_utf8(text) & ~_closes_early(text)).alias("_whole"),
-                    F.from_json(F.concat(F.lit("["), text, F.lit("]")), VALUE_SCHEMA, STRICT_JSON).alias("_objects"),
-                )
-            )
-        ),
-    )
-    single = F.col("_whole") & (F.size("_objects") == 1)
+    parsed = logs.select(*LOG_COLUMNS, F.inline(F.array(F.struct(_in_array(text, VALUE_FIELDS).alias("_array")))))
     typed = parsed.select(
-        *LOG_COLUMNS,
-        F.inline(F.array(F.struct(F.when(single, F.get("_objects", F.lit(0))).alias("_object")))),
+        *LOG_COLUMNS, F.inline(F.array(F.struct(_only_object(text, F.col("_array")).alias("_object"))))
     )
     kinds = {name: F.schema_of_variant(F.col(f"_object.{name}")) for name in ("name", "amount", "time")}
     fields = {

@@ -15,9 +15,11 @@ from logweave.functions.codecs import format_instant, json_bytes
 from logweave.operators import balances, transactions
 from logweave.operators.appends import keyed_append
 from logweave.operators.records import dedupe_records
+from logweave.operators.repairs import replay_rejects
 from logweave.operators.running import position_bucket
 from logweave.plans.common import DEFAULT_CUTOFF, instant, log
-from logweave.sinks.files import VersionedTable, write_log, write_table
+from logweave.session import scratch_path
+from logweave.sinks.files import VersionedTable, VersionedTables, write_log, write_table
 
 LEDGER = "ledger_records"
 
@@ -140,6 +142,23 @@ def dedupe_retries(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_records(ledger(spark, folder))
 
 
+def replay_transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances of the ledger and the branch ledger after repairing quarantined records
+    whose amount is a whole number in another notation.
+
+    Producers have sent amounts as text or with a fraction; their transactions belong in
+    the balances once someone looks at the quarantine.
+    """
+    records = ledger(spark, folder).unionByName(log(spark, folder, "branch_ledger_records"))
+    stored = VersionedTables(spark, scratch_path(spark, "replayed-rejects"), ["balances", "rejects"])
+    stored.create({
+        "balances": balances.account_balances(transactions.decode_transactions(records)),
+        "rejects": transactions.transaction_rejects(records),
+    })
+    replay_rejects(stored, "first-replay")
+    return stored.current()["balances"]
+
+
 def run_balance_job(spark: SparkSession, folder: str, out: str) -> None:
     """The full batch balance job: quarantine rejects, write the balance table
     keyed by account and publish each balance as a JSON record to a log."""
@@ -219,6 +238,27 @@ SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
 FROM accepted GROUP BY key
 """
 
+_BOTH_LEDGERS_CTE = CLASSIFIED_TRANSACTIONS_CTE.replace(
+    "FROM ledger_records", "FROM (SELECT * FROM ledger_records UNION ALL SELECT * FROM branch_ledger_records)"
+)
+
+REPLAYED_BALANCES_SQL = f"""
+WITH {_BOTH_LEDGERS_CTE},
+numbers AS (
+    SELECT decode(key) AS key, time, json_extract_string(j, '$.amount') AS amount
+    FROM classified WHERE reason = 'bad_amount' AND time IS NOT NULL AND amount_type IN ('VARCHAR', 'DOUBLE')
+),
+repaired AS (
+    SELECT key, CAST(CAST(amount AS DECIMAL(38, 9)) AS BIGINT) AS amount, time
+    FROM numbers
+    WHERE regexp_full_match(amount, '-?(0|[1-9][0-9]*)([.][0-9]+)?')
+      AND try_cast(amount AS DECIMAL(38, 9)) % 1 = 0
+)
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
+       greatest(max(time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
+FROM (SELECT key, amount, time FROM accepted UNION ALL SELECT key, amount, time FROM repaired) GROUP BY key
+"""
+
 DAILY_ACCOUNT_STATEMENTS_SQL = f"""
 WITH {CLASSIFIED_TRANSACTIONS_CTE},
 days AS (
@@ -307,6 +347,36 @@ SELECT encode(key) AS key,
 FROM balances
 """
 
+BALANCE_UPDATES_LOG_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE},
+batches AS (
+    SELECT key, CASE WHEN "timestamp" < TIMESTAMPTZ '2026-03-11 00:00:00+00' THEN 0
+                     WHEN "timestamp" < TIMESTAMPTZ '2026-03-21 00:00:00+00' THEN 1 ELSE 2 END AS batch,
+           count(*) AS n, sum(amount) AS total, max(time) AS latest
+    FROM accepted GROUP BY ALL
+),
+running AS (
+    SELECT batch, key, CAST(sum(n) OVER w AS BIGINT) AS count, CAST(sum(total) OVER w AS BIGINT) AS balance,
+           greatest(max(latest) OVER w, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
+    FROM batches WINDOW w AS (PARTITION BY key ORDER BY batch)
+)
+SELECT batch, encode(key) AS key,
+       encode('{{"count":' || count || ',"balance":' || balance || ',"time":"' || {_ISO_TIME_SQL} || '"}}') AS value
+FROM running
+"""
+
+BALANCE_STATE_CHANGES_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE},
+early AS (SELECT * FROM accepted WHERE "timestamp" < TIMESTAMPTZ '2026-03-11 00:00:00+00'),
+old AS (SELECT key, count(*) AS n, sum(amount) AS total, max(time) AS latest FROM early GROUP BY key),
+new AS (SELECT key, count(*) AS n, sum(amount) AS total, max(time) AS latest FROM accepted GROUP BY key)
+SELECT key, old.n AS old_count, CAST(old.total AS BIGINT) AS old_balance,
+       CASE WHEN old.n > 0 THEN greatest(old.latest, TIMESTAMPTZ '1970-01-01 00:00:00+00') END AS old_time,
+       new.n AS new_count, CAST(new.total AS BIGINT) AS new_balance,
+       greatest(new.latest, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS new_time
+FROM new LEFT JOIN old USING (key) WHERE new.n > coalesce(old.n, 0)
+"""
+
 KEYED_BALANCE_UPDATES_SQL = f"""
 WITH running AS ({RUNNING_BALANCES_SQL}),
 placed AS (

@@ -20,6 +20,9 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming jobs save the changes of every micro-batch and not whole snapshots; the
+    # changes can be read as a table.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Fixed once a streaming query ran; the session keeps its own value then.

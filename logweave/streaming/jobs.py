@@ -9,6 +9,9 @@ resulting table; the ``start_*`` functions are the reusable jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -25,6 +28,8 @@ from logweave.session import prepare, scratch_path
 from logweave.sinks.files import read_if_written
 from logweave.sources.logs import IDENTITY
 from logweave.streaming import state as st
+from logweave.streaming.replay import replay_in_slices
+from logweave.streaming.seen import first_deliveries
 from logweave.streaming.runner import (
     await_all,
     batch_folder_writer,
@@ -61,8 +66,9 @@ def balance_updates(ledger_stream: DataFrame) -> DataFrame:
     """Balances per account maintained over a ledger stream: accepted
     transactions, redelivered identities dropped, then a stateful aggregate."""
     accepted = transactions.classify_transactions(ledger_stream).where(F.col("reason").isNull())
-    unique = accepted.select(decode_utf8("key").alias("key"), "amount", "time", *IDENTITY).dropDuplicates(IDENTITY)
-    return balances.account_balances(unique)
+    return balances.account_balances(
+        first_deliveries(accepted.select(decode_utf8("key").alias("key"), "amount", "time", *IDENTITY))
+    )
 
 
 def start_account_balances(ledger_stream: DataFrame, checkpoint: str, sink: str, rejects: str) -> None:
@@ -70,7 +76,7 @@ def start_account_balances(ledger_stream: DataFrame, checkpoint: str, sink: str,
     updates to a keyed JSON output log; both exactly once per batch."""
     rejected = transactions.classify_transactions(ledger_stream).where(F.col("reason").isNotNull())
     quarantine = start_available(
-        rejected.select("topic", "partition", "offset", "key", "value", "reason").dropDuplicates(IDENTITY),
+        first_deliveries(rejected.select("topic", "partition", "offset", "key", "value", "reason")),
         f"{checkpoint}/rejects",
         batch_folder_writer(rejects),
         "append",
@@ -121,26 +127,72 @@ def read_balance_state(spark: SparkSession, folder: str) -> DataFrame:
     return balance_state_table(spark, f"{run}/checkpoint/balances")
 
 
-def balance_state_table(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-account state of a stopped balance job, from its checkpoint."""
-    state = spark.read.format("statestore").option("operatorId", _aggregate_operator(spark, checkpoint)).load(
-        checkpoint
+def _balance_state(spark: SparkSession, checkpoint: str, **options: int | bool) -> DataFrame:
+    """State rows of a stopped balance job, with the reader's other columns."""
+    reader = spark.read.format("statestore").option("operatorId", _aggregate_operator(spark, checkpoint))
+    state = reader.options(**options).load(checkpoint)
+    count, total, latest = (F.col(f"value.`{name}`") for name in state.schema["value"].dataType.names[:3])
+    return state.select(
+        *(name for name in state.columns if name not in ("key", "value", "partition_id")),
+        F.col(f"key.`{state.schema['key'].dataType.names[0]}`").alias("key"),
+        count.cast("bigint").alias("count"),
+        total.cast("bigint").alias("balance"),
+        F.greatest(latest, balances.epoch()).alias("time"),
     )
-    fields = state.select("key.*", "value.*")
-    cols = fields.columns
-    count_col, sum_col, max_col = cols[1], cols[2], cols[3]
-    return fields.select(
-        F.col(cols[0]).alias("key"),
-        F.col(count_col).cast("bigint").alias("count"),
-        F.col(sum_col).cast("bigint").alias("balance"),
-        F.greatest(F.col(max_col), balances.epoch()).alias("time"),
+
+
+def balance_state_table(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """The per-account state of a stopped balance job after its last micro-batch, or an
+    earlier one whose state is still kept."""
+    return _balance_state(spark, checkpoint, **({} if batch_id is None else {"batchId": batch_id}))
+
+
+def balance_changes(spark: SparkSession, checkpoint: str, before: int, after: int) -> DataFrame:
+    """Accounts whose state changed after micro-batch ``before`` and up to ``after``, with
+    the state after each of the two (null if there was none).
+
+    Reads the changes that the state store logged in between; only the old values need
+    the whole state.
+    """
+    changes = _balance_state(
+        spark, checkpoint, readChangeFeed=True, changeStartBatchId=before + 1, changeEndBatchId=after
     )
+    names = ["count", "balance", "time"]
+    new = latest_per_key(changes.select("batch_id", "key", *names), ["key"])
+    old = balance_state_table(spark, checkpoint, before)
+    return new.withColumnsRenamed({n: f"new_{n}" for n in names}).join(
+        old.withColumnsRenamed({n: f"old_{n}" for n in names}), "key", "left"
+    ).select("key", *(f"old_{n}" for n in names), *(f"new_{n}" for n in names))
 
 
 def _aggregate_operator(spark: SparkSession, checkpoint: str) -> int:
     meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = meta.where(F.col("operatorName").contains("stateStore") & ~F.col("operatorName").contains("dedupe"))
-    return int(ops.agg(F.max("operatorId")).first()[0])
+    return int(meta.where(F.col("operatorName").contains("stateStore")).agg(F.max("operatorId")).first()[0])
+
+
+# Record times that cut the ledger into the micro-batches of a replay.
+REPLAY_BOUNDS = (datetime(2026, 3, 11, tzinfo=timezone.utc), datetime(2026, 3, 21, tzinfo=timezone.utc))
+
+
+def _replay_balances(spark: SparkSession, folder: str, bounds: Sequence[datetime]) -> str:
+    """Run the streaming balance job over the ledger in slices of record time."""
+    run = scratch_path(spark, "balance-replay")
+    job = lambda stream: start_account_balances(stream, f"{run}/checkpoint", f"{run}/out", f"{run}/rejects")
+    replay_in_slices(log(spark, folder, "ledger_records"), bounds, f"{run}/inbox", job)
+    return run
+
+
+def balance_updates_log(spark: SparkSession, folder: str, bounds: Sequence[datetime] = REPLAY_BOUNDS) -> DataFrame:
+    """The output log of the balance job, for readers that keep their own copy of the
+    balances: one keyed JSON record per account that changed in a micro-batch."""
+    updates = read_batches(spark, f"{_replay_balances(spark, folder, bounds)}/out")
+    return updates.select(F.col("batch_id").cast("int").alias("batch"), "key", "value")
+
+
+def balance_state_changes(spark: SparkSession, folder: str, bounds: Sequence[datetime] = REPLAY_BOUNDS) -> DataFrame:
+    """Accounts that changed between the first and the last micro-batch of the stopped
+    balance job, read from its saved state: what an audit of a run asks for."""
+    return balance_changes(spark, f"{_replay_balances(spark, folder, bounds)}/checkpoint/balances", 0, len(bounds))
 
 
 # ------------------------------------------------------- running balances
@@ -382,12 +434,9 @@ def custom_fold_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_dedupe(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
-    """Copy a log to a new location with redelivered identities removed; the
-    seen identities live in the state store, so copies are dropped across
+    """Copy a log to a new location with redelivered identities removed, also across
     micro-batches and restarts."""
-    from logweave.operators.records import dedupe_records
-
-    run_available(dedupe_records(log_stream), checkpoint, batch_folder_writer(sink), "append")
+    run_available(first_deliveries(log_stream), checkpoint, batch_folder_writer(sink), "append")
 
 
 def start_uppercase(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
