@@ -71,19 +71,31 @@ def merge_balances(stored: DataFrame, batch_transactions: DataFrame) -> DataFram
     )
 
 
-def running_balances(transactions: DataFrame) -> DataFrame:
+def running_balances(transactions: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """One row per transaction with its account's count, balance and latest time
     after it, taking each account's transactions in (offset, partition) order.
     A late transaction never moves the time backwards.  Skew-safe: a hot
-    account is scanned in slices of log positions in parallel."""
+    account is scanned in slices of log positions in parallel.
+
+    ``opening`` holds balances (as ``account_balances`` gives them) to start from; it
+    enters as the accounts' first rows, and ``transactions`` should then be cheap to
+    read more than once."""
+    rows = transactions.select("key", "topic", "partition", "offset", "amount", "time", F.lit(1).alias("entries"))
+    if opening is not None:
+        before_all = {"topic": F.lit(None), "partition": F.lit(-1), "offset": F.lit(-1)}
+        first = opening.withColumns(before_all).withColumnsRenamed({"balance": "amount", "count": "entries"})
+        rows = rows.unionByName(first.select(*rows.columns))
     running = running_totals(
-        transactions,
+        rows,
         by=["key"],
         order=LOG_ORDER,
         bucket=position_bucket("offset"),
-        sums={"count": F.lit(1).cast("bigint"), "balance": F.col("amount")},
+        sums={"count": F.col("entries").cast("bigint"), "balance": F.col("amount")},
         maxes={"time": F.col("time")},
+        reuse=opening is None,
     )
+    if opening is not None:
+        running = running.where(F.col("offset") >= 0)
     return running.select(
         "key",
         "topic",

@@ -75,7 +75,9 @@ def table_group_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def value_changelog(records: DataFrame, key: str, value: str) -> DataFrame:
+def value_changelog(
+    records: DataFrame, key: str, value: str, held: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Every intermediate per-value count of a changing table.
 
     ``records`` holds one row per change with ``key``, ``value`` (null deletes),
@@ -85,10 +87,17 @@ def value_changelog(records: DataFrame, key: str, value: str) -> DataFrame:
     with its count after adding one.  Both levels (previous value per key,
     running count per value) are skew-safe; a value like RED may hold a third of
     all changes.
+
+    To go on from earlier changes, give what each key ``held`` after them (key and
+    value) and the ``counts`` (value and count); both enter as first rows.
     """
+    before_all = [F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset")]
+    changes = records.select(key, value, "partition", "offset")
+    if held is not None:
+        changes = changes.union(held.select(key, value, *before_all))
     with_prev = previous_value(
-        records, by=[key], order=LOG_ORDER, bucket=position_bucket("offset"), value=value
-    )
+        changes, by=[key], order=LOG_ORDER, bucket=position_bucket("offset"), value=value
+    ).where(F.col("offset") >= 0)
     events = F.filter(
         F.array(
             F.when(
@@ -103,13 +112,15 @@ def value_changelog(records: DataFrame, key: str, value: str) -> DataFrame:
         lambda e: e.isNotNull(),
     )
     steps = with_prev.select("partition", "offset", F.inline(events))
+    if counts is not None:
+        steps = steps.union(counts.select(*before_all, F.lit(-1), value, "count"))
     counted = running_totals(
         steps,
         by=["v"],
         order=["offset", "partition", "step"],
         bucket=position_bucket("offset"),
         sums={"count": F.col("d")},
-    )
+    ).where(F.col("offset") >= 0)
     return counted.select("partition", "offset", F.col("step").cast("int").alias("step"), F.col("v").alias(value), "count")
 
 

@@ -55,15 +55,20 @@ def choice_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return choices.choice_transitions(votes(spark, folder))
 
 
-def staged_choice_log(staged: DataFrame, topic: str = "user-keys-and-colors", partitions: int = 3) -> DataFrame:
-    """Staged votes as envelope rows of a keyed log: one user per partition (MD5
-    of the user), records in source order, positions kept for the reader."""
+# More than any vote log has partitions.
+SOURCE_PARTITIONS = 1000
+
+
+def staged_choice_log(staged: DataFrame, topic: str = "user-choices", partitions: int = 3) -> DataFrame:
+    """Staged votes as envelope rows of a keyed log: one user per partition (MD5 of the
+    user).  Offsets are in source order and unique also where votes of two source
+    partitions share an offset; they have gaps."""
     return staged.select(
         F.encode("user", "UTF-8").alias("key"),
         F.encode("choice", "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         hash_partition(F.encode("user", "UTF-8"), partitions).alias("partition"),
-        F.col("source_offset").alias("offset"),
+        (F.col("source_offset") * SOURCE_PARTITIONS + F.col("source_partition")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
 

@@ -14,22 +14,23 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.codecs import bytes_to_count, count_to_bytes, format_instant, json_bytes
-from logweave.operators.appends import keyed_append
-from logweave.operators.joins import broadcast_if_small
 from logweave.functions.text import decode_utf8
 from logweave.operators import balances, choices, transactions, words
-from logweave.operators.running import position_bucket, running_totals
 from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
 from logweave.plans.common import log
 from logweave.session import prepare, scratch_path
-from logweave.sinks.files import read_if_written
-from logweave.sources.logs import IDENTITY
-from logweave.streaming import state as st
+from logweave.sources.logs import IDENTITY, stream_log
+from logweave.streaming.carried import CarriedTable
+from logweave.streaming.changes import (
+    append_in_order,
+    publish_counts,
+    start_retracting_counts,
+    start_running_balances,
+    start_value_changelog,
+)
 from logweave.streaming.replay import replay_in_slices
-from logweave.streaming.seen import first_deliveries
 from logweave.streaming.runner import (
     await_all,
     batch_folder_writer,
@@ -37,8 +38,10 @@ from logweave.streaming.runner import (
     read_batches,
     run_available,
     start_available,
+    start_log_sink,
     stream_table,
 )
+from logweave.streaming.seen import first_deliveries
 
 # ---------------------------------------------------------------- word counts
 
@@ -198,24 +201,11 @@ def balance_state_changes(spark: SparkSession, folder: str, bounds: Sequence[dat
 # ------------------------------------------------------- running balances
 
 
-def running_balance_rows(ledger_stream: DataFrame) -> DataFrame:
-    """One row per accepted transaction with the account's running totals."""
-    accepted = transactions.classify_transactions(ledger_stream).where(F.col("reason").isNull())
-    rows = accepted.select(
-        decode_utf8("key").alias("key"), "amount", F.unix_micros("time").alias("time_us"), *IDENTITY
-    )
-    running = rows.groupBy("key").applyInPandasWithState(
-        st.running_balance_rows, st.RUNNING_OUTPUT, st.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return running.withColumn("time_us", F.timestamp_micros("time_us")).withColumnRenamed("time_us", "time")
-
-
 def running_balances_streaming(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     run = scratch_path(spark, "running")
-    stream = stream_table(spark, folder, "ledger_records")
-    run_available(running_balance_rows(stream), f"{run}/checkpoint", batch_folder_writer(f"{run}/out"), "append")
-    return read_batches(spark, f"{run}/out").drop("batch_id")
+    start_running_balances(stream_table(spark, folder, "ledger_records"), f"{run}/checkpoint", f"{run}/out")
+    return read_batches(spark, f"{run}/out/rows").drop("batch_id")
 
 
 # ------------------------------------------------------ latest-value tables
@@ -240,121 +230,30 @@ def latest_value_table_streaming(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "partition", "offset")
 
 
-def retracting_counts(keyed: DataFrame, key: str) -> DataFrame:
-    """Live keys per current value over a stream of (key, value, position)
-    rows: a per-key state function emits the net change of counts, and a
-    native sum turns the changes into counts that can fall, zero included."""
-    deltas = keyed.groupBy(key).applyInPandasWithState(
-        st.latest_value_deltas, st.DELTA_OUTPUT, st.LATEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("value").agg(F.sum("delta").alias("count"))
-
-
 def table_group_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     run = scratch_path(spark, "group-counts")
-    stream = stream_table(spark, folder, "preference_changes").where(F.col("key").isNotNull())
-    # Redelivered records are never newer than the record already applied for
-    # their key, so the state function ignores them without a dedupe operator.
-    keyed = stream.select("key", decode_utf8("value").alias("value"), "partition", "offset")
-    run_available(retracting_counts(keyed, "key"), f"{run}/checkpoint", batch_folder_writer(f"{run}/out"))
-    return latest_per_key(read_batches(spark, f"{run}/out"), ["value"]).select(
-        "value", F.col("count").cast("bigint").alias("count")
-    )
+    changes = keyed_changes(stream_table(spark, folder, "preference_changes"))
+    return start_retracting_counts(changes, f"{run}/checkpoint", f"{run}/out").latest(spark)
 
 
-def favourite_choice_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    prepare(spark)
-    run = scratch_path(spark, "choice-counts")
-    stream = stream_table(spark, folder, "vote_records")
-    parsed = choices.parse_votes_columns(stream).where(F.col("reason").isNull())
-    keyed = parsed.select(F.col("user").alias("key"), F.col("choice").alias("value"), "partition", "offset")
-    run_available(retracting_counts(keyed, "key"), f"{run}/checkpoint", batch_folder_writer(f"{run}/out"))
-    return latest_per_key(read_batches(spark, f"{run}/out"), ["value"]).select(
-        F.col("value").alias("choice"), F.col("count").cast("bigint").alias("count")
-    )
+def keyed_changes(log_stream: DataFrame) -> DataFrame:
+    """Records of a keyed change log with their values as text."""
+    return log_stream.where(F.col("key").isNotNull()).select("key", decode_utf8("value").alias("value"), *IDENTITY)
 
 
-def changelog_writer(sink: str, value: str = "choice", publish: tuple[str, int] | None = None):
-    """``foreachBatch`` function turning one batch of per-change steps into rows
-    with each value's count after the step.  Counts carried in from earlier
-    batches come from the totals those batches stored (one row per value,
-    broadcast only after a size check), and a replayed batch recomputes and
-    overwrites the same rows.
+def choice_changes(vote_stream: DataFrame) -> DataFrame:
+    """Accepted votes as changes of the choice that each user holds."""
+    parsed = choices.parse_votes_columns(vote_stream).where(F.col("reason").isNull())
+    return parsed.select(F.col("user").alias("key"), F.col("choice").alias("value"), *IDENTITY)
 
-    With ``publish=(topic, partitions)`` the rows are also written as keyed
-    records of an output log: key the value's bytes, value the count as 8
-    bytes, partition by MD5 of the key, offsets continuing per partition from
-    the ends earlier batches stored.
-    """
 
-    def carried(spark, path: str, keys: list[str], schema: str, batch_id: int) -> DataFrame:
-        earlier = read_if_written(spark, path, f"{schema}, batch_id bigint").where(F.col("batch_id") < batch_id)
-        return latest_per_key(earlier, keys)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        totals = carried(spark, f"{sink}/totals", [value], f"{value} string, total bigint", batch_id)
-        # Running counts within the batch, skew-safe: one value may carry most changes.
-        running = running_totals(
-            batch,
-            by=[value],
-            order=["offset", "partition", "step"],
-            bucket=position_bucket("offset"),
-            sums={"running": F.col("delta")},
-        )
-        rows = running.join(broadcast_if_small(totals), value, "left").select(
-            "partition",
-            "offset",
-            "step",
-            value,
-            (F.coalesce("total", F.lit(0)) + F.col("running")).cast("bigint").alias("count"),
-        )
-        rows.write.mode("overwrite").parquet(f"{sink}/rows/batch_id={batch_id}")
-        written = spark.read.parquet(f"{sink}/rows/batch_id={batch_id}")
-        written.groupBy(value).agg(
-            F.max_by("count", F.struct("offset", "partition", "step")).alias("total")
-        ).write.mode("overwrite").parquet(f"{sink}/totals/batch_id={batch_id}")
-        if publish is None:
-            return
-        topic, partitions = publish
-        placed = keyed_append(
-            written.select(
-                F.encode(value, "UTF-8").alias("k"),
-                count_to_bytes("count").alias("v"),
-                F.col("offset").alias("src_offset"),
-                F.col("partition").alias("src_partition"),
-                "step",
-            ),
-            topic=topic,
-            partitions=partitions,
-            order=["src_offset", "src_partition", "step"],
-            key="k",
-            value="v",
-            bucket=position_bucket("src_offset"),
-        )
-        append_continuing_offsets(placed.select("key", "value", "topic", "partition", "offset"), sink, batch_id)
-
-    return write
-
-
-def append_continuing_offsets(placed: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch of records whose ``offset`` counts from 0 within
-    each target partition, shifted to continue after the offsets earlier
-    batches wrote (kept per partition in ``sink/ends``).  Replaying the batch
-    recomputes the same shift and overwrites the same folder."""
-    spark = placed.sparkSession
-    earlier = read_if_written(spark, f"{sink}/ends", "partition int, next_offset bigint, batch_id bigint")
-    ends = latest_per_key(earlier.where(F.col("batch_id") < batch_id), ["partition"])
-    # One row per target partition: bounded by the partition count.
-    shifted = placed.join(F.broadcast(ends), "partition", "left").withColumn(
-        "offset", F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")
-    ).select(*placed.columns)
-    shifted.write.mode("overwrite").parquet(f"{sink}/published/batch_id={batch_id}")
-    out = spark.read.parquet(f"{sink}/published/batch_id={batch_id}")
-    out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).write.mode("overwrite").parquet(
-        f"{sink}/ends/batch_id={batch_id}"
-    )
+def favourite_choice_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    run = scratch_path(spark, "choice-counts")
+    changes = choice_changes(stream_table(spark, folder, "vote_records"))
+    counts = start_retracting_counts(changes, f"{run}/checkpoint", f"{run}/out").latest(spark)
+    return counts.withColumnRenamed("value", "choice")
 
 
 def start_keyed_balance_log(
@@ -364,58 +263,35 @@ def start_keyed_balance_log(
     per account (MD5 of the key), per-key order kept across micro-batches
     because each batch continues the offsets of the previous ones."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        records = rows.select(
             F.encode("key", "UTF-8").alias("k"),
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
             json_bytes(count=F.col("count"), balance=F.col("balance"), time=format_instant("time")).alias("v"),
         )
-        placed = keyed_append(
-            rows,
-            topic=topic,
-            partitions=partitions,
-            order=["source_offset", "source_partition"],
-            key="k",
-            value="v",
-            bucket=position_bucket("source_offset"),
-        ).select("key", "value", "topic", "partition", "offset", "source_partition", "source_offset")
-        append_continuing_offsets(placed, sink, batch_id)
-
-    run_available(running_balance_rows(ledger_stream), checkpoint, write, "append")
+        order = ["source_offset", "source_partition"]
+        append_in_order(records, order, sink, topic, partitions, batch_id, ("source_partition", "source_offset"))
 
-
-def choice_changelog_writer(sink: str):
-    """``changelog_writer`` for choices."""
-    return changelog_writer(sink, "choice")
+    start_running_balances(ledger_stream, checkpoint, sink, publish)
 
 
 def start_publish_changelog(
     changes_stream: DataFrame, checkpoint: str, sink: str, topic: str = "preference-counts", partitions: int = 3
 ) -> None:
-    """Streaming form of the published per-value changelog of a keyed change
-    log: per-key state emits each change's retraction and addition, and each
-    micro-batch's updates are written once, with output offsets continuing per
-    partition across batches and restarts."""
-    keyed = changes_stream.where(F.col("key").isNotNull()).select(
-        "key", decode_utf8("value").alias("value"), "partition", "offset"
-    )
-    steps = keyed.groupBy("key").applyInPandasWithState(
-        st.value_steps, st.VALUE_STEP_OUTPUT, st.HELD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(steps, checkpoint, changelog_writer(sink, "value", (topic, partitions)), "append")
+    """Streaming form of the published per-value changelog of a keyed change log, with
+    output offsets continuing per partition across batches and restarts."""
+    publish = publish_counts(sink, topic, partitions)
+    start_value_changelog(keyed_changes(changes_stream), checkpoint, sink, publish)
 
 
 def favourite_choice_changelog_streaming(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     run = scratch_path(spark, "choice-changelog")
-    stream = stream_table(spark, folder, "vote_records")
-    parsed = choices.parse_votes_columns(stream).where(F.col("reason").isNull())
-    steps = parsed.select("user", "choice", "partition", "offset").groupBy("user").applyInPandasWithState(
-        st.choice_steps, st.CHOICE_STEP_OUTPUT, st.CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
+    start_value_changelog(
+        choice_changes(stream_table(spark, folder, "vote_records")), f"{run}/checkpoint", f"{run}/out"
     )
-    run_available(steps, f"{run}/checkpoint", choice_changelog_writer(f"{run}/out"), "append")
-    return spark.read.parquet(f"{run}/out/rows").drop("batch_id")
+    return read_batches(spark, f"{run}/out/rows").drop("batch_id").withColumnRenamed("value", "choice")
 
 
 # ------------------------------------------------------------- custom folds
@@ -448,27 +324,25 @@ def start_uppercase(log_stream: DataFrame, checkpoint: str, sink: str) -> None:
 
 
 def start_staged_choices(vote_stream: DataFrame, checkpoint: str, staged_log: str) -> None:
-    """First stage of the choice job: accepted votes appended to a keyed log
-    (user to choice), partitioned by a hash of the user, in source order."""
-    from logweave.plans.choices import staged_choice_log
-    from logweave.sinks.files import write_log
+    """First stage of the choice job: accepted votes appended to a keyed log (user to
+    choice), partitioned by a hash of the user.
 
-    staged = choices.stage_user_choices(choices.parse_votes_columns(vote_stream).where(F.col("reason").isNull()))
-
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        write_log(staged_choice_log(batch), staged_log)
+    Spark's own file sink lists the files of finished micro-batches in the log's folder,
+    and its readers open no others.  A failed and repeated micro-batch is therefore read
+    once, by a second job that runs at the same time too.
+    """
+    from logweave.plans.choices import staged_choice_log
 
-    run_available(staged, checkpoint, append, "append")
+    votes = first_deliveries(choice_changes(vote_stream)).withColumnsRenamed({"key": "user", "value": "choice"})
+    staged = staged_choice_log(choices.stage_user_choices(votes))
+    await_all([start_log_sink(staged, checkpoint, staged_log)])
 
 
-def start_counts_from_staged(spark: SparkSession, staged_log: str, checkpoint: str, sink: str) -> None:
+def start_counts_from_staged(spark: SparkSession, staged_log: str, checkpoint: str, sink: str) -> CarriedTable:
     """Second stage: read the staged keyed log as a table with its own
     checkpoint and maintain users per choice, retracting old choices."""
-    from logweave.sources.logs import ENVELOPE
-
-    # topic and partition come from the folder names of the keyed log.
-    staged = spark.readStream.schema(ENVELOPE).parquet(staged_log)
+    staged = stream_log(spark, staged_log)
     keyed = staged.select(
         decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "partition", "offset"
     )
-    run_available(retracting_counts(keyed, "key"), checkpoint, batch_folder_writer(sink))
+    return start_retracting_counts(keyed, checkpoint, sink)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
 from logweave.sinks.files import idempotent_batch_writer
@@ -39,6 +39,21 @@ def state_partitions(spark: SparkSession) -> int:
     return max(2, 2 * spark.sparkContext.defaultParallelism)
 
 
+def _start(df: DataFrame, checkpoint: str, output_mode: str, sink: Callable[[DataStreamWriter], DataStreamWriter],
+           path: str | None = None, name: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = sink(writer.queryName(name) if name else writer)
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the session settings when it starts; a restart from an
+    # existing checkpoint keeps the partition count recorded there.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_available(
     df: DataFrame,
     checkpoint: str,
@@ -49,23 +64,14 @@ def start_available(
     """Start a query that processes everything available now, in as many
     micro-batches as the source's limits give, then stops.  Progress and state
     are kept in ``checkpoint``, so a later run resumes where this one stopped."""
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    # The query copies the session settings when it starts; a restart from an
-    # existing checkpoint keeps the partition count recorded there.
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return _start(df, checkpoint, output_mode, lambda writer: writer.foreachBatch(write_batch), name=name)
+
+
+def start_log_sink(records: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+    """Append a stream of log records to a log folder, each micro-batch once: readers of
+    the folder see only the files of finished ones."""
+    files = lambda writer: writer.format("parquet").partitionBy("topic", "partition")
+    return _start(records, checkpoint, "append", files, path)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

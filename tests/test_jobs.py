@@ -38,9 +38,8 @@ def test_choice_job_counts_from_staged_log(spark, sf001, workdir):
 def test_staged_choices_two_streams(spark, sf001, workdir):
     votes = spark.readStream.schema(ENVELOPE).parquet(os.path.join(sf001, "vote_records.parquet").rsplit("/", 1)[0] + "/vote_records*")
     jobs.start_staged_choices(votes, f"{workdir}/cp-stage", f"{workdir}/staged")
-    jobs.start_counts_from_staged(spark, f"{workdir}/staged", f"{workdir}/cp-count", f"{workdir}/out")
-    got = latest_per_key(read_batches(spark, f"{workdir}/out"), ["value"])
-    assert {r.value: r["count"] for r in got.collect()} == {
+    got = jobs.start_counts_from_staged(spark, f"{workdir}/staged", f"{workdir}/cp-count", f"{workdir}/out")
+    assert {r.value: r["count"] for r in got.latest(spark).collect()} == {
         r.choice: r["count"] for r in choice_jobs.favourite_choice_counts(spark, sf001).collect()
     }
 

@@ -1,13 +1,16 @@
 import os
+import random
 
+import pytest
+from conftest import envelope_rows
 from pyspark.sql import functions as F
 
-from logweave.operators import choices
+from logweave.operators import balances, running, tables, transactions
 from logweave.plans import choices as choice_jobs
 from logweave.plans import ledger as ledger_jobs
 from logweave.plans import tables as table_jobs
 from logweave.sources.logs import ENVELOPE
-from logweave.streaming import jobs
+from logweave.streaming import carried, jobs
 from logweave.streaming.runner import batch_folder_writer, latest_per_key, read_batches, run_available
 
 
@@ -67,9 +70,8 @@ def test_running_balances_stream_equals_batch(spark, sf001, workdir):
     inbox = f"{workdir}/inbox"
     for i, piece in enumerate(pieces):
         grow(spark, piece, inbox, i)
-        rows = jobs.running_balance_rows(stream(spark, inbox))
-        run_available(rows, f"{workdir}/cp", batch_folder_writer(f"{workdir}/out"), "append")
-    got = read_batches(spark, f"{workdir}/out").drop("batch_id")
+        jobs.start_running_balances(stream(spark, inbox), f"{workdir}/cp", f"{workdir}/out")
+    got = read_batches(spark, f"{workdir}/out/rows").drop("batch_id")
     assert sorted(got.collect()) == sorted(ledger_jobs.running_balances(spark, sf001).collect())
 
 
@@ -90,12 +92,11 @@ def test_group_counts_stream_equals_batch(spark, sf001, workdir):
     inbox = f"{workdir}/inbox"
     for i, piece in enumerate(pieces):
         grow(spark, piece, inbox, i)
-        s = stream(spark, inbox).where(F.col("key").isNotNull())
-        keyed = s.select("key", F.col("value").cast("string").alias("value"), "partition", "offset")
-        run_available(jobs.retracting_counts(keyed, "key"), f"{workdir}/cp", batch_folder_writer(f"{workdir}/out"))
-    updates = read_batches(spark, f"{workdir}/out")
+        changes = jobs.keyed_changes(stream(spark, inbox))
+        counts = jobs.start_retracting_counts(changes, f"{workdir}/cp", f"{workdir}/out")
+    updates = read_batches(spark, f"{workdir}/out/counts/changes")
     assert updates.where(F.col("count") < 0).count() == 0
-    got = {r.value: r["count"] for r in latest_per_key(updates, ["value"]).collect()}
+    got = {r.value: r["count"] for r in counts.latest(spark).collect()}
     assert got == {r.value: r["count"] for r in table_jobs.table_group_counts(spark, sf001).collect()}
 
 
@@ -104,11 +105,7 @@ def test_choice_changelog_stream_equals_batch(spark, sf001, workdir):
     inbox = f"{workdir}/inbox"
     for i, piece in enumerate(pieces):
         grow(spark, piece, inbox, i)
-        parsed = choices.parse_votes_columns(stream(spark, inbox)).where(F.col("reason").isNull())
-        steps = parsed.select("user", "choice", "partition", "offset").groupBy("user").applyInPandasWithState(
-            jobs.st.choice_steps, jobs.st.CHOICE_STEP_OUTPUT, jobs.st.CHOICE_STATE, "append", "NoTimeout"
-        )
-        run_available(steps, f"{workdir}/cp", jobs.choice_changelog_writer(f"{workdir}/out"), "append")
+        jobs.start_value_changelog(jobs.choice_changes(stream(spark, inbox)), f"{workdir}/cp", f"{workdir}/out")
     got = spark.read.parquet(f"{workdir}/out/rows").drop("batch_id")
     assert sorted(got.collect()) == sorted(choice_jobs.favourite_choice_changelog(spark, sf001).collect())
 
@@ -145,29 +142,78 @@ def test_keyed_balance_log_keeps_order_across_batches(spark, sf001, workdir):
     assert sorted(published.collect()) == sorted(expected.collect())
 
 
-def _running(amounts, time_us=0, state=None):
-    import pandas as pd
-
-    from logweave.streaming.state import running_balance_rows
-
-    class State:
-        exists, get = state is not None, state
-
-        def update(self, value):
-            self.get = value
-
-    rows = pd.DataFrame({
-        "key": "a", "amount": amounts, "time_us": time_us, "topic": "t", "partition": 0, "offset": range(len(amounts)),
-    })
-    return next(running_balance_rows(("a",), iter([rows]), State()))
-
-
-def test_running_balances_hold_far_dates_and_refuse_overflow():
-    import pytest
-
-    year_9999 = 253_370_764_800_000_000
-    rows = _running([5, -7], year_9999)
-    assert rows["balance"].tolist() == [5, -2] and set(rows["time_us"]) == {year_9999}
-    assert _running([2**62, 2**62 - 1])["balance"].iloc[-1] == 2**63 - 1
-    with pytest.raises(ArithmeticError):
-        _running([2**62, 2**62])
+def busy_ledger(spark, amounts, first=0, time="2026-03-01T00:00:00Z"):
+    """Made-up transactions: nearly all of one account, spread over two partitions."""
+    rows = [
+        ("rare" if i % 40 == 7 else "busy", f'{{"amount":{amount},"time":"{time}"}}', "ledger", i % 2, i // 2)
+        for i, amount in enumerate(amounts, first)
+    ]
+    return envelope_rows(spark, rows)
+
+
+def test_busy_keys_are_sliced_in_every_micro_batch(spark, workdir, monkeypatch):
+    """Slices of 16 positions, and a table of carried totals rewritten every second batch."""
+    monkeypatch.setattr(running, "BUCKET_WIDTH", 16)
+    monkeypatch.setattr(running.position_bucket, "__defaults__", ("offset", 16))
+    monkeypatch.setattr(carried, "WHOLE_EVERY", 2)
+    spark.conf.set(running.HOT_GROUP_ROWS_CONF, "20")
+    slices = []
+    cut = running._sliced
+
+    def recorded(df, by, bucket, hot_rows):
+        rows = cut(df, by, bucket, hot_rows)
+        slices.append(rows.groupBy(*by, running._B).count().agg(F.max("count")).first()[0])
+        return rows
+
+    monkeypatch.setattr(running, "_sliced", recorded)
+    draw = random.Random(1)
+    amounts = [draw.randrange(-90, 99) for _ in range(600)]
+    try:
+        for i in range(5):
+            busy_ledger(spark, amounts[i * 120 : i * 120 + 120], i * 120).write.parquet(f"{workdir}/in/{i}")
+            jobs.start_running_balances(stream(spark, f"{workdir}/in"), f"{workdir}/cp", f"{workdir}/out")
+            keyed = jobs.keyed_changes(stream(spark, f"{workdir}/in"))
+            jobs.start_value_changelog(keyed, f"{workdir}/cp-v", f"{workdir}/changes")
+        # 16 offsets of two partitions; per value up to two steps for each.
+        assert max(slices) <= 64
+    finally:
+        spark.conf.unset(running.HOT_GROUP_ROWS_CONF)
+    log = spark.read.parquet(f"{workdir}/in/*")
+    expected = balances.running_balances(transactions.decode_transactions(log))
+    assert sorted(read_batches(spark, f"{workdir}/out/rows").drop("batch_id").collect()) == sorted(expected.collect())
+    changelog = read_batches(spark, f"{workdir}/changes/rows").drop("batch_id")
+    assert sorted(changelog.collect()) == sorted(tables.table_group_changelog(log).collect())
+
+
+def test_running_balances_hold_far_dates_and_refuse_overflow(spark, workdir):
+    def run(amounts, first):
+        rows = busy_ledger(spark, amounts, first, "9999-01-01T00:00:00Z")
+        rows.write.mode("append").parquet(f"{workdir}/in")
+        jobs.start_running_balances(stream(spark, f"{workdir}/in"), f"{workdir}/cp", f"{workdir}/out")
+
+    run([5, -7], 0)
+    run([2**62, 2**62 - 1], 2)
+    rows = read_batches(spark, f"{workdir}/out/rows").orderBy("offset", "partition")
+    assert [r.balance for r in rows.select("balance").collect()] == [5, -2, 2**62 - 2, 2**63 - 3]
+    assert rows.where("year(time) = 9999").count() == 4
+    with pytest.raises(Exception, match="overflow"):
+        run([3], 4)
+
+
+def test_a_repeated_micro_batch_is_staged_once(spark, workdir):
+    def votes(lines, first):
+        envelope_rows(spark, [(None, v, "votes", p, first + i) for i, v in enumerate(lines) for p in (0, 1)]).write.mode(
+            "append"
+        ).parquet(f"{workdir}/in")
+        jobs.start_staged_choices(stream(spark, f"{workdir}/in"), f"{workdir}/cp", f"{workdir}/staged")
+
+    votes(["ann,red", "bob,blue", "bob,pink"], 0)
+    votes(["ann,green", "ann,green"], 2)
+    # As if the job had failed after writing the files and before noting it.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{workdir}/cp/commits/{name}")
+    votes(["cat,red"], 9)
+    staged = spark.read.parquet(f"{workdir}/staged")
+    assert staged.count() == 9 and staged.select("topic", "partition", "offset").distinct().count() == 9
+    counts = jobs.start_counts_from_staged(spark, f"{workdir}/staged", f"{workdir}/cp2", f"{workdir}/out")
+    assert {r.value: r["count"] for r in counts.latest(spark).collect()} == {"RED": 1, "BLUE": 1, "GREEN": 1}
