@@ -12,6 +12,7 @@ from logweave.sinks.files import VersionedTables
 
 # A JSON number: sign, whole digits, fraction digits, exponent.
 JSON_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+AMOUNT_NUMBER = r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 REJECT_COLUMNS = ["topic", "partition", "offset", "key", "value", "reason"]
 
 
@@ -37,6 +38,16 @@ def whole_number(text: Column) -> Column:
     )
 
 
+def amount_text(value: Column) -> Column:
+    """The amount of a JSON payload as it is written, quotes left out."""
+    text = value.cast("string")
+    # The parser gives fractions in double precision, so they are looked up in the text.
+    parsed = F.from_json(text, "amount STRING", STRICT_JSON)["amount"]
+    same = lambda number: number.try_cast("double") == parsed.try_cast("double")
+    numbers = F.filter(F.regexp_extract_all(text, F.lit(AMOUNT_NUMBER), F.lit(1)), same)
+    return F.coalesce(F.try_element_at(numbers, F.lit(-1)), parsed)
+
+
 def repair_amounts(rejects: DataFrame) -> DataFrame:
     """Quarantined records with ``amount`` and ``time`` where they can be repaired.
 
@@ -44,9 +55,8 @@ def repair_amounts(rejects: DataFrame) -> DataFrame:
     with a fraction of zeros or with an exponent.  Both columns are null elsewhere.
     """
     records = rejects.where(F.col("reason") == "bad_amount").withColumn("timestamp", F.lit(None).cast("timestamp"))
-    body = F.from_json(F.col("value").cast("string"), "amount STRING", STRICT_JSON)
     decoded = classify_transactions(records).where((F.col("reason") == "bad_amount") & F.col("time").isNotNull())
-    repaired = decoded.select(*REJECT_COLUMNS, whole_number(body["amount"]).alias("amount"), "time")
+    repaired = decoded.select(*REJECT_COLUMNS, whole_number(amount_text(F.col("value"))).alias("amount"), "time")
     repaired = repaired.where(F.col("amount").isNotNull()).select(*REJECT_COLUMNS[:3], "amount", "time")
     return rejects.select(*REJECT_COLUMNS).join(repaired, REJECT_COLUMNS[:3], "left")
 

@@ -8,6 +8,8 @@ transaction, or a reject with the first reason that applies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,18 +59,20 @@ def is_json_object(text: Column) -> Column:
     return _only_object(text, _in_array(text, "name: VARIANT")).isNotNull()
 
 
-def classify_transactions(logs: DataFrame) -> DataFrame:
-    """Every log row with its decoded fields and ``reason`` (null when accepted).
+def classify_transactions(logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every log row with its decoded fields and ``reason`` (null when accepted), and the
+    further columns to ``keep``.
 
     Each payload is parsed once.  The parse sits in a one-row ``inline``, a plan
     node filters cannot be pushed below, so filtering on the outcome does not
     re-run the parser.  A narrow projection: it runs where the rows are read, before any
     shuffle.
     """
+    columns = [*LOG_COLUMNS, *keep]
     text = F.col("value").cast("string")
-    parsed = logs.select(*LOG_COLUMNS, F.inline(F.array(F.struct(_in_array(text, VALUE_FIELDS).alias("_array")))))
+    parsed = logs.select(*columns, F.inline(F.array(F.struct(_in_array(text, VALUE_FIELDS).alias("_array")))))
     typed = parsed.select(
-        *LOG_COLUMNS, F.inline(F.array(F.struct(_only_object(text, F.col("_array")).alias("_object"))))
+        *columns, F.inline(F.array(F.struct(_only_object(text, F.col("_array")).alias("_object"))))
     )
     kinds = {name: F.schema_of_variant(F.col(f"_object.{name}")) for name in ("name", "amount", "time")}
     fields = {
@@ -79,7 +83,7 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
     # Types and fields feed the filter and the output; an inline of their own keeps
     # them to one evaluation per row.
     checked = typed.select(
-        *LOG_COLUMNS,
+        *columns,
         F.inline(
             F.array(
                 F.struct(
@@ -99,7 +103,7 @@ def classify_transactions(logs: DataFrame) -> DataFrame:
         .when(F.col("time").isNull(), F.lit("bad_time"))
     )
     return checked.select(
-        *LOG_COLUMNS,
+        *columns,
         "name",
         F.coalesce("amount", F.lit(0).cast("bigint")).alias("amount"),
         "time",

@@ -46,6 +46,9 @@ def test_replay_moves_repairable_records_once(spark, workdir):
     }
     rows = [("a", body % TIME, "t", 0, i) for i, body in enumerate(bodies.values())]
     rows += [("a", '{"amount":"5","time":"soon"}', "t", 0, 50), (None, bodies["text"] % TIME, "t", 0, 51),
+             ("big", '{"x":{"amount":1},"amount":9007199254740993.0,%s}' % TIME, "t", 0, 54),
+             ("big", '{"amount":9007199254740993e0,%s}' % TIME, "t", 0, 55),
+             ("big", '{"amount":1.00000000000000000000000001,%s}' % TIME, "t", 0, 56),
              ("new", bodies["both"] % TIME.replace("2026", "1960"), "t", 0, 52), ("a", None, "t", 0, 53)]
     log = envelope_rows(spark, rows * 2)
     stored = VersionedTables(spark, f"{workdir}/stored", ["balances", "rejects"])
@@ -58,7 +61,8 @@ def test_replay_moves_repairable_records_once(spark, workdir):
     for batch in ("two", "three"):
         now = stored.current()
         found = {r.key: (r["count"], r.balance, r.time.isoformat()[:10]) for r in now["balances"].collect()}
-        assert found == {"a": (4, 22, "2026-03-02"), "new": (1, 5, "1970-01-01")}
+        assert found == {"a": (4, 22, "2026-03-02"), "new": (1, 5, "1970-01-01"),
+                         "big": (2, 2 * 9007199254740993, "2026-03-02")}
         left = {r.offset for r in now["rejects"].collect()}
-        assert left == {4, 5, 6, 7, 8, 50, 51, 53} and before == len(left) + 4
+        assert left == {4, 5, 6, 7, 8, 50, 51, 53, 56} and before == len(left) + 6
         assert replay_rejects(stored, batch)

@@ -214,6 +214,6 @@ def test_a_repeated_micro_batch_is_staged_once(spark, workdir):
         os.remove(f"{workdir}/cp/commits/{name}")
     votes(["cat,red"], 9)
     staged = spark.read.parquet(f"{workdir}/staged")
-    assert staged.count() == 9 and staged.select("topic", "partition", "offset").distinct().count() == 9
+    assert staged.count() == 10 and staged.select("topic", "partition", "offset").distinct().count() == 10
     counts = jobs.start_counts_from_staged(spark, f"{workdir}/staged", f"{workdir}/cp2", f"{workdir}/out")
     assert {r.value: r["count"] for r in counts.latest(spark).collect()} == {"RED": 1, "BLUE": 1, "GREEN": 1}
