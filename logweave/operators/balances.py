@@ -176,3 +176,64 @@ def daily_statements(txns: DataFrame) -> DataFrame:
         "key", "day", "count", (F.col("closing_balance") - change).alias("opening_balance"),
         "credits", "debits", "closing_balance",
     )
+
+
+def statement_corrections(txns: DataFrame) -> DataFrame:
+    """Daily statements that transactions recorded after the day's end have changed.
+
+    A transaction booked on one day and recorded on a later one is missing in the
+    statements issued from the first to before the second.  It is added on the day it was
+    booked and taken off on the day it was recorded, so running sums over an account's
+    days give what each statement lacked.
+    """
+    booked, recorded, amount = F.to_date("time"), F.to_date("timestamp"), F.col("amount")
+    late = recorded > booked
+    entry = lambda day, count, total, lines, amount: F.struct(
+        day.alias("day"), count.alias("late"), total.alias("late_amount"), lines.alias("lines"), amount.alias("amount")
+    )
+    none = F.lit(0).cast("bigint")
+    entries = F.array(
+        entry(booked, late.cast("bigint"), F.when(late, amount).otherwise(none), none + 1, amount),
+        entry(F.when(late, recorded), none - 1, -amount, none, none),
+    )
+    days = txns.select("key", F.inline(entries)).where(F.col("day").isNotNull()).groupBy("key", "day").agg(
+        *(F.sum(name).alias(name) for name in ("late", "late_amount", "lines", "amount"))
+    )
+    upto = Window.partitionBy("key").orderBy("day")
+    sums = {
+        "late_count": F.sum("late").over(upto),
+        "closing_balance": F.sum("amount").over(upto),
+        "issued_balance": F.sum("amount").over(upto) - F.sum("late_amount").over(upto),
+    }
+    return days.withColumns(sums).where((F.col("lines") > 0) & (F.col("late_count") > 0)).select(
+        "key", "day", "late_count", "issued_balance", "closing_balance"
+    )
+
+
+def daily_branch_holdings(txns: DataFrame) -> DataFrame:
+    """How many accounts and how much money each branch held at the end of every day.
+
+    An account belongs to the branch (the log partition) of its latest transaction, with
+    all its money.  Transactions are summed per account and day first; when an account
+    moves, its money leaves one branch and enters another.
+    """
+    latest = F.struct("timestamp", F.col("partition").alias("branch"))
+    daily = txns.groupBy("key", F.to_date("timestamp").alias("day")).agg(
+        F.sum("amount").alias("change"), F.max(latest).alias("latest")
+    )
+    by_day = Window.partitionBy("key").orderBy("day")
+    held = daily.select(
+        "key", "day", F.sum("change").over(by_day).alias("balance"), F.col("latest.branch").alias("branch")
+    )
+    left = F.struct(F.lag("branch").over(by_day).alias("branch"), F.lag("balance").over(by_day).alias("balance"))
+    moves = held.withColumn("left", left).select("day", F.inline(F.array(
+        F.struct("branch", F.lit(1).alias("accounts"), "balance"),
+        F.struct("left.branch", F.lit(-1).alias("accounts"), (-F.col("left.balance")).alias("balance")),
+    ))).where(F.col("branch").isNotNull())
+    moves = moves.groupBy("day", "branch").agg(F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance"))
+    # One row per day and one per branch.
+    seen = txns.groupBy(F.col("partition").alias("branch")).agg(F.min(F.to_date("timestamp")).alias("first"))
+    listed = daily.select("day").distinct().join(F.broadcast(seen), F.col("first") <= F.col("day"))
+    so_far = Window.partitionBy("branch").orderBy("day")
+    total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0).cast("bigint")).alias(name)
+    return listed.join(moves, ["day", "branch"], "left").select("day", "branch", total("accounts"), total("balance"))

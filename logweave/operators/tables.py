@@ -135,6 +135,28 @@ def table_group_changelog(changes: DataFrame) -> DataFrame:
     return value_changelog(records, key="key", value="value")
 
 
+def value_history(records: DataFrame) -> DataFrame:
+    """Every period in which a key held a value, to look up any past state.
+
+    ``records`` holds one row per change: key, value (null deletes), partition, offset
+    and timestamp.  A record that leaves the value as it is starts no period.  A period
+    is valid from the greatest timestamp of the key so far, so a late one never turns
+    time back, to that of the record that ends it; null while it runs.
+    """
+    bucket = position_bucket("offset")
+    timed = running_totals(records, ["key"], LOG_ORDER, bucket, maxes={"valid_from": F.col("timestamp")})
+    after = previous_value(timed, by=["key"], order=LOG_ORDER, bucket=bucket, value="value")
+    changes = after.where(~F.col("value").eqNullSafe(F.col("previous"))).select(
+        "key", "value", *LOG_ORDER, "valid_from", (-F.col("offset")).alias("back"), (-F.col("partition")).alias("side")
+    )
+    ended = previous_value(
+        changes, by=["key"], order=["back", "side"], bucket=position_bucket("back"), value="valid_from", out="valid_to"
+    )
+    return ended.where(F.col("value").isNotNull()).select(
+        "key", "value", "partition", "offset", "valid_from", "valid_to"
+    )
+
+
 def merge_latest_values(stored: DataFrame, batch_changes: DataFrame) -> DataFrame:
     """A stored latest-value table after applying a batch of keyed changes.
 

@@ -61,6 +61,29 @@ def approx_top_words(
     return items.where(F.col("est_count") >= F.col("n") * F.lit(0.75 * support)).select("word", "est_count")
 
 
+def trending_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of every day whose share of all words rose most against the latest
+    earlier day with words.
+
+    ``lines`` has a ``day`` beside the value.  Shares are compared as exact fractions.
+    """
+    tokens = lines.select("day", F.explode(space_tokens(lower_text(decode_utf8("value")))).alias("word"))
+    counts = tokens.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    # One row per day.
+    by_day = Window.orderBy("day")
+    days = counts.groupBy("day").agg(F.sum("count").alias("total"))
+    days = days.withColumns({"earlier": F.lag("day").over(by_day), "earlier_total": F.lag("total").over(by_day)})
+    days = F.broadcast(days.where(F.col("earlier").isNotNull()))
+    before = counts.withColumnsRenamed({"day": "earlier", "count": "previous_count"})
+    both = counts.join(days, "day").join(before, ["earlier", "word"], "left").fillna(0, ["previous_count"])
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = exact("count") * exact("earlier_total") - exact("previous_count") * exact("total")
+    best = Window.partitionBy("day").orderBy(F.desc("gain"), "word")
+    ranked = both.withColumn("gain", gain).where(F.col("gain") > 0).withColumn("rank", F.row_number().over(best))
+    rise = F.col("count") / F.col("total") - F.col("previous_count") / F.col("earlier_total")
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "word", "count", "previous_count", rise.alias("rise"))
+
+
 def merge_word_counts(stored: DataFrame, batch_counts: DataFrame) -> DataFrame:
     """A stored word-count table after adding a batch's counts; new words are
     inserted."""

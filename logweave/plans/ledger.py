@@ -49,6 +49,16 @@ def daily_account_statements(spark: SparkSession, folder: str) -> DataFrame:
     return balances.daily_statements(decode_transactions(spark, folder))
 
 
+def statement_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements that must be issued again, because transactions came in late."""
+    return balances.statement_corrections(decode_transactions(spark, folder))
+
+
+def daily_branch_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and money per branch at the end of every day, while accounts move."""
+    return balances.daily_branch_holdings(transactions.decode_transactions(log(spark, folder, "branch_ledger_records")))
+
+
 def account_balances_legacy_time(spark: SparkSession, folder: str) -> DataFrame:
     """Balances with times read as the older application read them."""
     return balances.account_balances_legacy_time(decode_transactions(spark, folder))
@@ -398,3 +408,32 @@ SELECT key, max(count) AS count, CAST(arg_max(balance, ("offset", "partition"))
        CAST(greatest(max(balance), 0) AS BIGINT) AS peak_balance
 FROM running GROUP BY key
 """
+
+STATEMENT_CORRECTIONS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE},
+dated AS (
+    SELECT key, amount, CAST(time AT TIME ZONE 'UTC' AS DATE) AS booked,
+           CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS recorded
+    FROM accepted
+)
+SELECT d.key, d.day, count(*) FILTER (recorded > d.day) AS late_count,
+       CAST(coalesce(sum(amount) FILTER (recorded <= d.day), 0) AS BIGINT) AS issued_balance,
+       CAST(sum(amount) AS BIGINT) AS closing_balance
+FROM (SELECT DISTINCT key, booked AS day FROM dated) d JOIN dated t ON t.key = d.key AND t.booked <= d.day
+GROUP BY d.key, d.day HAVING count(*) FILTER (recorded > d.day) > 0
+"""
+
+DAILY_BRANCH_HOLDINGS_SQL = f"""
+WITH {CLASSIFIED_TRANSACTIONS_CTE.replace("FROM ledger_records", "FROM branch_ledger_records")},
+dated AS (SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM accepted),
+upto AS (
+    SELECT d.day AS closed, t.* FROM (SELECT DISTINCT day FROM dated) d JOIN dated t ON t.day <= d.day
+),
+held AS (
+    SELECT closed, key, arg_max("partition", ("timestamp", "partition")) AS branch, sum(amount) AS balance
+    FROM upto GROUP BY closed, key
+)
+SELECT b.closed AS day, b.branch, count(h.key) AS accounts, CAST(coalesce(sum(h.balance), 0) AS BIGINT) AS balance
+FROM (SELECT DISTINCT closed, "partition" AS branch FROM upto) b LEFT JOIN held h ON h.closed = b.closed AND h.branch = b.branch
+GROUP BY b.closed, b.branch
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.codecs import count_to_bytes
+from logweave.functions.text import decode_utf8
 from logweave.operators import tables
 from logweave.operators.appends import keyed_append
 from logweave.operators.running import position_bucket
@@ -47,6 +48,12 @@ def table_group_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return tables.table_group_changelog(changes(spark, folder))
 
 
+def preference_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who preferred what, and from when to when."""
+    records = changes(spark, folder).where(F.col("key").isNotNull()).distinct()
+    return tables.value_history(records).withColumns({"key": decode_utf8("key"), "value": decode_utf8("value")})
+
+
 def merge_keyed_changes(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The live keys of the table stored at ``cutoff``, after applying the changes that
     arrived at or after it."""
@@ -149,3 +156,19 @@ SELECT key, value, 'preference-counts' AS topic, target AS "partition",
        row_number() OVER (PARTITION BY target ORDER BY "offset", "partition", step) - 1 AS "offset"
 FROM placed
 """
+
+PREFERENCE_HISTORY_SQL = """
+WITH records AS (
+    SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM preference_changes WHERE key IS NOT NULL
+),
+timed AS (
+    SELECT *, max("timestamp") OVER w AS valid_from, lag(value) OVER w AS previous
+    FROM records WINDOW w AS (PARTITION BY key ORDER BY "offset", "partition")
+),
+periods AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY key ORDER BY "offset", "partition") AS valid_to
+    FROM timed WHERE value IS DISTINCT FROM previous
+)
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", valid_from, valid_to
+FROM periods WHERE value IS NOT NULL
+"""

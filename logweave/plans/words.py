@@ -26,6 +26,11 @@ def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return words.top_words(word_count(spark, folder), k)
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What people suddenly write about: the ten words that gained most on every day."""
+    return words.trending_words(log(spark, folder, LINES).withColumn("day", F.to_date("timestamp")))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct words, within a few percent."""
     return words.approx_distinct_words(log(spark, folder, LINES))

@@ -1,5 +1,7 @@
 import collections
+import itertools
 import os
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 
@@ -107,3 +109,26 @@ def test_malformed_count_records_are_written(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/counts").collect()] == [("one", 5)]
     rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
     assert {(r.key and bytes(r.key), r.value and bytes(r.value)) for r in rejects} == set(bad)
+
+
+def test_trending_words_equal_exact_fractions(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "text_line_records.parquet"), columns=["value", "timestamp"])
+    days = collections.defaultdict(collections.Counter)
+    for value, time in zip(table["value"].to_pylist(), table["timestamp"].to_pylist(), strict=True):
+        if value is not None:
+            days[time.date()].update(java_split(value.decode("utf-8", "replace").lower()))
+    expected = []
+    for earlier, day in itertools.pairwise(sorted(day for day in days if days[day])):
+        now, before = days[day], days[earlier]
+        rise = {w: Fraction(n, now.total()) - Fraction(before[w], before.total()) for w, n in now.items()}
+        best = sorted((w for w in rise if rise[w] > 0), key=lambda w: (-rise[w], w))[:10]
+        expected += [(day, i + 1, w, now[w], before[w], float(rise[w])) for i, w in enumerate(best)]
+    found = sorted(map(tuple, word_jobs.trending_words(spark, sf001).collect()))
+    assert [r[:5] for r in found] == [r[:5] for r in expected]
+    assert all(abs(a[5] - b[5]) < 1e-12 for a, b in zip(found, expected, strict=True))
+
+
+def test_a_day_without_words_is_no_comparison(spark):
+    rows = [(b"a b", 1), (b"a a", 2), (None, 3), (b"b b c", 4)]
+    lines = spark.createDataFrame(rows, "value binary, day int")
+    assert [tuple(r)[:5] for r in words.trending_words(lines, 1).collect()] == [(2, 1, "a", 2, 1), (4, 1, "b", 2, 0)]
