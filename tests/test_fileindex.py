@@ -1,4 +1,5 @@
 from conftest import envelope_rows
+from pyspark.sql import functions as F
 
 from logweave.operators.positions import pending_records
 from logweave.sinks import write_log
@@ -24,6 +25,6 @@ def test_only_files_with_pending_records_are_opened(spark, workdir):
         found = index.pending(positions)
         assert sorted(map(str, found.collect())) == sorted(map(str, pending_records(positions, read_log(spark, log)).collect()))
         opened = set(map(listed_name, found.inputFiles()))
-        held = index.ranges().where(index.ranges().file.isin(*opened)) if opened else index.ranges().limit(0)
+        held = index.ranges().where(F.col("file").isin(*opened)) if opened else index.ranges().limit(0)
         covered = {(r.first_offset // 10 * 10, r.last_offset // 10 * 10 + 9) for r in held.collect()}
         assert covered == set(ranges) and {r.topic for r in held.collect()} <= {rows[0][1]}
