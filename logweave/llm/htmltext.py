@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.common import corpus_session
+from logweave.llm.common import corpus_session, stored
 from logweave.operators.joins import broadcast_if_small
 from logweave.session import table_path
 
@@ -230,7 +230,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield batch
 
     named = pages.select("page_id", "url", "html", host().alias("host"))
-    winners = broadcast_if_small(host_paths(pages))
+    winners = broadcast_if_small(stored(host_paths(pages), "host-paths"))
     return named.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInPandas(
         extract, "page_id long, url string, text string"
     )

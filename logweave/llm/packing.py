@@ -33,6 +33,11 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 WEIGHT_ROUNDS = 24
 WEIGHT_STEP = 0.3
 NEAR_BEST = 0.002
+# Where that misses the lower bound, the program is solved to this gap, so many times for
+# what rounding leaves, each with at most so many knapsacks.
+GAP = 0.1
+SOLUTIONS = 8
+KNAPSACKS = 100
 
 
 def best_fillings(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +48,89 @@ def best_fillings(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     capacity = len(prices) - 1
     value = np.zeros(capacity + 1)
     last = np.zeros(capacity + 1, dtype=np.int64)
+    lengths = np.flatnonzero(prices > 0).tolist()
+    if sum(capacity // length for length in lengths) < capacity:
+        # Few lengths: add one after another, for ranges of capacities that don't overlap.
+        for length in lengths:
+            for start in range(length, capacity + 1, length):
+                end = min(start + length, capacity + 1)
+                with_it = value[start - length : end - length] + prices[length]
+                better = with_it > value[start:end]
+                value[start:end][better], last[start:end][better] = with_it[better], length
+        return value, last
     for room in range(1, capacity + 1):
         options = prices[1 : room + 1] + value[room - 1 :: -1]
         best = int(options.argmax())
         value[room] = options[best]
-        last[room] = best + 1 if prices[best + 1] > 0 else 0
+        last[room] = best + 1 if prices[best + 1] > 0 else last[room - 1]
     return value, last
 
 
+def solve_program(left: np.ndarray, knapsacks: int = KNAPSACKS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Solve the linear program for ``left[l]`` pieces of each length to within ``GAP``.
+
+    Every step uses the most valuable filling for as long as it takes to cover all pieces
+    of one of its lengths, and lowers the value of what it covered.  Values only fall, so
+    a known filling close to the last knapsack's best needs no new knapsack.  Returns the
+    lengths, the fillings (pieces of each length), how often to use each, and their values
+    at the prices that prove the best bound: at most 1, and close to it for fillings that
+    an optimal solution uses.  It stops early, less exact, after ``knapsacks`` of these.
+    """
+    capacity, lengths = len(left) - 1, np.flatnonzero(left)
+    need = left[lengths].astype(float)
+    weights, covered = 1 / need, np.zeros(len(lengths))
+    fillings, uses = np.zeros((0, len(lengths))), []
+    best, bound, proof = np.inf, 0.0, weights
+    while covered.min() < np.log(len(lengths) + 1) / GAP**2:
+        values = fillings @ weights
+        chosen = int(values.argmax()) if len(values) else -1
+        if chosen < 0 or values[chosen] < (1 - GAP / 2) * best:
+            if not knapsacks:
+                break
+            knapsacks -= 1
+            prices = np.zeros(capacity + 1)
+            prices[lengths] = weights
+            value, last = best_fillings(prices)
+            best = value[capacity]
+            if need @ weights > bound * best:
+                bound, proof = need @ weights / best, weights / best
+            if chosen < 0 or values[chosen] < (1 - GAP / 2) * best:
+                filling, room = np.zeros(len(lengths)), capacity
+                while last[room]:
+                    filling[np.searchsorted(lengths, last[room])] += 1
+                    room -= int(last[room])
+                chosen = len(fillings)
+                fillings = np.vstack([fillings, filling])
+                uses.append(0.0)
+        filling = fillings[chosen]
+        amount = (need[filling > 0] / filling[filling > 0]).min()
+        uses[chosen] += amount
+        covered += filling * amount / need
+        weights = weights * np.exp(-GAP * filling * amount / need)
+    return lengths, fillings.astype(np.int64), np.array(uses) / max(covered.min(), 1.0), fillings @ proof
+
+
+def plan_by_program(left: np.ndarray) -> Counter[tuple[int, ...]]:
+    """Sequences for ``left[l]`` pieces of each length: solutions of the program, rounded
+    down, for what earlier ones left, and best fit for the rest."""
+    left, plan = left.copy(), Counter()
+    for turn in range(SOLUTIONS):
+        if not left.any():
+            break
+        lengths, fillings, uses, values = solve_program(left)
+        # Fillings that no optimal solution uses wait for the last solution.
+        useful = np.flatnonzero((values >= 1 - GAP / 5) | (turn == SOLUTIONS - 1))
+        for i in useful[np.lexsort((-uses[useful], -np.round(values[useful], 3)))]:
+            held = fillings[i] > 0
+            copies = int(min(uses[i], *(left[lengths[held]] // fillings[i][held])))
+            if copies:
+                plan[tuple(np.repeat(lengths, fillings[i])[::-1].tolist())] += copies
+                left[lengths] -= copies * fillings[i]
+    for filling, copies in _best_fit(left):
+        plan[filling] += copies
+    return plan
+
+
 def _fillings(left: np.ndarray) -> list[tuple[float, int, tuple[int, ...]]]:
     """Solve the linear program for ``left[l]`` pieces of each length.
 
@@ -127,7 +207,9 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
     """Fillings and how many sequences use each, for ``histogram[length]`` pieces.
 
     Every piece is placed exactly once.  The program's uses are rounded down; the
-    pieces this leaves are placed by best fit, equal lengths together.
+    pieces this leaves are placed by best fit, equal lengths together.  Many different
+    lengths fill sequences completely after a quick, rough solution.  Where the plan has
+    more sequences than all tokens need, the program is solved closely.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in histogram.items():
@@ -136,7 +218,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
     if left[capacity]:
         plan[(capacity,)] = int(left[capacity])
         left[capacity] = 0
-    pieces = int(left.sum())
+    whole, pieces, tokens = left.copy(), int(left.sum()), int(left @ np.arange(capacity + 1))
     solved = _fillings(left) if pieces else []
     for uses, filled, filling in solved:
         items = Counter(filling)
@@ -147,7 +229,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
                 left[length] -= n * copies
     for filling, copies in _best_fit(left):
         plan[filling] += copies
-    return list(plan.items())
+    full = plan[(capacity,)]
+    if plan.total() - full > -(-tokens // capacity):
+        closer = plan_by_program(whole)
+        if closer.total() + full < plan.total():
+            closer[(capacity,)] += full
+            plan = closer
+    return [(filling, copies) for filling, copies in plan.items() if copies]
 
 
 class Places:
