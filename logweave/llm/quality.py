@@ -1,14 +1,18 @@
 """Tell clean documents from junk by how well a language model predicts them.
 
-The model is an interpolated modified Kneser-Ney model on three levels.  Its longest
-runs are pairs of words, counted in all trusted documents; what their discounts free is
-dealt out by the counts of single words, and what those free by the spelling: runs of up
-to four characters inside a word.  Counts of pairs and words grow with the corpus, so
-they stay a distributed table that is joined with those of the documents.  Only the
-spelling (at most 64**4 runs) and the most frequent words (at most ``COMMON_WORDS``) are
-sent to every task.
-
-Most pairs of a text stand in no other.  A trusted document would know all of its own, so
+The model is an interpolated modified Kneser-Ney model of pairs of words, learned from
+all trusted documents.  What the discounts of pairs free is dealt out by the number of
+different words that each word follows.  Words that hardly any trusted document holds
+count as one and the same word, which is then spelled out by a model of the same kind
+over runs of up to four characters.
+
+The vocabulary is bounded by ``COMMON_WORDS`` and the spelling by 64**4 runs, so both are
+sent to every task, with the most frequent pairs.  All other pairs grow with the corpus:
+they stay a distributed table that is joined with those of the documents.  Both sides are
+worked through in ``PARTS`` parts, one after another, which needs less disk than all at
+once, and reads the texts once more for each.
+
+Most pairs of a text stand in few others.  A trusted document would know all of its own, so
 it is measured with the pairs of the others; otherwise no new text could keep up with it.
 
 A document is kept when its perplexity is not above what a given share of the trusted
@@ -19,25 +23,33 @@ easy to predict, and none of its words begins as only those of toxic texts do.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import word_beginnings
-from logweave.llm.common import corpus_session, stored
+from logweave.llm.common import corpus_session, shuffles_removed, stored
 from logweave.llm.shingles import BREAKS, CASED_LETTERS, hash_words, text_bytes, word_bounds
 from logweave.session import table_path
 
 ORDER = 4
 BITS = 6
-# Bytes whose counts, and words and pairs whose documents, a task gathers before it passes them on.
+# Bytes, and pairs of words, whose counts a task gathers before it passes them on.
 FLUSH_BYTES = 1 << 23
-FLUSH_RUNS = 1 << 22
-# A word is common if it is at least one in this many of the trusted text.
-COMMON_WORDS = 500_000
+FLUSH_PAIRS = 1 << 22
+# A word is in the vocabulary if it is at least one in this many of the trusted texts'
+# different words and stands in three of them.  ``OTHER`` stands for all other words.
+COMMON_WORDS, WORD_TEXTS, OTHER = 500_000, 3, 0
+# A pair is sent to all tasks if it is at least one in this many.
+COMMON_PAIRS = 500_000
+# A pair of words is one number: the first word's, shifted, and the second's.
+SHIFT = 20
+PARTS = 3
 QUANTILE = 0.98
 MARGIN = 1.2
 # Bytes of usual text added to each document, so that a few odd letters do not
@@ -79,77 +91,54 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return runs
 
 
-def _pairs(word: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word with the word before it, and the places of these words.
-
-    The hash is the word's own, changed by the rotated bits of the one before.
-    """
-    second = np.flatnonzero(text[1:] == text[:-1]) + 1
-    before = word[second - 1].view(np.uint64)
-    turned = (before << np.uint64(1)) | (before >> np.uint64(63))
-    return (turned ^ word[second].view(np.uint64)).view(np.int64), second
-
-
-def _pair_hash(before: str, word: str) -> Column:
-    """The same hash from two columns."""
-    turned = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
-    return turned.bitwiseXOR(F.col(word))
-
-
-COUNTED = "kind byte, run long, before long, n long"
-WORD, PAIR, SPELLING = range(3)
+WORD, SPELLING = range(2)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of whole words, by hash, of texts that hold a word after another, by both
-    hashes, and of character runs, by code."""
-    runs, words, owners, size, texts = [], [], [], 0, 0
+    """Counts of texts that hold each word, by hash, and of character runs, by code."""
+    runs, words, size = [], [], 0
     spelling = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
 
-    def rows(kind: int, keys: np.ndarray, n: np.ndarray, before: np.ndarray | None = None) -> pa.RecordBatch:
-        before = np.zeros(len(keys), dtype=np.int64) if before is None else before
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), kind, dtype=np.int8)), pa.array(keys), pa.array(before), pa.array(n)],
-            names=["kind", "run", "before", "n"],
-        )
+    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        kinds = np.full(len(keys), kind, dtype=np.int8)
+        return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(n)], names=["kind", "run", "n"])
 
     def gathered() -> Iterator[pa.RecordBatch]:
         np.add(spelling, np.bincount(np.concatenate(runs), minlength=len(spelling)), out=spelling)
-        word, text = np.concatenate(words), np.concatenate(owners)
-        yield rows(WORD, *np.unique(word, return_counts=True))
-        pair, second = _pairs(word, text)
-        order = np.lexsort((text[second], pair))
-        pair, second = pair[order], second[order]
-        new = np.ones(len(pair), dtype=bool)
-        new[1:] = (pair[1:] != pair[:-1]) | (text[second[1:]] != text[second[:-1]])
-        second = second[new]
-        _, first, n = np.unique(pair[new], return_index=True, return_counts=True)
-        yield rows(PAIR, word[second[first]], n, word[second[first] - 1])
+        yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
 
     for batch in batches:
         data, starts = text_bytes(batch.column(0))
         if len(data):
             first, last = word_bounds(data, starts)
             runs.append(_runs(data, starts))
-            words.append(hash_words(data, first, last, CASED_LETTERS).view(np.int64))
-            owners.append(texts + np.searchsorted(starts, first, side="right"))
+            word = hash_words(data, first, last, CASED_LETTERS).view(np.int64)
+            text = np.searchsorted(starts, first, side="right")
+            order = np.lexsort((text, word))
+            word, text = word[order], text[order]
+            new = np.ones(len(word), dtype=bool)
+            new[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
+            words.append(word[new])
             size += len(data)
-        texts += len(batch)
         if size > FLUSH_BYTES:
             yield from gathered()
-            runs, words, owners, size = [], [], [], 0
+            runs, words, size = [], [], 0
     if size:
         yield from gathered()
     seen = np.flatnonzero(spelling)
     yield rows(SPELLING, seen, spelling[seen])
 
 
-def _discounts(counts: DataFrame) -> Callable[[Column], Column]:
-    """Modified Kneser-Ney discounts for ``n``: one each for counts of one, two, and more."""
-    of = dict(counts.where("n <= 4").groupBy("n").count().collect())
+def _cuts(of: dict[int, int]) -> tuple[float, float, float]:
+    """Modified Kneser-Ney discounts for counts of one, two, and more; ``of[n]`` things have count n."""
     n = [max(of.get(i, 0), 1) for i in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
-    one, two, more = (min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.05) for i in (1, 2, 3))
+    return tuple(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.05) for i in (1, 2, 3))
+
+
+def _discounts(counts: DataFrame) -> Callable[[Column], Column]:
+    """The discounts for a table's column ``n``."""
+    one, two, more = _cuts(dict(counts.where("n <= 4").groupBy("n").count().collect()))
     return lambda n: F.when(n == 1, one).when(n == 2, two).otherwise(more)
 
 
@@ -183,209 +172,236 @@ def _spelling_bits(runs: DataFrame) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """``spelling[run]`` is in bits; ``freed`` are the bits that leaving the word counts
-    costs.  ``common`` are hashes of frequent words, sorted, and ``odds`` log2 of how much
-    likelier their counts make them than ``freed`` alone.  ``context`` are the bits that
-    leaving the pairs that begin with them costs.  ``toxic`` are the marks of toxic
-    texts."""
+    """What every task knows.
+
+    ``spelling[run]`` is in bits.  ``words`` are the sorted hashes of the vocabulary; a
+    word's number is its place there plus one.  By number, ``alone`` is a word's chance by
+    the words it follows, ``left`` what the discounts of the pairs that begin with it sum up to, and
+    ``after`` the bits that leaving these pairs costs.  ``cuts`` are the discounts.
+    ``pairs`` are the most frequent pairs, sorted, and ``held`` the trusted texts that hold
+    them.  ``toxic`` are the marks of toxic texts."""
 
     spelling: np.ndarray
-    freed: float
-    common: np.ndarray
-    odds: np.ndarray
-    context: np.ndarray
+    words: np.ndarray
+    alone: np.ndarray
+    left: np.ndarray
+    after: np.ndarray
+    cuts: tuple[float, float, float]
+    pairs: np.ndarray
+    held: np.ndarray
     toxic: np.ndarray
 
 
-def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFrame]:
-    """Learn from all of ``texts(text)``: the model, and a table of all pairs and other words.
+def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands, and whether it does."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
+class Words(NamedTuple):
+    """The words of some texts in order: hash, number in the vocabulary, text, bounds, and the
+    places of those that follow another word of their text."""
+
+    hashed: np.ndarray
+    number: np.ndarray
+    text: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    second: np.ndarray
+
+
+def _words(data: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray) -> Words:
+    first, last = word_bounds(data, starts)
+    hashed = hash_words(data, first, last, CASED_LETTERS).view(np.int64)
+    at, known = _found(vocabulary, hashed)
+    text = np.searchsorted(starts, first, side="right") - 1
+    return Words(hashed, np.where(known, at + 1, OTHER), text, first, last, np.flatnonzero(text[1:] == text[:-1]) + 1)
+
+
+def _pairs(words: Words) -> np.ndarray:
+    """Each pair of neighbouring words as one number."""
+    return (words.number[words.second - 1] << SHIFT) | words.number[words.second]
+
+
+def _pairs_of_part(texts: pa.Array, vocabulary: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of each text that belong to a part: pair, text, and how often it stands there."""
+    words = _words(*text_bytes(texts), vocabulary)
+    pair, text = _pairs(words), words.text[words.second]
+    own = ((pair >> SHIFT) + pair) % PARTS == part
+    held, times = np.unique((text[own] << (2 * SHIFT)) | pair[own], return_counts=True)
+    return held & ((1 << (2 * SHIFT)) - 1), held >> (2 * SHIFT), times
+
+
+def _count_pairs(texts: DataFrame, vocabulary: Broadcast, part: int) -> DataFrame:
+    """(pair, n): how many ``texts(text)`` hold each pair of a part."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, size = [], 0
+
+        def gathered() -> pa.RecordBatch:
+            counts = np.unique(np.concatenate(pairs), return_counts=True)
+            return pa.RecordBatch.from_arrays([*map(pa.array, counts)], names=["pair", "n"])
+
+        for batch in batches:
+            pairs.append(_pairs_of_part(batch.column(0), vocabulary.value, part)[0])
+            size += len(pairs[-1])
+            if size > FLUSH_PAIRS:
+                yield gathered()
+                pairs, size = [], 0
+        if size:
+            yield gathered()
 
-    The table has (key, odds, context, seen, others).  A word's key is its hash, and ``odds``
-    and ``context`` are as in the model.  For a pair, ``odds`` are those of its second word;
-    ``seen`` is log2 of its count over what is freed after its first word, and ``others`` the
-    same without one of the texts that hold it, null if there is no other.
+    return texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def fit(texts: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, list[DataFrame]]:
+    """Learn from all of ``texts(text)``: the model, and for each part a table (pair, n) of the
+    texts that hold a pair.
 
     ``toxic(text, lang)`` are examples of toxic texts; without them, no text counts as toxic.
     With them, ``texts`` need their ``lang`` too.
     """
+    spark = texts.sparkSession
     counts = stored(
-        texts.select("text")
-        .mapInArrow(_count, COUNTED)
-        .groupBy("kind", "run", "before")
-        .agg(F.sum("n").alias("n")),
+        texts.select("text").mapInArrow(_count, "kind byte, run long, n long").groupBy("kind", "run").agg(F.sum("n").alias("n")),
         "word-and-run-counts",
     )
-    words = counts.where(F.col("kind") == WORD).select(F.col("run").alias("word"), "n")
-    words = words.withColumn("less", _discounts(words)(F.col("n")))
-    total, less = words.agg(F.sum("n"), F.sum("less")).first()
-    freed = less / total if total else 1.0
-    pairs = counts.where(F.col("kind") == PAIR).select("before", F.col("run").alias("word"), "n")
-    less = _discounts(pairs)
-    contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("pairs"), F.sum(less(F.col("n"))).alias("freed"))
-    odds = F.log2((F.col("n") - F.col("less")) / F.lit(freed * (total or 1)))
-    context = F.coalesce(F.log2(F.col("pairs") / F.col("freed")), F.lit(0.0))
-    known = stored(
-        words.join(contexts, "word", "left").select("word", "n", odds.alias("odds"), context.alias("context"), "freed"), "words"
-    )
-    is_common = F.col("n") * COMMON_WORDS >= (total or 1)
-    common = known.where(is_common).orderBy("word").toPandas()
-    over = lambda n: F.when(n > 0, F.log2((n - less(n)) / F.col("freed")))
-    pairs = pairs.join(known.select("word", "odds"), "word").join(known.select(F.col("word").alias("before"), "freed"), "before")
-    pairs = pairs.select(
-        _pair_hash("before", "word").alias("key"), "odds", F.lit(0.0).alias("context"),
-        over(F.col("n")).alias("seen"), over(F.col("n") - 1).alias("others"),
-    )
-    nothing = F.lit(None).cast("double")
-    rare = known.where(~is_common).select(
-        F.col("word").alias("key"), "odds", "context", nothing.alias("seen"), nothing.alias("others")
-    )
+    words = counts.where(F.col("kind") == WORD)
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = words.where((F.col("n") >= WORD_TEXTS) & (F.col("n") * COMMON_WORDS >= total)).select("run").toPandas()
+    vocabulary = np.sort(common["run"].to_numpy(dtype=np.int64))
+
+    held = spark.sparkContext.broadcast(vocabulary)
+    parts = [stored(_count_pairs(texts, held, part), "pairs") for part in range(PARTS)]
+    pairs = reduce(DataFrame.union, parts)
+    cuts = _cuts(dict(pairs.where("n <= 4").groupBy("n").count().collect()))
+    less = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+    begun = pairs.groupBy(F.shiftright("pair", SHIFT).alias("word")).agg(F.sum("n").alias("n"), F.sum(less).alias("left")).toPandas()
+    ended = pairs.groupBy(F.col("pair").bitwiseAND((1 << SHIFT) - 1).alias("word")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    every = int(begun["n"].sum())
+    frequent = pairs.where(F.col("n") * COMMON_PAIRS >= every).toPandas().sort_values("pair")
+
+    left, after = np.ones(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
+    left[begun["word"]] = begun["left"]
+    after[begun["word"]] = np.log2(begun["n"] / begun["left"])
+    follows = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+    follows[ended["word"]] = ended["n"]
+    own = np.array([0.0, *_cuts(dict(enumerate(np.bincount(follows, minlength=5)[:5])))])[np.minimum(follows, 3)]
+    alone = (follows - own + own.sum() / len(own)) / follows.sum() if len(ended) else np.full(len(own), 1 / len(own))
     model = Model(
-        _spelling_bits(counts.where(F.col("kind") == SPELLING).select("run", "n")),
-        float(-np.log2(freed)),
-        common["word"].to_numpy(dtype=np.int64),
-        common["odds"].to_numpy(dtype=np.float64),
-        common["context"].to_numpy(dtype=np.float64),
+        _spelling_bits(counts.where(F.col("kind") == SPELLING).select("run", "n")), vocabulary, alone, left, after, cuts,
+        frequent["pair"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64),
         np.empty(0, dtype=np.int64) if toxic is None else word_beginnings.find_marks(toxic, texts),
     )
-    return model, rare.union(pairs)
-
+    return model, parts
 
-class Runs(NamedTuple):
-    """Pairs of words, and words that are not common: hash, which of ``ENDING``, ``FOLLOWED``
-    and ``PAIRED`` it is, bits of the (second) word's spelling, and the text they stand in."""
 
-    key: np.ndarray
-    place: np.ndarray
-    spelling: np.ndarray
-    text: np.ndarray
+def _gain(pair: np.ndarray, n: np.ndarray, model: Model) -> np.ndarray:
+    """Bits that a pair saves if ``n`` texts hold it, against one that none holds."""
+    more = n - np.array([0.0, *model.cuts])[np.minimum(n, 3)]
+    return np.log2(1 + more / (model.left[pair >> SHIFT] * model.alone[pair & ((1 << SHIFT) - 1)]))
 
 
-# The last word of a text, any other word, and a word with the one before it.
-ENDING, FOLLOWED, PAIRED = range(3)
-
-
-def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, Runs]:
-    """Bits and bytes of each text as if all pairs and all but the common words were new,
-    whether it repeats itself, and those pairs and words."""
+def _measure(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each text: bits as if all but the most frequent pairs were new, the same without one
+    of the texts that hold each pair, bytes, and whether it repeats itself."""
     data, starts = text_bytes(texts)
     if not len(data):
         none = np.zeros(len(texts))
-        return none, none.astype(np.int64), none.astype(bool), Runs(*np.empty((4, 0), dtype=np.int64))
+        return none, none, none.astype(np.int64), none.astype(bool)
     upto = np.zeros(len(data) + 1)
     np.cumsum(model.spelling[_runs(data, starts)], dtype=np.float64, out=upto[1:])
-    first, last = word_bounds(data, starts)
-    word, spelling = hash_words(data, first, last, CASED_LETTERS).view(np.int64), upto[last] - upto[first]
-    text = np.searchsorted(starts, first, side="right") - 1
-    pair, second = _pairs(word, text)
-    place = np.full(len(word), ENDING, dtype=np.int8)
-    place[second - 1] = FOLLOWED
-    bits = np.full(len(word), model.freed)
-    new = np.ones(len(word), dtype=bool)
-    if len(model.common):
-        at = np.minimum(np.searchsorted(model.common, word), len(model.common) - 1)
-        new = model.common[at] != word
-        bits[~new] -= np.logaddexp2(0, model.odds[at[~new]] + spelling[~new])
-        bits[~new] += np.where(place[~new] == FOLLOWED, model.context[at[~new]], 0)
-    total = np.diff(upto[starts]) + np.bincount(text, weights=bits, minlength=len(texts))
-    repeats = np.bincount(text[second[word[second] == word[second - 1]]], minlength=len(texts))
-    repetitive = repeats > REPEATED * (np.bincount(text, minlength=len(texts)) + OTHER_WORDS)
-    return total, np.diff(starts), repetitive, Runs(
-        np.append(word[new], pair), np.append(place[new], np.full(len(pair), PAIRED, dtype=np.int8)),
-        np.append(spelling[new], spelling[second]), np.append(text[new], text[second]),
-    )
-
-
-def measured(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
+    words = _words(data, starts, model.words)
+    number, text, second = words.number, words.text, words.second
+    bits = -np.log2(model.alone[number])
+    bits[second] += model.after[number[second - 1]]
+    bits -= np.where(number == OTHER, 0, upto[words.last] - upto[words.first])
+    by_text = lambda places, weights=None: np.bincount(text[places], weights=weights, minlength=len(texts))
+    total = np.diff(upto[starts]) + by_text(slice(None), bits)
+    pair = _pairs(words)
+    at, known = _found(model.pairs, pair)
+    at, pair, place = at[known], pair[known], second[known]
+    seen, others = (by_text(place, _gain(pair, model.held[at] - without, model)) for without in (0, 1))
+    repeats = by_text(second[words.hashed[second] == words.hashed[second - 1]])
+    repetitive = repeats > REPEATED * (by_text(slice(None)) + OTHER_WORDS)
+    return total - seen, total - others, np.diff(starts), repetitive
+
+
+def measured(docs: DataFrame, model: Model, parts: list[DataFrame]) -> DataFrame:
     """(doc_id, bits, others, bytes, repetitive, toxic) of ``docs(doc_id, text, lang)``, one
     row for each id.  ``others`` are the bits of a text that the model has learned from, by the pairs
-    of the other texts.
-
-    A task lists the documents of each word and pair once for about four million of them, so
-    that a very frequent one is a few rows to the join.
-    """
+    of the other texts."""
     held = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.select("doc_id", "text", "lang")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, size, repetitive, _ = _measure(batch.column(1), held.value)
             toxic = word_beginnings.marked(batch.column(1), batch.column(2), held.value.toxic)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, (bits, bits, size, repetitive, toxic))],
+                [batch.column(0), *map(pa.array, (*_measure(batch.column(1), held.value), toxic))],
                 names=["doc_id", "bits", "others", "bytes", "repetitive", "toxic"],
             )
 
-    def listed(found: list[Runs], ids: list[pa.Array]) -> pa.RecordBatch:
-        before = np.cumsum([0, *map(len, ids)])
-        key, place, spelling = (np.concatenate([f[i] for f in found]) for i in range(3))
-        text = np.concatenate([f.text + b for f, b in zip(found, before[:-1], strict=True)])
-        order = np.lexsort((place, key))
-        key, place = key[order], place[order]
-        new = np.ones(len(key), dtype=bool)
-        new[1:] = (key[1:] != key[:-1]) | (place[1:] != place[:-1])
-        first = np.flatnonzero(new)
-        documents = pa.concat_arrays(ids).take(pa.array(text[order]))
-        lists = pa.ListArray.from_arrays(pa.array([*first, len(key)], pa.int32()), documents)
-        spelling = pa.array(spelling[order][first], pa.float32())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key[first]), pa.array(place[first].astype(np.int8)), spelling, lists], names=["key", "place", "spelling", "ids"]
-        )
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, ids, size = [], [], 0
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found.append(_measure(batch.column(1), held.value)[3])
-            ids.append(batch.column(0))
-            size += len(found[-1].key)
-            if size > FLUSH_RUNS:
-                yield listed(found, ids)
-                found, ids, size = [], [], 0
-        if size:
-            yield listed(found, ids)
-
-    def gain(surplus: Column) -> Column:
-        # log2(1 + 2**surplus), also where the power is too large for a double.
-        return F.greatest(surplus, F.lit(0.0)) + F.log2(1 + F.pow(F.lit(2.0), -F.abs(surplus)))
-
-    by_word = gain(F.col("odds") + F.col("spelling"))
-    alone = F.lit(model.freed) + F.col("spelling") - by_word
-    after = F.when(F.col("place") == FOLLOWED, F.col("context")).otherwise(0.0)
-
-    def change(seen: str) -> Column:
-        by_pair = F.coalesce(gain(F.col(seen) + alone), F.lit(0.0))
-        return F.when(F.col("place") == PAIRED, -by_pair).otherwise(after - by_word)
+            pair, n = (batch.column(i).to_numpy() for i in (0, 1))
+            new = ~_found(held.value.pairs, pair)[1]
+            pair, n = pair[new], n[new]
+            saved = (pa.array(_gain(pair, n - without, held.value), pa.float32()) for without in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(pair), *saved], names=["pair", "seen", "others"])
+
+    def saved(part: int) -> DataFrame:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pair, text, times = _pairs_of_part(batch.column(1), held.value.words, part)
+                new = ~_found(held.value.pairs, pair)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text[new])), pa.array(pair[new]), pa.array(times[new], pa.int32())],
+                    names=["doc_id", "pair", "times"],
+                )
+
+        known = parts[part].mapInArrow(gains, "pair long, seen float, others float")
+        return (
+            docs.mapInArrow(listed, f"doc_id {kind}, pair long, times int")
+            .join(known.hint("merge"), "pair")
+            .groupBy("doc_id")
+            .agg(*(F.sum(-F.col("times") * F.col(c)).alias(c) for c in ("seen", "others")))
+        )
 
-    known = docs.mapInArrow(runs, f"key long, place byte, spelling float, ids array<{kind}>").join(table, "key")
-    gains = known.select("ids", change("seen").alias("bits"), change("others").alias("others")).select(
-        F.explode("ids").alias("doc_id"), "bits", "others", F.lit(0).cast("long").alias("bytes"),
-        F.lit(False).alias("repetitive"), F.lit(False).alias("toxic"),
-    )
+    nothing = F.lit(0).cast("long"), F.lit(False), F.lit(False)
     every = docs.mapInArrow(
         totals, f"doc_id {kind}, bits double, others double, bytes long, repetitive boolean, toxic boolean"
-    ).union(gains)
+    )
+    for part in range(PARTS):
+        every = every.union(stored(saved(part), "saved-bits").select("doc_id", "seen", "others", *nothing))
     return every.groupBy("doc_id").agg(
         *(F.sum(c).alias(c) for c in ("bits", "others", "bytes")), *(F.max(c).alias(c) for c in ("repetitive", "toxic"))
     )
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None) -> DataFrame:
-    """(doc_id, perplexity, repetitive, toxic) of ``docs(doc_id, text, lang)``: per byte, null for empty texts."""
+    """(id, trusted, perplexity, repetitive, toxic) of ``docs(doc_id, text, lang)``: per byte, null for empty texts."""
 
     def texts(ids: DataFrame) -> DataFrame:
         return docs.select("doc_id", "text", "lang").join(ids.hint("merge"), "doc_id", "left_semi").select("text", "lang")
 
     learned = fit(stored(texts(trusted), "trusted-texts"), None if toxic is None else texts(toxic))
-    own = trusted.distinct().select(F.col("doc_id").alias("_id")).hint("merge")
-    sizes = measured(docs, *learned).join(own, F.col("doc_id") == F.col("_id"), "left")
-    sizes = stored(
-        sizes.withColumn("bits", F.when(F.col("_id").isNull(), F.col("bits")).otherwise(F.col("others"))).drop("others"),
-        "document-bits",
-    )
-    bits, size = sizes.where("_id IS NOT NULL").agg(F.sum("bits"), F.sum("bytes")).first()
+    own = trusted.distinct().select("doc_id", F.lit(True).alias("trusted")).hint("merge")
+    sizes = measured(docs, *learned).join(own, "doc_id", "left")
+    bits = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("bits"))
+    sizes = stored(sizes.withColumn("bits", bits).drop("others"), "document-bits")
+    bits, size = sizes.where("trusted").agg(F.sum("bits"), F.sum("bytes")).first()
     usual = USUAL_BYTES * bits / size if size else 0.0
     mean = (F.col("bits") + usual) / (F.col("bytes") + USUAL_BYTES)
-    return sizes.select("doc_id", F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"), "repetitive", "toxic")
+    perplexity = F.when(F.col("bytes") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity")
+    return sizes.select(F.col("doc_id").alias("id"), "trusted", perplexity, "repetitive", "toxic")
 
 
 def judged(
@@ -399,25 +415,30 @@ def judged(
     documents has a threshold of its own; the others share the threshold of all.  ``toxic_ids(doc_id)`` names examples
     of toxic texts; documents with words that mark such texts are rejected.  Without any
     trusted document every text is kept.  Empty and null texts hold nothing to keep and are rejected.  Rows with
-    the same id are judged together, as one text.  Columns of the added names are replaced.
+    the same id are judged together, as one text.  Columns of the added names are replaced;
+    all others are kept, whatever their names.
     """
-    corpus_session(docs.sparkSession)
+    spark = corpus_session(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "repetitive", "toxic", "keep")
+    columns = columns or docs.columns
     trusted = trusted_ids.select("doc_id").hint("merge")
-    scores = perplexities(docs, trusted, toxic_ids)
     level = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
-    learned = stored(docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").join(scores, "doc_id"), "trusted-scores")
-    overall = learned.agg(level).first()[0]
-    own = stored(learned.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("threshold")), "thresholds")
-    scores = scores.withColumnRenamed("doc_id", "_id")
-    threshold = F.coalesce("threshold", F.lit(float("inf") if overall is None else overall))
+    with shuffles_removed(spark):
+        scores = perplexities(docs, trusted, toxic_ids)
+        languages = docs.select(F.col("doc_id").alias("id"), "lang")
+        learned = stored(languages.join(scores.where("trusted"), "id").select("lang", "perplexity"), "trusted-scores")
+        overall = learned.agg(level).first()[0]
+        own = stored(learned.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("threshold")), "thresholds")
+    threshold = F.coalesce("own.threshold", F.lit(float("inf") if overall is None else overall))
+    keep = (F.col("scores.perplexity") <= threshold) & ~F.col("scores.repetitive") & ~F.col("scores.toxic")
     return (
-        docs.select(*dict.fromkeys([*(columns or docs.columns), "doc_id", "lang"]))
-        .join(scores, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .join(own, "lang", "left")
-        .withColumn("threshold", threshold)
-        .withColumn("keep", F.coalesce((F.col("perplexity") <= F.col("threshold")) & ~F.col("repetitive") & ~F.col("toxic"), F.lit(False)))
-        .select(*(columns or docs.columns), "perplexity", "threshold", "repetitive", "toxic", "keep")
+        docs.select(*map(_quoted, dict.fromkeys([*columns, "doc_id", "lang"]))).alias("docs")
+        .join(scores.alias("scores"), F.col("docs.doc_id").eqNullSafe(F.col("scores.id")))
+        .join(own.alias("own"), F.col("docs.lang") == F.col("own.lang"), "left")
+        .select(
+            *(F.col(f"docs.{_quoted(c)}") for c in columns), "scores.perplexity", threshold.alias("threshold"),
+            "scores.repetitive", "scores.toxic", F.coalesce(keep, F.lit(False)).alias("keep"),
+        )
     )
 
 
@@ -439,4 +460,4 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents the model finds too surprising, repetitive or toxic."""
-    return judged(docs, trusted_labels(spark, folder), toxic_ids=toxic_labels(spark, folder)).where("keep").select(docs.columns)
+    return judged(docs, trusted_labels(spark, folder), toxic_ids=toxic_labels(spark, folder)).where("keep").select(*map(_quoted, docs.columns))
