@@ -30,8 +30,15 @@ COORDINATE_COSINE = 0.5
 HEAD = 16
 
 
+def _packed(vectors: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes that hold them all, after a byte with that number."""
+    low, high = vectors.min(initial=0), vectors.max(initial=0)
+    size = next(n for n in (1, 2, 4, 8) if -(1 << 8 * n - 1) <= low and high < 1 << 8 * n - 1)
+    return bytes([size]) + vectors.astype(f"<i{size}").tobytes()
+
+
 def _matrix(packed: bytes, rows: int) -> np.ndarray:
-    return np.frombuffer(packed, dtype="<i8").reshape(rows, -1)
+    return np.frombuffer(packed, dtype=f"<i{packed[0]}", offset=1).reshape(rows, -1)
 
 
 def _blocks(vectors: DataFrame, group: str) -> DataFrame:
@@ -43,7 +50,7 @@ def _blocks(vectors: DataFrame, group: str) -> DataFrame:
             group: [rows[group].iloc[0]],
             "n": [len(rows)],
             "ids": [rows["vec_id"].to_numpy(dtype="<i8").tobytes()],
-            "data": [np.concatenate(rows["vector"].to_numpy()).astype("<i8").tobytes()],
+            "data": [_packed(np.concatenate(rows["vector"].to_numpy()).astype("int64"))],
         })
 
     return vectors.groupBy(group).applyInPandas(pack, f"{group} long, n long, ids binary, data binary")
@@ -153,13 +160,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
                 })
 
     held = "query_part long, query_n long, query_ids binary, query_data binary, least array<double>"
+    # Vectors are joined by shuffles alone.  A plan would judge either side by its small
+    # files and send it whole through the driver, the queries once for every block.
+    shuffled = blocks.hint("merge")
     # Every part of the queries is probed on one of the blocks with the longest vectors.
     longest = first[-1] + F.col("query_part") % parts[-1]
-    ready = queries.withColumn("block", longest).join(blocks, "block").mapInPandas(probe, held)
+    ready = queries.withColumn("block", longest).join(shuffled, "block").mapInPandas(probe, held)
     pairs = (
         stored(ready, "query-blocks")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sum(parts) - 1).cast("long"))))
-        .join(blocks, "block")
+        .join(shuffled, "block")
     )
     found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
     ranked = found.groupBy("query_id").agg(
