@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from logweave.operators.joins import broadcast_if_small
+from logweave.operators.running import CONFIGURED, hot_threshold, position_bucket
+from logweave.session import scratch_path
+
 Step = Callable[[tuple, dict[str, Any]], tuple]
 Combine = Callable[[tuple, tuple], tuple]
 
@@ -40,8 +44,8 @@ def fold_by_key(
 
     With ``combine(earlier, later)`` (associative, ``seed`` its identity) a batch
     fold is split: every slice of log positions of a hot key is folded in its
-    own task and the slice results are combined in order, so no key's rows
-    are folded in one task.
+    own task and the slice results are combined in order, so no hot key's rows
+    are folded in one task.  All other keys are folded whole.
     """
     names = [n for n, _ in state_fields]
     out_schema = _schema([(key, df.schema[key].dataType), *state_fields])
@@ -60,66 +64,57 @@ def fold_by_key(
             per_key, out_schema, _schema(state_fields), "update", GroupStateTimeout.NoTimeout
         )
 
-    if combine is not None:
-        return _split_fold(df, key, order, seed, step, state_fields, combine, out_schema)
+    if combine is None:
+        return _fold_runs(df, [key], order, seed, step, out_schema)
 
-    def per_task(batches):
-        current, acc = None, None
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                k = row[key]
-                if k != current:
-                    if current is not None:
-                        out.append([current, *acc])
-                    current, acc = k, tuple(seed)
-                acc = step(acc, row)
-            if out:
-                yield pd.DataFrame(out, columns=[key, *names])
-        if current is not None:
-            yield pd.DataFrame([[current, *acc]], columns=[key, *names])
+    # Finding hot keys and folding both read the rows, which may be costly to derive.
+    path = scratch_path(df.sparkSession, "fold-rows")
+    df.write.parquet(path)
+    df = df.sparkSession.read.schema(df.schema).parquet(path)
+    hot = broadcast_if_small(
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_threshold(df, CONFIGURED)).select(key)
+    )
+    whole = _fold_runs(df.join(hot, key, "left_anti"), [key], order, seed, step, out_schema)
+    sliced = df.join(hot, key, "left_semi").withColumn("__bucket", position_bucket(order[0]))
+    slice_schema = _schema([(key, df.schema[key].dataType), ("__bucket", T.LongType()), *state_fields])
+    slices = _fold_runs(sliced, [key, "__bucket"], order, seed, step, slice_schema)
 
-    ordered = df.repartition(F.col(key)).sortWithinPartitions(key, *order)
-    return ordered.mapInPandas(per_task, out_schema)
+    def join_slices(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One row per slice of one hot key: at most (positions / bucket width) rows.
+        acc = tuple(seed)
+        for row in pdf.sort_values("__bucket").itertuples(index=False):
+            acc = combine(acc, tuple(getattr(row, n) for n in names))
+        return pd.DataFrame([[pdf[key].iloc[0], *acc]], columns=[key, *names])
 
+    return whole.unionByName(slices.groupBy(key).applyInPandas(join_slices, out_schema))
 
-def _split_fold(df, key, order, seed, step, state_fields, combine, out_schema):
-    from logweave.operators.running import CONFIGURED, _sliced, position_bucket
 
-    names = [n for n, _ in state_fields]
-    sliced = _sliced(df, [key], position_bucket(order[0]), CONFIGURED)
-    slice_schema = _schema([(key, df.schema[key].dataType), ("__bucket", T.LongType()), *state_fields])
+def _fold_runs(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], seed: tuple, step: Step, schema: T.StructType
+) -> DataFrame:
+    """One fold per group of ``by``: each task's rows are sorted and stream through it."""
+
+    columns = df.columns
 
-    def per_slice(batches):
+    def fold(batches):
         current, acc = None, None
         for pdf in batches:
             out = []
-            for row in pdf.to_dict("records"):
-                ident = (row[key], row["__bucket"])
-                if ident != current:
+            for values in zip(*(pdf[c].tolist() for c in columns)):
+                row = dict(zip(columns, values))
+                # Missing keys may arrive as NaN, which differs from itself.
+                group = tuple(None if row[c] != row[c] else row[c] for c in by)
+                if group != current:
                     if current is not None:
                         out.append([*current, *acc])
-                    current, acc = ident, tuple(seed)
+                    current, acc = group, tuple(seed)
                 acc = step(acc, row)
             if out:
-                yield pd.DataFrame(out, columns=[key, "__bucket", *names])
+                yield pd.DataFrame(out, columns=schema.names)
         if current is not None:
-            yield pd.DataFrame([[*current, *acc]], columns=[key, "__bucket", *names])
-
-    partials = (
-        sliced.repartition(F.col(key), F.col("__bucket"))
-        .sortWithinPartitions(key, "__bucket", *order)
-        .mapInPandas(per_slice, slice_schema)
-    )
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One row per slice of one key: at most (positions / bucket width) rows.
-        acc = tuple(seed)
-        for row in pdf.sort_values("__bucket").itertuples(index=False):
-            acc = combine(acc, tuple(getattr(row, n) for n in names))
-        return pd.DataFrame([[pdf[key].iloc[0], *acc]], columns=[key, *names])
+            yield pd.DataFrame([[*current, *acc]], columns=schema.names)
 
-    return partials.groupBy(key).applyInPandas(per_key, out_schema)
+    return df.repartition(*map(F.col, by)).sortWithinPartitions(*by, *order).mapInPandas(fold, schema)
 
 
 # Example fold over decoded transactions: count, balance and the highest

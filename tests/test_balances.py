@@ -214,6 +214,38 @@ def test_custom_fold_matches_running_peak(spark, sf001):
     assert sorted(custom_fold_by_key(spark, sf001).collect()) == sorted(peak.collect())
 
 
+def test_split_fold_derives_rows_once_and_combines_hot_keys_only(spark):
+    from logweave.operators.fold import PEAK_SEED, PEAK_STATE, fold_by_key, peak_combine, peak_step
+    from logweave.operators.running import HOT_GROUP_ROWS_CONF
+
+    derived, combined = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def amount(batches):
+        for pdf in batches:
+            derived.add(len(pdf))
+            yield pdf.assign(amount=pdf["offset"] % 7 - 3)
+
+    def combine(earlier, later):
+        combined.add(1)
+        return peak_combine(earlier, later)
+
+    # Key 0 has 300 rows over three slices of positions, keys 1 to 50 and the missing key two each.
+    rows = [(0, i * 600) for i in range(300)] + [(k, i) for k in [*range(1, 51), None] for i in (5, 6)]
+    plain = spark.createDataFrame(rows, "key long, offset long").repartition(3)
+    txns = plain.mapInPandas(amount, "key long, offset long, amount long")
+    spark.conf.set(HOT_GROUP_ROWS_CONF, "100")
+    try:
+        found = fold_by_key(txns, "key", ["offset"], PEAK_SEED, peak_step, PEAK_STATE, combine=combine)
+        found = {r.key: tuple(r)[1:] for r in found.collect()}
+    finally:
+        spark.conf.unset(HOT_GROUP_ROWS_CONF)
+    acc = PEAK_SEED
+    for i in range(300):
+        acc = peak_step(acc, {"amount": i * 600 % 7 - 3})
+    assert found == {0: acc} | {k: (2, 5, 5) for k in [*range(1, 51), None]}
+    assert (derived.value, combined.value) == (len(rows), 3)
+
+
 def test_hot_accounts_sliced_on_real_data(spark, sf001):
     """With a low threshold the clearing account is cut into position slices;
     the results must not change."""
