@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 
 import numpy as np
 
@@ -58,6 +59,8 @@ class WordTokenizer:
         core = word.strip(MARKS)
         if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
             # A plain word needs neither the normaliser nor the splitter.
+            if len(core) == len(word):
+                return self._letters(word.lower())
             at = word.index(core)
             return self._marks(word[:at]) + self._letters(core.lower()) + self._marks(word[at + len(core) :])
         return self._whole(word)
@@ -73,8 +76,9 @@ class WordTokenizer:
 
     def _letters(self, word: str) -> bytes:
         if word not in self._lower:
-            tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
-            self._lower[word] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in self._tokenizer.model.tokenize(letters)]
+            self._lower[word] = struct.pack(f"<{len(ids)}I", *ids)
         return self._lower[word]
 
     def ids(self, text: str) -> bytes:
