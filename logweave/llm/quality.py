@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import word_beginnings
 from logweave.llm.common import corpus_session, shuffles_removed, stored
-from logweave.llm.shingles import BREAKS, CASED_LETTERS, hash_words, text_bytes, word_bounds
+from logweave.llm.shingles import BREAKS, CASED_LETTERS, hash_words, text_bytes, word_bounds, word_texts
 from logweave.session import table_path
 
 ORDER = 4
@@ -78,17 +78,15 @@ OUTSIDE = CLASSES[ord("\n")]
 
 def _runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The run ending at each byte; it does not reach past white space or its text."""
-    classes, place = CLASSES[data], np.arange(len(data), dtype=np.int32)
-    edge = BREAKS[data]
-    edge[starts[starts > 0] - 1] = True
-    reach = place + 1
-    reach[1:] = place[1:] - np.maximum.accumulate(np.where(edge, place, np.int32(-1)))[:-1]
+    # Classes are told apart from OUTSIDE, so that nothing is zero.  A byte that ends its
+    # word or text hands nothing on; any other hands its run on, one place higher.
+    classes = CLASSES[data] ^ OUTSIDE
+    hands_on = np.where(BREAKS, 0, 1 << BITS).astype(np.uint32)[data]
+    hands_on[starts[starts > 0] - 1] = 0
     runs = classes.copy()
-    for back in range(1, ORDER):
-        earlier = np.full(len(data), OUTSIDE, dtype=np.uint32)
-        earlier[back:] = np.where(reach[back:] > back, classes[:-back], OUTSIDE)
-        runs |= earlier << np.uint32(BITS * back)
-    return runs
+    for _ in range(1, ORDER):
+        runs[1:] = runs[:-1] * hands_on[:-1] + classes[1:]
+    return runs ^ np.uint32(sum(int(OUTSIDE) << (BITS * place) for place in range(ORDER)))
 
 
 WORD, SPELLING = range(2)
@@ -113,7 +111,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, last = word_bounds(data, starts)
             runs.append(_runs(data, starts))
             word = hash_words(data, first, last, CASED_LETTERS).view(np.int64)
-            text = np.searchsorted(starts, first, side="right")
+            text = word_texts(first, starts)
             order = np.lexsort((text, word))
             word, text = word[order], text[order]
             new = np.ones(len(word), dtype=bool)
@@ -216,7 +214,7 @@ def _words(data: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray) -> Word
     first, last = word_bounds(data, starts)
     hashed = hash_words(data, first, last, CASED_LETTERS).view(np.int64)
     at, known = _found(vocabulary, hashed)
-    text = np.searchsorted(starts, first, side="right") - 1
+    text = word_texts(first, starts)
     return Words(hashed, np.where(known, at + 1, OTHER), text, first, last, np.flatnonzero(text[1:] == text[:-1]) + 1)
 
 

@@ -65,6 +65,11 @@ def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def word_texts(first: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The number of the text that holds each word, from where words and texts begin."""
+    return np.repeat(np.arange(len(starts) - 1), np.diff(np.searchsorted(first, starts)))
+
+
 def hash_words(data: np.ndarray, first: np.ndarray, last: np.ndarray, letters: np.ndarray = LETTERS) -> np.ndarray:
     """Hashes of the words between the given bounds, from one number per byte value."""
     hashes = np.empty(len(first), dtype=np.uint64)

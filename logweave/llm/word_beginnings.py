@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.common import stored
-from logweave.llm.shingles import BASE, LETTERS, mix, text_bytes, word_bounds
+from logweave.llm.shingles import BASE, LETTERS, mix, text_bytes, word_bounds, word_texts
 
 SHORTEST, LONGEST = 4, 8
 # A mark stands in at least this part of a language's toxic texts, and in three of them.
@@ -47,7 +47,7 @@ def _beginnings(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if not len(data):
         return
     first, last = word_bounds(data, starts)
-    text = np.searchsorted(starts, first, side="right") - 1
+    text = word_texts(first, starts)
     hashes = np.zeros(len(first), dtype=np.uint64)
     for length in range(1, LONGEST + 1):
         longer = first + length <= last
@@ -62,10 +62,14 @@ def marked(texts: pa.Array, languages: pa.Array, marks: np.ndarray) -> np.ndarra
     found = np.zeros(len(texts), dtype=bool)
     if len(marks):
         language = _languages(languages)
+        # Few beginnings share their last bits with a mark; only these are looked up.
+        likely = np.zeros(1 << 16, dtype=bool)
+        likely[marks & 0xFFFF] = True
         for text, hashes in _beginnings(texts):
             for keys in (hashes, hashes ^ language[text]):
-                at = np.minimum(np.searchsorted(marks, keys), len(marks) - 1)
-                found[text[marks[at] == keys]] = True
+                near = np.flatnonzero(likely[keys & 0xFFFF])
+                at = np.minimum(np.searchsorted(marks, keys[near]), len(marks) - 1)
+                found[text[near[marks[at] == keys[near]]]] = True
     return found
 
 
